@@ -8,9 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from positra.plans import reports
+from positra.metrics import model
+from positra.metrics import positions as positions_model
+from positra.operators import links
+from positra.plans import audits, build, exports, reports, tags
 from positra.plans.warehouse import Warehouse
-from positra.sources import feeds
+from positra.quality import checks
+from positra.quality import report as qreport
+from positra.scoring import answers, matrix, results
+from positra.session import work_dir
+from positra.sources import deliveries, feeds, gate, landing
+from positra.streaming import ingest
+from positra.streaming import scoring as stream_scoring
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -124,3 +133,297 @@ def missing_gain_loss(spark: SparkSession, root: str) -> DataFrame:
 
 def classified_share(spark: SparkSession, root: str) -> DataFrame:
     return reports.classified_share(_wh(spark, root).silver)
+
+
+# ------------------------------------------------------------------ deliveries and loads
+
+
+def _raws(wh: Warehouse) -> dict[str, DataFrame]:
+    return {s.feed: wh.raw(s) for s in feeds.FEEDS}
+
+
+def feed_load_errors(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.load_errors(_raws(_wh(spark, root)))
+
+
+def strict_feed_gate(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return gate.gate_reports(_raws(wh), feeds.FEEDS)
+
+
+def feed_manifest_check(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.manifest(_raws(_wh(spark, root)))
+
+
+def late_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.late_deliveries(_raws(_wh(spark, root)))
+
+
+def feed_redelivery_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.redelivery_dedup(_raws(_wh(spark, root)))
+
+
+def landing_publish(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    masters = {
+        "account_master": wh.account_master,
+        "security_master": wh.security_master,
+        "security_stub": wh.security_stub,
+    }
+    return landing.publish(spark, work_dir(spark, "landing"), _raws(wh), masters)
+
+
+def incremental_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    out = work_dir(spark, "ingest")
+    counts = []
+    for spec in feeds.FEEDS:
+        paths = ingest.ingest_paths(out, spec.feed)
+        schema = wh.raw(spec).schema
+        query = ingest.start_feed_ingest(spark, wh.tables.root, schema, spec, paths, path_glob=f"{spec.table}.parquet")
+        query.awaitTermination()
+        counts.append(paths.file_counts)
+    return ingest.ingest_summary(spark, counts)
+
+
+# ------------------------------------------------------------------ build
+
+
+def build_all_tiers(spark: SparkSession, root: str) -> DataFrame:
+    stored, _ = build.build_all_tiers(spark, root, work_dir(spark, "warehouse"))
+    return build.stored_row_counts(stored)
+
+
+def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return audits.row_count_audit(
+        [
+            ("bronze", "custodian_feed_load", wh.custodian_load),
+            ("bronze", "oms_feed_load", wh.oms_load),
+            ("bronze", "fund_feed_load", wh.fund_load),
+            ("silver", "silver_positions", wh.silver),
+            ("gold_naive", "naive_gold_positions", wh.naive_gold_positions),
+            ("gold", "dim_account", wh.dim_account),
+            ("gold", "dim_security", wh.dim_security),
+            ("gold", "gold_positions", wh.gold_positions),
+            ("gold", "gold_trade_lots", wh.gold_trade_lots),
+        ]
+    )
+
+
+# ------------------------------------------------------------------ scoring
+
+
+def extract_answer(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return answers.extract_answers(wh.tables.read("tier_answers"), wh.questions)
+
+
+def score_answers(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return answers.score_answers(wh.tables.read("tier_answers"), wh.questions, wh.ground_truth)
+
+
+def tier_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return answers.tier_accuracy(score_answers(spark, root), wh.questions)
+
+
+def status_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return answers.status_breakdown(score_answers(spark, root))
+
+
+def failure_report(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    latest = answers.latest_run(wh.tables.read("tier_answers"))
+    scored = answers.score_answers(latest, wh.questions, wh.ground_truth)
+    return answers.failure_report(scored, wh.questions)
+
+
+def rescore_latest_run(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    wh = _wh(spark, root)
+    latest = answers.latest_run(wh.tables.read("tier_answers"), run_id)
+    return answers.score_answers(latest, wh.questions, wh.ground_truth)
+
+
+def scored_run_write(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    scored = answers.scored_run(wh.tables.read("tier_answers"), wh.questions, wh.ground_truth)
+    path = work_dir(spark, "scored_runs")
+    results.write_scored_run(scored, path)
+    return results.read_runs(spark, path).select(*scored.columns)
+
+
+def answer_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return matrix.answer_matrix(_wh(spark, root))
+
+
+def streaming_answer_scoring(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    out = work_dir(spark, "answer_stream")
+    truth_path = f"{out}/truth"
+    wh.ground_truth.write.parquet(truth_path)
+    truth = spark.read.parquet(truth_path)
+    schema = wh.tables.read("tier_answers").schema
+    query = stream_scoring.start_answer_scoring(
+        spark, wh.tables.root, schema, wh.questions, truth, f"{out}/counts", f"{out}/_checkpoint",
+        path_glob="tier_answers.parquet",
+    )
+    query.awaitTermination()
+    return stream_scoring.running_accuracy(spark, f"{out}/counts", wh.questions)
+
+
+# ------------------------------------------------------------------ metrics
+
+
+def metric_query(spark: SparkSession, root: str) -> DataFrame:
+    """Market value, allocation share and position count per asset class on the latest
+    snapshot, served by name from the governed model."""
+    wh = _wh(spark, root)
+    frames = positions_model.gold_frames(wh.gold_positions, wh.gold_trade_lots, wh.dim_account, wh.dim_security)
+    return model.metric_query(
+        positions_model.GOLD,
+        frames,
+        "positions",
+        measures=["market_value_sum", "portfolio_allocation_percentage", "position_count", "market_price"],
+        by=["asset class"],
+        where={"as of date": reports.DEFAULT_DATE},
+        order_by=["-market_value_sum", "asset class"],
+    )
+
+
+# ------------------------------------------------------------------ quality
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return qreport.quality_report(_wh(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return qreport.foreign_keys(_wh(spark, root))
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return qreport.unique_keys(_wh(spark, root))
+
+
+def check_key_subset(spark: SparkSession, root: str) -> DataFrame:
+    return qreport.key_subset(_wh(spark, root))
+
+
+def check_rollup(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return checks.check_rollup(wh.gold_positions, wh.gold_trade_lots)
+
+
+def check_row_formula(spark: SparkSession, root: str) -> DataFrame:
+    return qreport.row_formula(_wh(spark, root))
+
+
+def check_id_prefix(spark: SparkSession, root: str) -> DataFrame:
+    return checks.check_id_prefix(_wh(spark, root).silver)
+
+
+def check_null_rates(spark: SparkSession, root: str) -> DataFrame:
+    return checks.check_null_rates(_wh(spark, root).silver)
+
+
+def load_profile(spark: SparkSession, root: str) -> DataFrame:
+    return checks.load_profile(_wh(spark, root).silver)
+
+
+def check_parent_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return qreport.parent_coverage(_wh(spark, root))
+
+
+def check_count_balance(spark: SparkSession, root: str) -> DataFrame:
+    return qreport.count_balance(_wh(spark, root))
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    return qreport.accepted_values(_wh(spark, root))
+
+
+def check_null_parity(spark: SparkSession, root: str) -> DataFrame:
+    return checks.check_null_parity(_wh(spark, root).silver)
+
+
+def check_group_counts(spark: SparkSession, root: str) -> DataFrame:
+    return qreport.group_counts(_wh(spark, root))
+
+
+# ------------------------------------------------------------------ audits
+
+
+def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return audits.source_reconciliation(wh.gold_positions, wh.feed_lot_rollup, wh.gold_positions_fund)
+
+
+def grain_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.grain_audit(_wh(spark, root).silver)
+
+
+def household_rollup(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return audits.household_rollup(
+        wh.gold_positions, wh.account_master, wh.tables.read("client_master"), wh.tables.read("account_links")
+    )
+
+
+def approx_security_holders(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return audits.security_holders([wh.gold_positions, wh.gold_trade_lots.withColumnRenamed("acquisition_date", "position_date"), wh.gold_positions_fund])
+
+
+def column_tags(spark: SparkSession, root: str) -> DataFrame:
+    return tags.tag_columns(_wh(spark, root).dim_account)
+
+
+def identifier_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return audits.identifier_crosswalk(wh.account_master, wh.security_master)
+
+
+def reverse_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return audits.reverse_crosswalk(wh.tables.read("book_lots"), wh.account_master, wh.security_master)
+
+
+def isin_check_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.isin_check_audit(_wh(spark, root).security_master)
+
+
+def key_set_compare(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return audits.key_set_compare(wh.custodian_load, "SEC_CUSIP", wh.security_master, "cusip")
+
+
+# ------------------------------------------------------------------ exports
+
+
+def collateral_links(spark: SparkSession, root: str) -> DataFrame:
+    return links.round_robin_links(_wh(spark, root).account_master)
+
+
+def stub_master_build(spark: SparkSession, root: str) -> DataFrame:
+    return exports.stub_master_build(_wh(spark, root).security_master)
+
+
+def export_custodian_feed(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return exports.export_custodian_feed(wh.canonical_positions, wh.account_master, wh.security_master)
+
+
+def export_oms_feed(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return exports.export_oms_feed(wh.tables.read("book_lots"), wh.canonical_positions, wh.account_master, wh.security_master)
+
+
+def export_fund_feed(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return exports.export_fund_feed(wh.canonical_positions, wh.account_master, wh.security_master)
+
+
+def sequence_position_ids(spark: SparkSession, root: str) -> DataFrame:
+    return exports.sequence_position_ids(_wh(spark, root).canonical_positions)

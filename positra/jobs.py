@@ -255,7 +255,7 @@ def scored_run_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def answer_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return matrix.answer_matrix(_wh(spark, root))
+    return matrix.answer_matrix(_wh(spark, root), materialize_root=work_dir(spark, "tier_views"))
 
 
 def streaming_answer_scoring(spark: SparkSession, root: str) -> DataFrame:

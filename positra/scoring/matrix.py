@@ -66,19 +66,6 @@ TIER_VIEW_COLUMNS = (
 )
 
 CELL = StructType([StructField("name", StringType()), StructField("value", StringType())])
-MATRIX_SCHEMA = StructType(
-    [
-        StructField("tier", StringType()),
-        StructField("question_id", StringType()),
-        StructField("sql_text", StringType()),
-        StructField("error", StringType()),
-        StructField("row_count", LongType()),
-        StructField("row_order", LongType()),
-        StructField("cells", ArrayType(CELL)),
-    ]
-)
-
-
 def tier_views(wh: Warehouse) -> dict[str, DataFrame]:
     """Every tier under the common question-view columns."""
     bronze = reduce(
@@ -124,40 +111,83 @@ def question_sql(question_id: str, view: str, snapshot: str = SNAPSHOT, account:
     return QUESTION_SQL[question_id].format(t=view, d=snapshot, a=account)
 
 
-def _answer_rows(spark: SparkSession, tier: str, qid: str, sql: str) -> DataFrame:
+INDEX_SCHEMA = StructType(
+    [
+        StructField("tier", StringType()),
+        StructField("question_id", StringType()),
+        StructField("sql_text", StringType()),
+        StructField("error", StringType()),
+    ]
+)
+
+
+def _answer_rows(spark: SparkSession, tier: str, qid: str, sql: str) -> tuple[DataFrame | None, str | None]:
+    """The answer rows of one question on one tier, or the analysis error it raised."""
     try:
         result = spark.sql(sql)
     except AnalysisException as exc:
-        message = str(exc).splitlines()[0][:500]
-        return spark.createDataFrame([(tier, qid, sql, message, None, None, None)], MATRIX_SCHEMA)
+        return None, str(exc).splitlines()[0][:500]
     cells = F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"`{c}`").cast("string").alias("value")) for c in result.columns])
     rows = result.select(
-        F.lit(tier).alias("tier"), F.lit(qid).alias("question_id"), F.lit(sql).alias("sql_text"),
-        F.lit(None).cast("string").alias("error"), F.lit(None).cast("long").alias("row_count"),
-        F.monotonically_increasing_id().alias("row_order"), cells.alias("cells"),
-    )
-    header = result.agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit(tier).alias("tier"), F.lit(qid).alias("question_id"), F.lit(sql).alias("sql_text"),
-        F.lit(None).cast("string").alias("error"), F.col("n").alias("row_count"),
-        F.lit(None).cast("long").alias("row_order"), F.lit(None).cast(ArrayType(CELL)).alias("cells"),
+        F.lit(tier).alias("tier"),
+        F.lit(qid).alias("question_id"),
+        F.monotonically_increasing_id().alias("row_order"),
+        cells.alias("cells"),
     )
-    return header.unionByName(rows)
+    return rows, None
 
 
-def answer_matrix(wh: Warehouse, tiers: list[str] | None = None, question_ids: list[str] | None = None) -> DataFrame:
+def answer_matrix(
+    wh: Warehouse,
+    tiers: list[str] | None = None,
+    question_ids: list[str] | None = None,
+    materialize_root: str | None = None,
+) -> DataFrame:
     """Header and answer rows for every chosen tier and question. The loop runs over the
-    fixed question list on the driver; every answer is a distributed Spark query."""
+    fixed question list on the driver; every answer is a distributed Spark query.
+
+    With ``materialize_root`` each tier view is written there once (partitioned by date)
+    and the questions read the stored view, instead of each re-deriving the tier."""
     spark = wh.spark
     views = tier_views(wh)
     chosen = tiers or list(views)
     qids = question_ids or sorted(QUESTION_SQL)
-    frames = []
+    frames, index = [], []
     for tier in chosen:
         view = f"tier_{tier}_positions"
-        views[tier].createOrReplaceTempView(view)
+        df = views[tier]
+        if materialize_root:
+            path = f"{materialize_root.rstrip('/')}/{tier}"
+            df.write.partitionBy("position_date").parquet(path)
+            df = spark.read.parquet(path).select(*TIER_VIEW_COLUMNS)
+        df.createOrReplaceTempView(view)
         for qid in qids:
-            frames.append(_answer_rows(spark, tier, qid, question_sql(qid, view)))
-    return reduce(DataFrame.unionByName, frames)
+            sql = question_sql(qid, view)
+            rows, error = _answer_rows(spark, tier, qid, sql)
+            index.append((tier, qid, sql, error))
+            if rows is not None:
+                frames.append(rows)
+    # The index is one row per (tier, question) asked: metadata, not data.
+    asked = spark.createDataFrame(index, INDEX_SCHEMA)
+    answered = reduce(DataFrame.unionByName, frames) if frames else None
+    if answered is None:
+        counts = asked.select("tier", "question_id", F.lit(None).cast("long").alias("n")).limit(0)
+    else:
+        counts = answered.groupBy("tier", "question_id").agg(F.count(F.lit(1)).alias("n"))
+    headers = asked.join(counts, ["tier", "question_id"], "left").select(
+        "tier", "question_id", "sql_text", "error",
+        F.when(F.col("error").isNull(), F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("row_count"),
+        F.lit(None).cast("long").alias("row_order"),
+        F.lit(None).cast(ArrayType(CELL)).alias("cells"),
+    )
+    if answered is None:
+        return headers
+    body = answered.select(
+        "tier", "question_id",
+        F.lit(None).cast("string").alias("sql_text"), F.lit(None).cast("string").alias("error"),
+        F.lit(None).cast("long").alias("row_count"), "row_order", "cells",
+    )
+    return headers.unionByName(body)
 
 
 def score_matrix(matrix: DataFrame, questions: DataFrame, truth: DataFrame) -> DataFrame:

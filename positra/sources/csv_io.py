@@ -23,11 +23,13 @@ def read_feed_csv(spark: SparkSession, path: str, spec: feeds.FeedSpec, raw_name
     names the columns as the raw table does (by default the warehouse names)."""
     names = raw_names or spec.names
     schema = StructType([StructField(n, StringType()) for n in names])
-    # With a schema and header=true Spark skips the header line and binds by position.
+    # With a schema and header=true Spark skips the header line and binds by position;
+    # deliveries sit in per-date sub-folders, so the folder is listed recursively.
     df = (
         spark.read.options(**CSV_OPTIONS)
         .option("enforceSchema", "true")
         .option("nullValue", "\u0000")
+        .option("recursiveFileLookup", "true")
         .schema(schema)
         .csv(path)
     )

@@ -97,6 +97,13 @@ def resolve(model: SemanticModel, base: str, name: str):
     found = [(r.right, model.table(r.right).find(name)) for r in model.related(base)]
     found = [(t, i) for t, i in found if i is not None]
     if not found:
+        base_grain = model.table(base).grain
+        for other in model.tables:
+            if other.name != base and other.grain and other.grain != base_grain and other.find(name) is not None:
+                raise MetricError(
+                    f"{name!r} belongs to {other.name!r} ({other.grain} grain), which must not mix with "
+                    f"{base!r} ({base_grain} grain); query each grain separately"
+                )
         raise MetricError(f"unknown field {name!r} for table {base!r} in model {model.name!r}")
     if len(found) > 1:
         raise MetricError(f"ambiguous field {name!r}: found in {', '.join(t for t, _ in found)}")
@@ -144,16 +151,15 @@ def metric_query(
     df = frames[table]
     for rel in model.related(table):
         if rel.right in used:
+            right_keys = {rk for _, rk in rel.keys}
             right = frames[rel.right]
-            right_cols = [c for c in right.columns if c not in df.columns or c in {rk for _, rk in rel.keys}]
-            right = right.select(*right_cols)
+            keep = [c for c in right.columns if c not in df.columns and c not in right_keys]
+            right = right.select(*[F.col(rk).alias(f"_rk_{i}") for i, (_, rk) in enumerate(rel.keys)], *keep)
             cond = None
-            for lk, rk in rel.keys:
-                c = df[lk] == right[rk]
+            for i, (lk, _) in enumerate(rel.keys):
+                c = F.col(lk) == F.col(f"_rk_{i}")
                 cond = c if cond is None else cond & c
-            df = df.join(right, cond, "left")
-            for _, rk in rel.keys:
-                df = df.drop(right[rk])
+            df = df.join(right, cond, "left").drop(*[f"_rk_{i}" for i in range(len(rel.keys))])
 
     for _, _, item in resolved_filters:
         df = df.filter(F.expr(item.expr))

@@ -156,24 +156,32 @@ def bind_by_position(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     return raw.select(*feed_cols, *lineage)
 
 
+def _reason_name(i: int) -> str:
+    return f"_reason_{i}"
+
+
 def validate(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Every raw row with its typed columns, the raw cell texts (``_cells``, as stored),
-    an array of per-column failure reasons (``_reasons``) and a validity flag (``_valid``)."""
-    raw_names = raw.columns
+    """Every raw row with its typed feed columns, lineage, the raw cell texts as stored
+    (``_cell_<i>``), one failure-reason column per feed column (``_reason_<i>``, NULL when
+    the cell is valid) and a validity flag (``_valid``).
+
+    Validity is a plain AND of the reason columns, so the whole check compiles into one
+    generated projection and filter, with no arrays or lambdas on the valid-row path."""
     bound = bind_by_position(raw, spec)
     normalised = {c.name: null_tokens(F.col(c.name)) for c in spec.columns}
     typed = {c.name: _typed(normalised[c.name], c) for c in spec.columns}
-    reasons = F.array(*[_reason(normalised[c.name], typed[c.name], c) for c in spec.columns])
-    cells = F.struct(
-        *[F.col(c.name).alias(raw_names[i]) for i, c in enumerate(spec.columns)]
-    )
+    reasons = [_reason(normalised[c.name], typed[c.name], c) for c in spec.columns]
+    valid = reasons[0].isNull()
+    for r in reasons[1:]:
+        valid = valid & r.isNull()
     lineage = [F.col(c) for c in LINEAGE_COLUMNS if c in bound.columns]
     return bound.select(
         *[typed[c.name].cast(c.spark_type).alias(c.name) for c in spec.columns],
         *lineage,
-        cells.alias("_cells"),
-        reasons.alias("_reasons"),
-    ).withColumn("_valid", F.forall("_reasons", lambda r: r.isNull()))
+        *[F.col(c.name).alias(f"_cell_{i}") for i, c in enumerate(spec.columns)],
+        *[r.alias(_reason_name(i)) for i, r in enumerate(reasons)],
+        valid.alias("_valid"),
+    )
 
 
 def valid_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -189,10 +197,8 @@ def valid_cell_texts(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     the warehouse names, plus lineage."""
     checked = validate(raw, spec)
     lineage = [c for c in LINEAGE_COLUMNS if c in checked.columns]
-    raw_names = raw.columns
     return checked.filter(F.col("_valid")).select(
-        *[F.col("_cells")[raw_names[i]].alias(c.name) for i, c in enumerate(spec.columns)],
-        *lineage,
+        *[F.col(f"_cell_{i}").alias(c.name) for i, c in enumerate(spec.columns)], *lineage
     )
 
 
@@ -205,8 +211,8 @@ def cell_errors(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         *[
             F.struct(
                 F.lit(raw_names[i]).alias("column"),
-                F.col("_cells")[raw_names[i]].alias("cell"),
-                F.col("_reasons")[i].alias("reason"),
+                F.col(f"_cell_{i}").alias("cell"),
+                F.col(_reason_name(i)).alias("reason"),
             )
             for i, _ in enumerate(spec.columns)
         ]
@@ -231,7 +237,10 @@ def quarantine_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     reasons = F.filter(
         F.array(
             *[
-                F.when(F.col("_reasons")[i].isNotNull(), F.concat_ws(":", F.lit(raw_names[i]), F.col("_reasons")[i]))
+                F.when(
+                    F.col(_reason_name(i)).isNotNull(),
+                    F.concat_ws(":", F.lit(raw_names[i]), F.col(_reason_name(i))),
+                )
                 for i, _ in enumerate(spec.columns)
             ]
         ),
@@ -239,7 +248,7 @@ def quarantine_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     )
     return checked.filter(~F.col("_valid")).select(
         F.lit(spec.feed).alias("feed"),
-        *[F.col("_cells")[raw_names[i]].alias(raw_names[i]) for i, _ in enumerate(spec.columns)],
+        *[F.col(f"_cell_{i}").alias(raw_names[i]) for i, _ in enumerate(spec.columns)],
         "source_file",
         "landed_at",
         reasons.alias("reasons"),

@@ -1,4 +1,4 @@
-"""Column expressions for reading raw feed cells and free-form answer text.
+"""Column expressions for free-form answer text, timestamps and lineage paths.
 
 Everything here is a built-in Spark expression, so it stays inside whole-stage
 code generation; nothing runs in Python per row.
@@ -12,32 +12,10 @@ from pyspark.sql import functions as F
 # Cell texts that the feeds use for a missing value, matched exactly.
 NULL_TOKENS = ("", "None", "nan")
 
-# A plain decimal: optional minus, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-
-# An ISO calendar date, yyyy-mm-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-
 # A decimal or exponent number with an optional sign, as a float parser reads it.
 NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def null_tokens(c: Column, tokens=NULL_TOKENS) -> Column:
-    """NULL for a NULL cell or one of the exact missing-value tokens, else the cell unchanged."""
-    return F.when(c.isNull() | c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
-
-
-def plain_decimal(c: Column, precision: int, scale: int) -> Column:
-    """The cell as ``decimal(precision, scale)``, or NULL when it is not a plain decimal
-    or its integer part does not fit the type."""
-    return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast(f"decimal({precision},{scale})"))
-
-
-def iso_date(c: Column) -> Column:
-    """The cell as a date, or NULL when it is not an ISO yyyy-mm-dd calendar date."""
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
-
-
 def clean_number_text(c: Column) -> Column:
     """Remove every ',', '$' and '%' and trim outer white space."""
     return F.regexp_replace(F.translate(c, ",$%", ""), r"^\s+|\s+$", "")

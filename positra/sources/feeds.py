@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from positra.functions.cells import iso_date, null_tokens, plain_decimal
+from positra.functions.cells import NULL_TOKENS
 
 LINEAGE_COLUMNS = ("source_file", "landed_at")
 
@@ -128,23 +128,30 @@ def feed_spec(feed: str) -> FeedSpec:
     raise KeyError(f"unknown feed {feed!r}")
 
 
-def _typed(cell: Column, col: FeedColumn) -> Column:
+# Validation rules as Spark SQL expressions over a normalised cell ``{n}``. Building
+# them as text keeps DataFrame construction to a few calls per feed, whatever its width.
+NULL_TOKEN_SQL = ", ".join(f"'{t}'" for t in NULL_TOKENS)
+PLAIN_DECIMAL_SQL = "^-?[0-9]+([.][0-9]+)?$"
+ISO_DATE_SQL = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def _typed_sql(n: str, col: FeedColumn) -> str:
     if col.kind == "text":
-        return cell
+        return n
     if col.kind == "date":
-        return iso_date(cell)
-    return plain_decimal(cell, col.precision, col.scale)
+        return f"CASE WHEN {n} RLIKE '{ISO_DATE_SQL}' THEN try_to_date({n}, 'yyyy-MM-dd') END"
+    return f"CASE WHEN {n} RLIKE '{PLAIN_DECIMAL_SQL}' THEN try_cast({n} AS DECIMAL({col.precision},{col.scale})) END"
 
 
-def _reason(cell: Column, typed: Column, col: FeedColumn) -> Column:
+def _reason_sql(n: str, t: str, col: FeedColumn) -> str:
     """Why a cell is invalid ('null', 'too_long', 'bad_date', 'bad_number'), or NULL."""
     if col.kind == "text":
-        bad = F.when(F.length(cell) > col.width, F.lit("too_long"))
+        bad = f"WHEN length({n}) > {col.width} THEN 'too_long'"
     elif col.kind == "date":
-        bad = F.when(typed.isNull(), F.lit("bad_date"))
+        bad = f"WHEN {t} IS NULL THEN 'bad_date'"
     else:
-        bad = F.when(typed.isNull(), F.lit("bad_number"))
-    return F.when(cell.isNull(), F.lit("null")).otherwise(bad)
+        bad = f"WHEN {t} IS NULL THEN 'bad_number'"
+    return f"CASE WHEN {n} IS NULL THEN 'null' {bad} END"
 
 
 def bind_by_position(raw: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -167,20 +174,25 @@ def validate(raw: DataFrame, spec: FeedSpec) -> DataFrame:
 
     Validity is a plain AND of the reason columns, so the whole check compiles into one
     generated projection and filter, with no arrays or lambdas on the valid-row path."""
-    bound = bind_by_position(raw, spec)
-    normalised = {c.name: null_tokens(F.col(c.name)) for c in spec.columns}
-    typed = {c.name: _typed(normalised[c.name], c) for c in spec.columns}
-    reasons = [_reason(normalised[c.name], typed[c.name], c) for c in spec.columns]
-    valid = reasons[0].isNull()
-    for r in reasons[1:]:
-        valid = valid & r.isNull()
-    lineage = [F.col(c) for c in LINEAGE_COLUMNS if c in bound.columns]
-    return bound.select(
-        *[typed[c.name].cast(c.spark_type).alias(c.name) for c in spec.columns],
+    raw_names = raw.columns
+    lineage = [c for c in LINEAGE_COLUMNS if c in raw_names]
+    k = range(len(spec.columns))
+    cells = raw.selectExpr(
+        *[f"`{raw_names[i]}` AS _cell_{i}" for i in k],
+        *[f"CASE WHEN `{raw_names[i]}` IN ({NULL_TOKEN_SQL}) THEN NULL ELSE `{raw_names[i]}` END AS _n{i}" for i in k],
+        *lineage,
+    )
+    typed = cells.selectExpr("*", *[f"{_typed_sql(f'_n{i}', c)} AS _t{i}" for i, c in enumerate(spec.columns)])
+    reasons = typed.selectExpr(
+        "*", *[f"{_reason_sql(f'_n{i}', f'_t{i}', c)} AS {_reason_name(i)}" for i, c in enumerate(spec.columns)]
+    )
+    valid = " AND ".join(f"{_reason_name(i)} IS NULL" for i in k)
+    return reasons.selectExpr(
+        *[f"CAST(_t{i} AS {c.spark_type}) AS `{c.name}`" for i, c in enumerate(spec.columns)],
         *lineage,
-        *[F.col(c.name).alias(f"_cell_{i}") for i, c in enumerate(spec.columns)],
-        *[r.alias(_reason_name(i)) for i, r in enumerate(reasons)],
-        valid.alias("_valid"),
+        *[f"_cell_{i}" for i in k],
+        *[_reason_name(i) for i in k],
+        f"{valid} AS _valid",
     )
 
 

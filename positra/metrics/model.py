@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -177,9 +177,10 @@ def metric_query(
             if item.share_of_total or item.grand_total:
                 post.append((n, item))
     out = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
-    everything = Window.partitionBy()
+    # Totals over all groups are one-row aggregates of the filtered rows, used as scalar
+    # subqueries, so a request with millions of groups never meets in one task.
     for n, item in post:
-        total = F.sum(F.col(n)).over(everything)
+        total = df.agg(F.expr(item.expr)).scalar()
         if item.share_of_total:
             out = out.withColumn(n, F.try_divide(F.col(n).cast("double"), total.cast("double")))
         else:

@@ -2,14 +2,14 @@
 
 Each is a join of the position fact to the dimensions it needs, a filter and a
 grouped sum. Filters are applied to the fact before the joins (Catalyst pushes
-them to the scan either way), and grand totals for shares are taken with a
-window over the already-grouped rows, whose count is bounded by the number of
-groups, never by the fact.
+them to the scan either way). Grand totals for shares are one-row aggregates used
+as scalar subqueries: they are partially aggregated in every task and reach the
+grouped rows as a constant, so no step ever gathers all groups into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCOUNT = "ACC-0000007"
@@ -91,7 +91,7 @@ def asset_allocation(
     """Value, total assets and share (a fraction) per asset class, largest first."""
     rows = star(on_date(gold, position_date), dim_account, dim_security)
     grouped = rows.groupBy("asset_class").agg(F.sum("market_value").alias("market_value"))
-    total = F.sum("market_value").over(Window.partitionBy())
+    total = rows.agg(F.sum("market_value")).scalar()
     return (
         grouped.withColumn("total_aum", total)
         .withColumn("share", F.try_divide(F.col("market_value").cast("double"), F.col("total_aum").cast("double")))
@@ -156,9 +156,8 @@ def classified_share(silver: DataFrame, position_date: str = DEFAULT_DATE) -> Da
     classified rows only, showing how unclassified holdings dilute the allocation."""
     rows = on_date(silver, position_date)
     grouped = rows.groupBy("asset_class").agg(F.sum("market_value").alias("market_value"))
-    everything = Window.partitionBy()
-    total_all = F.sum("market_value").over(everything)
-    total_classified = F.sum(F.when(F.col("asset_class").isNotNull(), F.col("market_value"))).over(everything)
+    total_all = rows.agg(F.sum("market_value")).scalar()
+    total_classified = rows.agg(F.sum(F.when(F.col("asset_class").isNotNull(), F.col("market_value")))).scalar()
     return (
         grouped.select(
             "asset_class",

@@ -36,3 +36,9 @@ def utc_date(ts: Column) -> Column:
 def path_segment(path: Column, index: int) -> Column:
     """The ``index``-th (0-based) '/'-separated segment of a path."""
     return F.get(F.split(path, "/"), index)
+
+
+def date_offset(iso_text: Column, days: int | Column) -> Column:
+    """An ISO date text moved back by ``days``, as ISO text (NULL for a bad date)."""
+    n = days if isinstance(days, Column) else F.lit(days)
+    return F.date_format(F.date_sub(F.try_to_date(iso_text, "yyyy-MM-dd"), n), "yyyy-MM-dd")

@@ -427,3 +427,33 @@ def export_fund_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def sequence_position_ids(spark: SparkSession, root: str) -> DataFrame:
     return exports.sequence_position_ids(_wh(spark, root).canonical_positions)
+
+
+# ------------------------------------------------------------------ added jobs
+
+
+def rescore_stored_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Score the stored results table again against the truth of the current tables."""
+    wh = _wh(spark, root)
+    path = work_dir(spark, "scored_runs")
+    truth_path = f"{path}_truth"
+    wh.ground_truth.write.parquet(truth_path)
+    truth = spark.read.parquet(truth_path)
+    results.write_scored_run(answers.scored_run(wh.tables.read("tier_answers"), wh.questions, truth), path)
+    return results.rescore_stored(results.read_runs(spark, path), truth)
+
+
+def check_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the feeds to a landing folder, then confirm from the storage listing that a
+    data file is present for every feed and snapshot date the deliveries name."""
+    wh = _wh(spark, root)
+    landing_root = work_dir(spark, "landing")
+    landing.publish(spark, landing_root, _raws(wh), {}).count()
+    return landing.check_landed(spark, landing_root, _raws(wh))
+
+
+def score_display(spark: SparkSession, root: str) -> DataFrame:
+    """Scored answers with value, truth and variance formatted for a report."""
+    wh = _wh(spark, root)
+    scored = answers.score_answers(wh.tables.read("tier_answers"), wh.questions, wh.ground_truth)
+    return answers.display(scored, wh.questions)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from positra.functions.keys import padded_id, trailing_number
+from positra.functions.money import market_value, reprice
 from positra.operators.sequence import sequence_numbers
 
 # Default ids left out of the stub master: those whose number mod 20 is one of these.
@@ -26,9 +27,9 @@ def noise_bp(key: Column, band: int) -> Column:
     return (F.pmod(F.xxhash64(key), F.lit(2 * band + 1)) - F.lit(band)).cast("decimal(4,0)")
 
 
-def reprice(price: Column, bp: Column) -> Column:
+def reprice_bp(price: Column, bp: Column) -> Column:
     """price x (1 + bp / 10000), rounded to 4 places."""
-    return F.round(price * (F.lit(1) + bp * F.lit(0.0001).cast("decimal(5,4)")), 4).cast("decimal(18,4)")
+    return reprice(price, bp * F.lit(0.0001).cast("decimal(5,4)"))
 
 
 def export_custodian_feed(positions: DataFrame, account_master: DataFrame, security_master: DataFrame) -> DataFrame:
@@ -51,14 +52,14 @@ def export_fund_feed(positions: DataFrame, account_master: DataFrame, security_m
     """Canonical positions in fund-accounting form, each repriced with its own noise
     within +-0.5% of the close, without gain/loss."""
     rows = _with_keys(positions, account_master, security_master)
-    price = reprice(F.col("market_price"), noise_bp(F.concat_ws("|", "account_id", "security_id"), FUND_NOISE_BP))
+    price = reprice_bp(F.col("market_price"), noise_bp(F.concat_ws("|", "account_id", "security_id"), FUND_NOISE_BP))
     return rows.select(
         F.col("fund_code"),
         F.col("isin").alias("isin_identifier"),
         F.col("position_date").alias("nav_date"),
         F.col("quantity").alias("shares_held"),
         price.alias("nav_per_share"),
-        F.round(F.col("quantity") * price, 2).cast("decimal(18,2)").alias("total_nav_value"),
+        market_value(F.col("quantity"), price).alias("total_nav_value"),
         F.col("cost_basis").alias("book_cost"),
         F.col("sec_currency").alias("currency_code"),
     )
@@ -74,8 +75,8 @@ def export_oms_feed(
     prices = positions.select("account_id", "security_id", "position_date", "market_price")
     priced = lots.join(prices, ["account_id", "security_id"]).filter(F.col("acquisition_date") <= F.col("position_date"))
     rows = _with_keys(priced, account_master, security_master)
-    price = reprice(F.col("market_price"), noise_bp(F.concat_ws("|", "lot_id", F.col("position_date").cast("string")), OMS_NOISE_BP))
-    value = F.round(F.col("remaining_quantity") * price, 2).cast("decimal(18,2)")
+    price = reprice_bp(F.col("market_price"), noise_bp(F.concat_ws("|", "lot_id", F.col("position_date").cast("string")), OMS_NOISE_BP))
+    value = market_value(F.col("remaining_quantity"), price)
     return rows.select(
         F.col("lot_id").alias("lotId"),
         F.col("portfolio_code").alias("portfolioId"),

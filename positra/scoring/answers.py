@@ -223,3 +223,22 @@ def scored_run(answers: DataFrame, questions: DataFrame, truth: DataFrame) -> Da
             "value",
         )
     )
+
+
+def display(scored: DataFrame, questions: DataFrame) -> DataFrame:
+    """Scored answers with text columns as a report shows them."""
+    from positra.functions.formatting import codes_text, truth_text, value_text, variance_text
+
+    qs = questions.select("question_id", "result_type", "defect_codes")
+    rt = F.col("result_type")
+    return scored.join(qs, "question_id", "left").select(
+        "answer_id",
+        "run_id",
+        "tier",
+        "question_id",
+        "status",
+        value_text(F.col("value"), rt, F.col("ground_truth")).alias("value_text"),
+        truth_text(F.col("ground_truth"), rt).alias("truth_text"),
+        variance_text(F.col("variance"), rt, F.col("status")).alias("variance_text"),
+        codes_text(F.col("defect_codes")).alias("defect_codes"),
+    )

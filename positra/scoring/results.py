@@ -26,3 +26,22 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
 def latest_stored_run(runs: DataFrame) -> DataFrame:
     """The rows of the greatest run_id (partition pruning keeps the scan to that run)."""
     return runs.filter(F.col("run_id") == runs.agg(F.max("run_id")).scalar())
+
+
+def rescore_stored(runs: DataFrame, truth: DataFrame) -> DataFrame:
+    """Stored result rows scored again against current ``truth``. Rows whose question has
+    no current truth keep their stored status, value and variance."""
+    from positra.scoring.answers import answer_value, score_columns
+
+    current = truth.select("question_id", F.col("ground_truth").alias("_truth"))
+    joined = runs.join(current, "question_id", "left")
+    known = F.col("_truth").isNotNull()
+    value = F.when(F.col("rows").isNotNull(), answer_value(F.col("rows"), F.col("result_type")))
+    status, graded, variance = score_columns(value, F.col("_truth"), F.col("result_type"), F.col("error"), F.col("rows"))
+    return joined.select(
+        *[c for c in runs.columns if c not in ("ground_truth", "status", "variance", "value")],
+        F.when(known, F.col("_truth")).otherwise(F.col("ground_truth")).alias("ground_truth"),
+        F.when(known, status).otherwise(F.col("status")).alias("status"),
+        F.when(known, variance).otherwise(F.col("variance")).alias("variance"),
+        F.when(known, graded).otherwise(F.col("value")).alias("value"),
+    ).select(*runs.columns)

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from positra.sources import feeds
 from positra.sources.csv_io import CSV_OPTIONS, write_csv
@@ -24,17 +25,61 @@ def publish(spark: SparkSession, root: str, raws: dict[str, DataFrame], masters:
     for spec in feeds.FEEDS:
         prefix = f"{root.rstrip('/')}/{FEED_PREFIXES[spec.feed]}"
         raw = raws[spec.feed]
-        cells = raw.drop("landed_at").withColumn("snapshot_date", snapshot_date(F.col("source_file")))
-        write_csv(cells.drop("source_file"), prefix, partition_by=["snapshot_date"])
-        published.append((spec.table, prefix))
+        cells = raw.drop("landed_at", "source_file")
+        dated = raw.drop("landed_at").withColumn("snapshot_date", snapshot_date(F.col("source_file")))
+        write_csv(dated.drop("source_file"), prefix, partition_by=["snapshot_date"])
+        published.append((spec.table, prefix, cells.columns))
     for name, df in masters.items():
         prefix = f"{root.rstrip('/')}/{REFERENCE_PREFIX}/{name}"
         write_csv(df, prefix)
-        published.append((name, prefix))
+        published.append((name, prefix, df.columns))
+    # Read back with the written column names as the schema: an empty feed leaves no
+    # data file to infer one from.
     counts = [
-        spark.read.options(**CSV_OPTIONS).csv(prefix).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("dataset"), F.lit(prefix).alias("prefix"), "rows"
-        )
-        for name, prefix in published
+        spark.read.options(**CSV_OPTIONS)
+        .schema(StructType([StructField(c, StringType()) for c in columns]))
+        .option("recursiveFileLookup", "true")
+        .csv(prefix)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("dataset"), F.lit(prefix).alias("prefix"), "rows")
+        for name, prefix, columns in published
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` (path, size, modification time). The file contents are
+    never read: only the listing columns are selected."""
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "length", "modificationTime")
+    )
+
+
+def check_landed(spark: SparkSession, root: str, raws: dict[str, DataFrame]) -> DataFrame:
+    """For every feed and snapshot date the raw deliveries name, how many data files are
+    present under ``<root>/<prefix>/snapshot_date=<d>/``; landed when at least one is."""
+    expected = reduce(
+        DataFrame.unionByName,
+        [
+            raws[s.feed].select(
+                F.lit(s.feed).alias("feed"),
+                F.lit(FEED_PREFIXES[s.feed]).alias("prefix"),
+                snapshot_date(F.col("source_file")).cast("string").alias("snapshot_date"),
+            ).distinct()
+            for s in feeds.FEEDS
+        ],
+    )
+    files = landed_files(spark, root).filter(~F.col("path").rlike(r"/[._][^/]*$"))
+    found = files.select(
+        F.regexp_extract("path", r"/([^/]+)/snapshot_date=([^/]+)/[^/]+$", 1).alias("prefix"),
+        F.regexp_extract("path", r"/snapshot_date=([^/]+)/[^/]+$", 1).alias("snapshot_date"),
+    ).groupBy("prefix", "snapshot_date").agg(F.count(F.lit(1)).alias("files"))
+    return expected.join(found, ["prefix", "snapshot_date"], "left").select(
+        "feed",
+        F.col("snapshot_date").cast("date").alias("snapshot_date"),
+        F.coalesce(F.col("files"), F.lit(0)).cast("long").alias("files"),
+        (F.coalesce(F.col("files"), F.lit(0)) > 0).alias("landed"),
+    )

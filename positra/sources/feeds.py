@@ -196,21 +196,53 @@ def validate(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
+def _valid_cell_sql(c: str, col: FeedColumn) -> str:
+    """TRUE exactly when raw cell ``c`` has no failure reason (never NULL)."""
+    if col.kind == "text":
+        return f"({c} IS NOT NULL AND {c} NOT IN ({NULL_TOKEN_SQL}) AND length({c}) <= {col.width})"
+    if col.kind == "date":
+        return f"coalesce({c} RLIKE '{ISO_DATE_SQL}' AND try_to_date({c}, 'yyyy-MM-dd') IS NOT NULL, false)"
+    return (
+        f"coalesce({c} RLIKE '{PLAIN_DECIMAL_SQL}' "
+        f"AND try_cast({c} AS DECIMAL({col.precision},{col.scale})) IS NOT NULL, false)"
+    )
+
+
+def _checked_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The raw rows whose every feed cell is valid.
+
+    The same rule as ``validate``, written as one flat conjunction over the raw cells.
+    Catalyst pushes a filter below the projections it reads from and inlines their
+    expressions, so filtering on ``validate``'s flag would evaluate the nested
+    reason expressions a second time in one oversized generated method; this filter
+    runs each cell test once, straight after the scan."""
+    raw_names = raw.columns
+    return raw.filter(" AND ".join(_valid_cell_sql(f"`{raw_names[i]}`", c) for i, c in enumerate(spec.columns)))
+
+
 def valid_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """The typed raw table: one row per valid input row (repeats kept), feed columns
     under their warehouse names followed by the lineage columns."""
-    checked = validate(raw, spec)
-    lineage = [c for c in LINEAGE_COLUMNS if c in checked.columns]
-    return checked.filter(F.col("_valid")).select(*spec.names, *lineage)
+    raw_names = raw.columns
+    lineage = [c for c in LINEAGE_COLUMNS if c in raw_names]
+    typed = {"text": "{c}", "date": "try_to_date({c}, 'yyyy-MM-dd')"}
+    return _checked_rows(raw, spec).selectExpr(
+        *[
+            f"CAST({typed.get(c.kind, 'try_cast({c} AS ' + c.spark_type + ')').format(c=f'`{raw_names[i]}`')}"
+            f" AS {c.spark_type}) AS `{c.name}`"
+            for i, c in enumerate(spec.columns)
+        ],
+        *lineage,
+    )
 
 
 def valid_cell_texts(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Valid rows with their feed cells as the exact delivered texts (no typing), under
     the warehouse names, plus lineage."""
-    checked = validate(raw, spec)
-    lineage = [c for c in LINEAGE_COLUMNS if c in checked.columns]
-    return checked.filter(F.col("_valid")).select(
-        *[F.col(f"_cell_{i}").alias(c.name) for i, c in enumerate(spec.columns)], *lineage
+    raw_names = raw.columns
+    lineage = [c for c in LINEAGE_COLUMNS if c in raw_names]
+    return _checked_rows(raw, spec).select(
+        *[F.col(f"`{raw_names[i]}`").alias(c.name) for i, c in enumerate(spec.columns)], *lineage
     )
 
 

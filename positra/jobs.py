@@ -176,13 +176,17 @@ def landing_publish(spark: SparkSession, root: str) -> DataFrame:
 def incremental_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     out = work_dir(spark, "ingest")
-    counts = []
+    counts, running = [], []
     for spec in feeds.FEEDS:
         paths = ingest.ingest_paths(out, spec.feed)
         schema = wh.raw(spec).schema
-        query = ingest.start_feed_ingest(spark, wh.tables.root, schema, spec, paths, path_glob=f"{spec.table}.parquet")
-        query.awaitTermination()
+        running.append(
+            ingest.start_feed_ingest(spark, wh.tables.root, schema, spec, paths, path_glob=f"{spec.table}.parquet")
+        )
         counts.append(paths.file_counts)
+    # The three feed streams run side by side; the summary waits for all of them.
+    for query in running:
+        query.awaitTermination()
     return ingest.ingest_summary(spark, counts)
 
 

@@ -276,8 +276,11 @@ def cell_errors(raw: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def quarantine_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Invalid rows with their delivered cells, lineage and the list of failure reasons."""
-    checked = validate(raw, spec)
-    raw_names = raw.columns
+    return quarantined(validate(raw, spec), spec, raw.columns)
+
+
+def quarantined(checked: DataFrame, spec: FeedSpec, raw_names: list[str]) -> DataFrame:
+    """``quarantine_rows`` from an already validated frame (``validate``'s output)."""
     reasons = F.filter(
         F.array(
             *[
@@ -299,6 +302,13 @@ def quarantine_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
+def accepted(checked: DataFrame, spec: FeedSpec) -> DataFrame:
+    """``valid_rows`` from an already validated frame (``validate``'s output). Meant for
+    a persisted frame, where the flag is read back rather than recomputed."""
+    lineage = [c for c in LINEAGE_COLUMNS if c in checked.columns]
+    return checked.filter(F.col("_valid")).select(*spec.names, *lineage)
+
+
 @dataclass(frozen=True)
 class LoadResult:
     feed: str

@@ -50,18 +50,18 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _process_batch(spec: feeds.FeedSpec, paths: IngestPaths):
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Validate once: the three outputs read the persisted checked rows.
+        checked = feeds.validate(batch, spec).persist()
         try:
-            _write_partition(feeds.valid_rows(batch, spec), paths.raw_table, batch_id)
-            _write_partition(feeds.quarantine_rows(batch, spec), paths.quarantine, batch_id)
-            checked = feeds.validate(batch, spec)
+            _write_partition(feeds.accepted(checked, spec), paths.raw_table, batch_id)
+            _write_partition(feeds.quarantined(checked, spec, batch.columns), paths.quarantine, batch_id)
             counts = checked.groupBy("source_file").agg(
                 F.count_if(F.col("_valid")).alias("valid_rows"),
                 F.count_if(~F.col("_valid")).alias("invalid_rows"),
             )
             _write_partition(counts.withColumn("feed", F.lit(spec.feed)), paths.file_counts, batch_id)
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
     return run
 

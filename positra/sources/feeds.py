@@ -208,6 +208,18 @@ def _valid_cell_sql(c: str, col: FeedColumn) -> str:
     )
 
 
+def valid_row_sql(raw: DataFrame, spec: FeedSpec) -> str:
+    """SQL that is TRUE exactly when every feed cell of a raw row is valid (never NULL)."""
+    raw_names = raw.columns
+    return " AND ".join(_valid_cell_sql(f"`{raw_names[i]}`", c) for i, c in enumerate(spec.columns))
+
+
+def rejected_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The raw rows with at least one invalid cell, found with the flat test alone, so
+    failure reasons are worked out only for these (usually few) rows."""
+    return raw.filter(f"NOT ({valid_row_sql(raw, spec)})")
+
+
 def _checked_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """The raw rows whose every feed cell is valid.
 
@@ -216,8 +228,7 @@ def _checked_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     expressions, so filtering on ``validate``'s flag would evaluate the nested
     reason expressions a second time in one oversized generated method; this filter
     runs each cell test once, straight after the scan."""
-    raw_names = raw.columns
-    return raw.filter(" AND ".join(_valid_cell_sql(f"`{raw_names[i]}`", c) for i, c in enumerate(spec.columns)))
+    return raw.filter(valid_row_sql(raw, spec))
 
 
 def valid_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -250,7 +261,7 @@ def cell_errors(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """One row per invalid cell: feed, source_file, column (the feed's own column name),
     cell text as stored and reason. A row with two bad cells gives two rows."""
     raw_names = raw.columns
-    checked = validate(raw, spec)
+    checked = validate(rejected_rows(raw, spec), spec)
     entries = F.array(
         *[
             F.struct(
@@ -276,7 +287,7 @@ def cell_errors(raw: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def quarantine_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Invalid rows with their delivered cells, lineage and the list of failure reasons."""
-    return quarantined(validate(raw, spec), spec, raw.columns)
+    return quarantined(validate(rejected_rows(raw, spec), spec), spec, raw.columns)
 
 
 def quarantined(checked: DataFrame, spec: FeedSpec, raw_names: list[str]) -> DataFrame:

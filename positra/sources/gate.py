@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from positra.sources.commit import commit_version
-from positra.sources.feeds import FeedSpec, validate, valid_rows
+from positra.sources.feeds import FeedSpec, valid_row_sql, valid_rows
 
 
 class FeedRejected(RuntimeError):
@@ -17,10 +17,9 @@ class FeedRejected(RuntimeError):
 
 def gate_report(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """One row: feed, rows_read, rows_invalid, passed, rows_loaded (rows_read when passed)."""
-    checked = validate(raw, spec)
-    counts = checked.agg(
+    counts = raw.agg(
         F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(~F.col("_valid")).alias("rows_invalid"),
+        F.count_if(~F.expr(valid_row_sql(raw, spec))).alias("rows_invalid"),
     )
     passed = F.col("rows_invalid") == 0
     return counts.select(

@@ -300,7 +300,10 @@ def metric_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return qreport.quality_report(_wh(spark, root))
+    """Every declared check over every tier. The tiers are built and written first and
+    the checks read the written tables, so no tier is rebuilt once per check."""
+    _, report = build.build_all_tiers(spark, root, work_dir(spark, "warehouse"))
+    return report
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -115,3 +115,18 @@ def test_fanout_expectation_matches_silver(spark):
     assert got == {"group:TOPAZ": True, "group:EMERALD": True, "group:RUBY": True}
     expected = C.expected_silver_rows(loads, tiers.stub_lookup(st))["TOPAZ"].first()["n"]
     assert expected == 3 == silver.count()
+
+
+def test_report_over_written_tiers_equals_report_over_rebuilt_tiers(spark):
+    from collections import Counter
+
+    from compare import data_dir
+    from positra import jobs
+    from positra.plans.warehouse import Warehouse
+    from positra.quality.report import quality_report
+
+    folder = data_dir("odd")
+    stored = jobs.quality_report(spark, folder).collect()
+    rebuilt = quality_report(Warehouse(spark, folder)).collect()
+    assert Counter(tuple(r) for r in stored) == Counter(tuple(r) for r in rebuilt)
+    assert len(stored) > 40

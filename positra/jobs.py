@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from positra.metrics import model
 from positra.metrics import positions as positions_model
 from positra.operators import links
-from positra.plans import audits, build, exports, reports, tags
+from positra.plans import audits, build, exports, reconcile, reports, tags
 from positra.plans.warehouse import Warehouse
 from positra.quality import checks
 from positra.quality import report as qreport
@@ -367,6 +367,21 @@ def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return audits.source_reconciliation(wh.gold_positions, wh.feed_lot_rollup, wh.gold_positions_fund)
 
 
+def lot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return reconcile.lot_reconciliation(
+        wh.oms_load, wh.tables.read("book_lots"), wh.account_master, wh.security_master,
+        wh.tables.read("security_prices"),
+    )
+
+
+def price_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return reconcile.price_reconciliation(
+        wh.custodian_load, wh.oms_load, wh.fund_load, wh.security_master, wh.tables.read("security_prices")
+    )
+
+
 def grain_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.grain_audit(_wh(spark, root).silver)
 

@@ -154,7 +154,11 @@ def price_reconciliation(
 
     Each feed's key is looked up by its own type (custodian CUSIP, order-system ticker,
     fund ISIN); a key two securities share is compared with each of their closes.
-    Repeated feed rows count as delivered."""
+    Repeated feed rows count as delivered.
+
+    Rows are first combined per raw key and date (count, sum, min, max, map-side),
+    so the key lookup joins one row per (source, key, date) whatever the feed size,
+    and a hot security never crowds one join partition."""
     rows = reduce(
         DataFrame.unionByName,
         [
@@ -163,20 +167,31 @@ def price_reconciliation(
             harmonize(fund_load, FUND_HARMONIZE),
         ],
     ).select("source_system", "security_ref_type", "security_ref", "position_date", "price")
+    per_key = (
+        rows.filter(F.col("price").isNotNull())
+        .groupBy("source_system", "security_ref_type", "security_ref", "position_date")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("price").alias("_sum"),
+            F.min("price").alias("_min"),
+            F.max("price").alias("_max"),
+        )
+    )
     lookup = unpivot_keys(security_master, "security_id", MASTER_KEYS)
     resolved = resolve_typed(
-        rows.filter(F.col("price").isNotNull()),
-        lookup,
-        "security_ref_type",
-        "security_ref",
-        {"security_id": "security_id"},
-        how="inner",
+        per_key, lookup, "security_ref_type", "security_ref", {"security_id": "security_id"}, how="inner"
     )
-    per = resolved.groupBy("source_system", "security_id", F.col("position_date").alias("price_date")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("price").alias("_avg"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+    per = (
+        resolved.groupBy("source_system", "security_id", F.col("position_date").alias("price_date"))
+        .agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+            F.sum("_sum").alias("_total"),
+            F.min("_min").alias("min_price"),
+            F.max("_max").alias("max_price"),
+        )
+        # The sum at decimal(28,4), as an average of decimal(18,4) keeps it, leaves the
+        # division 14 decimal places; at decimal(38,4) Spark would keep only 6.
+        .withColumn("_avg", F.col("_total").cast("decimal(28,4)") / F.col("rows"))
     )
     joined = per.join(_closes(security_prices), ["security_id", "price_date"], "left")
     close = F.col("close_price").cast("double")

@@ -62,6 +62,32 @@ def check_accepted_values(df: DataFrame, table: str, domains: dict[str, tuple[st
     return _explode_checks(agg, [check_row(f"accepted:{table}.{c}", table, F.col(c), 0) for c in domains])
 
 
+def check_exact_domain(df: DataFrame, table: str, column: str, values: tuple[str, ...]) -> DataFrame:
+    """The distinct non-NULL values of ``column`` are exactly ``values``. Observed is the
+    number of listed values that never occur plus the number of other values that do.
+    Distinct values come from a grouped aggregate, combined map-side before the shuffle."""
+    distinct = df.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
+    agg = distinct.agg(
+        F.count_if(~F.col("_v").isin(*values)).alias("extra"),
+        F.count_if(F.col("_v").isin(*values)).alias("known"),
+    )
+    missing = F.lit(len(set(values))) - F.col("known")
+    return agg.select(*check_row(f"domain:{table}.{column}", table, F.col("extra") + missing, 0))
+
+
+def check_conditional_null(df: DataFrame, table: str, condition: str, column: str) -> DataFrame:
+    """Every row matching the SQL ``condition`` has a NULL ``column``; observed counts the
+    matching rows that carry a value."""
+    agg = df.agg(F.count_if(F.expr(condition) & F.col(column).isNotNull()).alias("n"))
+    return agg.select(*check_row(f"conditional_null:{table}.{column}", table, F.col("n"), 0))
+
+
+def check_row_count(df: DataFrame, table: str, expected: int) -> DataFrame:
+    """The table holds exactly ``expected`` rows (for tables whose size is fixed by contract)."""
+    agg = df.agg(F.count(F.lit(1)).alias("n"))
+    return agg.select(*check_row(f"row_count:{table}", table, F.col("n"), expected))
+
+
 def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
     """Non-NULL rows minus distinct non-NULL values; NULLs are ignored. Counted as a
     two-level aggregate so a hot value is combined map-side."""

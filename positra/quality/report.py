@@ -122,6 +122,8 @@ def quality_report(wh: Warehouse) -> DataFrame:
             C.check_id_prefix(wh.silver),
             C.check_null_rates(wh.silver),
             C.check_null_parity(wh.silver),
+            C.check_exact_domain(wh.silver, "silver_positions", "source_system", C.SOURCES),
+            C.check_conditional_null(wh.silver, "silver_positions", "source_system = 'RUBY'", "unrealized_gl"),
             group_counts(wh),
             count_balance(wh),
             parent_coverage(wh),

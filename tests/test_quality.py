@@ -25,6 +25,23 @@ def test_not_null_unique_accepted(spark):
     assert passed(C.check_accepted_values(bad, "t", {"c": C.ASSET_CLASSES})) == {"accepted:t.c": False}
 
 
+def test_exact_domain_conditional_null_and_row_count(spark):
+    df = spark.createDataFrame(
+        [("TOPAZ", Decimal("1.00")), ("TOPAZ", None), ("EMERALD", Decimal("2.00")), ("RUBY", None), (None, None)],
+        "source_system string, gl decimal(18,2)",
+    )
+    domain = C.check_exact_domain(df, "t", "source_system", C.SOURCES).first()
+    assert (domain["observed"], domain["passed"]) == (0.0, True)
+    # one listed value missing and one unlisted value present count as two
+    short = df.filter("source_system <> 'RUBY'").union(spark.createDataFrame([("ruby", None)], df.schema))
+    assert C.check_exact_domain(short, "t", "source_system", C.SOURCES).first()["observed"] == 2.0
+    assert passed(C.check_conditional_null(df, "t", "source_system = 'RUBY'", "gl")) == {"conditional_null:t.gl": True}
+    bad = df.union(spark.createDataFrame([("RUBY", Decimal("3.00"))], df.schema))
+    assert passed(C.check_conditional_null(bad, "t", "source_system = 'RUBY'", "gl")) == {"conditional_null:t.gl": False}
+    assert passed(C.check_row_count(df, "t", 5)) == {"row_count:t": True}
+    assert passed(C.check_row_count(df.limit(0), "t", 5)) == {"row_count:t": False}
+
+
 def test_foreign_key_counts_null_and_absent_keys(spark):
     parent = spark.createDataFrame([("A",)], "id string")
     child = spark.createDataFrame([("A",), ("B",), (None,), ("B",)], "id string")

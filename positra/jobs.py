@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from positra.metrics import model
 from positra.metrics import positions as positions_model
 from positra.operators import links
-from positra.plans import audits, build, exports, reconcile, reports, tags
+from positra.plans import audits, build, exports, history, reconcile, reports, tags
 from positra.plans.warehouse import Warehouse
 from positra.quality import checks
 from positra.quality import report as qreport
@@ -382,6 +382,10 @@ def price_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def position_changes(spark: SparkSession, root: str) -> DataFrame:
+    return history.position_changes(_wh(spark, root).gold_positions)
+
+
 def grain_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.grain_audit(_wh(spark, root).silver)
 

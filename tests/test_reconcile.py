@@ -182,3 +182,44 @@ def test_price_reconciliation_matches_brute_force(spark):
         assert got[key][0] == n
         for a, b in ((got[key][1], avg), (got[key][2], worst)):
             assert (a is None and b is None) or abs(a - b) < 1e-3, key
+
+
+def test_position_changes_match_brute_force(spark):
+    from positra.plans import history
+
+    # made-up holdings: a repeated report on one date, a gap between snapshots, a new holding
+    rows = [
+        ("A1", "S1", "2024-10-31", "10.0000", "20.00"),
+        ("A1", "S1", "2024-11-30", "10.0000", "20.00"),
+        ("A1", "S1", "2024-12-31", "12.0000", "30.00"),
+        ("A1", "S1", "2024-12-31", "1.0000", "2.00"),
+        ("A1", "S2", "2024-10-31", "5.0000", "5.00"),
+        ("A1", "S2", "2024-12-31", "5.0000", "6.00"),
+        ("A2", "S1", "2024-12-31", "3.0000", "6.00"),
+    ]
+    frame = spark.createDataFrame(
+        [(a, s, D(d), Decimal(q), Decimal(v)) for a, s, d, q, v in rows],
+        "account_id string, security_id string, position_date date, quantity decimal(18,4), market_value decimal(18,2)",
+    )
+    got = {
+        (r["account_id"], r["security_id"], r["position_date"]): (
+            r["previous_date"], r["report_rows"], r["quantity_change"], r["value_change"], r["status"]
+        )
+        for r in history.position_changes(frame).collect()
+    }
+    totals = defaultdict(lambda: [Decimal(0), Decimal(0), 0])
+    for a, s, d, q, v in rows:
+        t = totals[(a, s, D(d))]
+        t[0] += Decimal(q)
+        t[1] += Decimal(v)
+        t[2] += 1
+    expected = {}
+    for (a, s, d), (q, v, n) in totals.items():
+        earlier = sorted(k for k in totals if k[:2] == (a, s) and k[2] < d)
+        if not earlier:
+            expected[(a, s, d)] = (None, n, None, None, "opened")
+            continue
+        pq, pv, _ = totals[earlier[-1]]
+        status = "unchanged" if (q, v) == (pq, pv) else "changed"
+        expected[(a, s, d)] = (earlier[-1][2], n, q - pq, v - pv, status)
+    assert got == expected

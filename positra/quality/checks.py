@@ -83,7 +83,7 @@ def check_conditional_null(df: DataFrame, table: str, condition: str, column: st
 
 
 def check_row_count(df: DataFrame, table: str, expected: int) -> DataFrame:
-    """The table holds exactly ``expected`` rows (for tables whose size is fixed by contract)."""
+    """The table holds exactly ``expected`` rows (for tables whose size is known in advance)."""
     agg = df.agg(F.count(F.lit(1)).alias("n"))
     return agg.select(*check_row(f"row_count:{table}", table, F.col("n"), expected))
 

@@ -1,4 +1,5 @@
-"""Lot and price reconciliations against brute-force Python over small built inputs.
+"""Lot and price reconciliations and position changes against brute-force Python over
+small built inputs.
 
 All keys, quantities and prices are made up for the tests. The inputs carry the odd
 cases: repeated feed rows, an invalid feed row, a lot id with stray blanks, a

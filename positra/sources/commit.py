@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 COMMITS = "_commits"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its own form."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
@@ -36,7 +37,7 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame, partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    fs, marker = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
+    fs, marker = filesystem(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
     out = fs.create(marker, False)
     out.write(bytearray(target.encode("utf-8")))
     out.close()
@@ -45,7 +46,7 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame, partition_by:
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the committed version of the table at ``root``, or None if never committed."""
-    fs, commits = _fs(spark, f"{root.rstrip('/')}/{COMMITS}")
+    fs, commits = filesystem(spark, f"{root.rstrip('/')}/{COMMITS}")
     if not fs.exists(commits):
         return None
     names = sorted(status.getPath().getName() for status in fs.listStatus(commits))

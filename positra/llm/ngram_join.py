@@ -120,9 +120,7 @@ def likely_links(rows: DataFrame, runs: int) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for low, high in pieces(batches, ["bucket"]):
             a, b = (np.frombuffer(b"".join(x["sketch"]), np.uint16).reshape(-1, BINS) for x in (low, high))
-            same = np.zeros((len(a), len(b)), np.int16)
-            for k in range(BINS):
-                same += a[:, k, None] == b[None, :, k]
+            same = np.count_nonzero(a[:, None, :] == b[None, :, :], axis=2)
             links, ids = same >= SKETCH_SHARE * BINS, low["id"].to_numpy()
             if low is high:
                 np.fill_diagonal(links, False)

@@ -33,6 +33,7 @@ from positra.llm.storage import broadcast_if_small, stored
 TELLING = 3
 DISCOUNT = 0.75
 MAX_WORDS = 200_000
+TEXTS_AT_ONCE = 256
 CALIBRATION_ROWS = 20_000
 CUTOFF = 0.7
 _WORD = re.compile(r"\w+")
@@ -42,25 +43,27 @@ def words(text: str | None) -> list[str]:
     return _WORD.findall(text.lower()) if text else []
 
 
-def word_contexts(text: str) -> Column:
-    """The different words of each text with a number that stands for the word before."""
+def word_contexts(labelled: DataFrame) -> DataFrame:
+    """(toxic, word, before): the words of each class with a number that stands for the word
+    before. Texts are taken ``TEXTS_AT_ONCE`` at a time, and what these repeat comes out once."""
 
-    @F.pandas_udf("array<struct<word: string, before: long>>")
-    def contexts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            pairs = (set(zip(["", *found], found)) for found in map(words, texts))
-            yield pd.Series(
-                [[{"word": w, "before": xxhash.xxh64_intdigest(b) - 2**63} for b, w in found] for found in pairs], dtype=object
-            )
+    def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                for toxic, rows in batch.iloc[start : start + TEXTS_AT_ONCE].groupby("toxic"):
+                    pairs = set()
+                    for found in map(words, rows["text"]):
+                        pairs.update(zip(["", *found], found))
+                    before = [xxhash.xxh64_intdigest(b) - 2**63 for b, _ in pairs]
+                    yield pd.DataFrame({"toxic": toxic, "word": [w for _, w in pairs], "before": before})
 
-    return contexts(text)
+    return labelled.select("toxic", "text").mapInPandas(contexts, "toxic int, word string, before long")
 
 
 def evidence(labelled: DataFrame, max_words: int = MAX_WORDS) -> dict[str, float]:
     """For the most telling words: how much likelier they are in toxic text, as a log ratio
     above that of an unknown word. ``labelled`` has text and toxic (0 or 1)."""
-    seen = labelled.select("toxic", F.explode(word_contexts("text")).alias("w")).select("toxic", "w.*")
-    pairs = seen.groupBy("word", "before").agg(F.max("toxic").alias("bad"), F.max(1 - F.col("toxic")).alias("fine"))
+    pairs = word_contexts(labelled).groupBy("word", "before").agg(F.max("toxic").alias("bad"), F.max(1 - F.col("toxic")).alias("fine"))
     counts = stored(
         pairs.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("fine").alias("fine"), F.count("*").alias("both")),
         "words",

@@ -13,7 +13,7 @@ from positra.metrics import positions as positions_model
 from positra.operators import links
 from positra.plans import audits, build, exports, history, reconcile, reports, tags
 from positra.plans.warehouse import Warehouse
-from positra.quality import checks
+from positra.quality import checks, prices
 from positra.quality import report as qreport
 from positra.scoring import answers, matrix, results
 from positra.session import work_dir
@@ -173,6 +173,12 @@ def landing_publish(spark: SparkSession, root: str) -> DataFrame:
     return landing.publish(spark, work_dir(spark, "landing"), _raws(wh), masters)
 
 
+def stale_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Closes that are missing or unchanged since the security's previous snapshot."""
+    tables = _wh(spark, root).tables
+    return prices.stale_prices(tables.read("vendor_closes"), tables.read("security_master"))
+
+
 def incremental_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     out = work_dir(spark, "ingest")
@@ -180,9 +186,8 @@ def incremental_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     for spec in feeds.FEEDS:
         paths = ingest.ingest_paths(out, spec.feed)
         schema = wh.raw(spec).schema
-        running.append(
-            ingest.start_feed_ingest(spark, wh.tables.root, schema, spec, paths, path_glob=f"{spec.table}.parquet")
-        )
+        source, files = wh.tables.stream_source(spec.table)
+        running.append(ingest.start_feed_ingest(spark, source, schema, spec, paths, path_glob=files))
         counts.append(paths.file_counts)
     # The three feed streams run side by side; the summary waits for all of them.
     for query in running:
@@ -269,9 +274,9 @@ def streaming_answer_scoring(spark: SparkSession, root: str) -> DataFrame:
     wh.ground_truth.write.parquet(truth_path)
     truth = spark.read.parquet(truth_path)
     schema = wh.tables.read("tier_answers").schema
+    source, files = wh.tables.stream_source("tier_answers")
     query = stream_scoring.start_answer_scoring(
-        spark, wh.tables.root, schema, wh.questions, truth, f"{out}/counts", f"{out}/_checkpoint",
-        path_glob="tier_answers.parquet",
+        spark, source, schema, wh.questions, truth, f"{out}/counts", f"{out}/_checkpoint", path_glob=files
     )
     query.awaitTermination()
     return stream_scoring.running_accuracy(spark, f"{out}/counts", wh.questions)

@@ -277,7 +277,7 @@ def check_parent_coverage(
 ) -> DataFrame:
     clients = client_master.select("client_id").join(account_master.select("client_id"), "client_id", "left_anti")
     stub_ids = stub.select("security_master_id").filter(F.col("security_master_id").isNotNull()).distinct()
-    unused = stub_ids.join(silver.select("security_master_id"), "security_master_id", "left_anti")
+    unused = stub_ids.join(silver.select("security_master_id").distinct(), "security_master_id", "left_anti")
     derivatives = account_master.filter(F.col("strategy_type") == "Derivatives").select("account_id")
     links = account_links.filter(F.col("link_type") == "otc_collateral").select("account_id")
     unlinked = derivatives.join(links, "account_id", "left_anti")

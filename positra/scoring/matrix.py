@@ -126,7 +126,7 @@ def _answer_rows(spark: SparkSession, tier: str, qid: str, sql: str) -> tuple[Da
     try:
         result = spark.sql(sql)
     except AnalysisException as exc:
-        return None, str(exc).splitlines()[0][:500]
+        return None, str(exc)
     cells = F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"`{c}`").cast("string").alias("value")) for c in result.columns])
     rows = result.select(
         F.lit(tier).alias("tier"),

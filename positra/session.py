@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -35,7 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names shared storage that survives the
     loss of an executor. Local runs (tests, laptops) usually leave it unset, so a
-    new folder is made for this process.
+    new folder is made for this process. On a cluster that is an error: each machine
+    would write to a disk of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("spark.checkpoint.dir has to name a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -131,8 +131,9 @@ def feed_spec(feed: str) -> FeedSpec:
 # Validation rules as Spark SQL expressions over a normalised cell ``{n}``. Building
 # them as text keeps DataFrame construction to a few calls per feed, whatever its width.
 NULL_TOKEN_SQL = ", ".join(f"'{t}'" for t in NULL_TOKENS)
-PLAIN_DECIMAL_SQL = "^-?[0-9]+([.][0-9]+)?$"
-ISO_DATE_SQL = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# They end in "no further character" because $ would also match before a final line break.
+PLAIN_DECIMAL_SQL = "(?s)^-?[0-9]+([.][0-9]+)?(?!.)"
+ISO_DATE_SQL = "(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(?!.)"
 
 
 def _typed_sql(n: str, col: FeedColumn) -> str:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from positra.sources.commit import filesystem
+
 
 class TableSet:
     """Reads ``<root>/<name>.parquet`` lazily; every read is a plain Parquet scan,
@@ -19,6 +21,12 @@ class TableSet:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def stream_source(self, name: str) -> tuple[str, str]:
+        """The folder that a stream of the table watches, and the pattern of its files there: the
+        table's own folder if it has part files, else the one that holds its single file."""
+        fs, path = filesystem(self.spark, self.path(name))
+        return (self.path(name), "*.parquet") if fs.getFileStatus(path).isDirectory() else (self.root, f"{name}.parquet")
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 
 TABLES = (
-    "client_master account_master account_links security_master security_stub security_prices book_lots "
+    "client_master account_master account_links security_master security_stub security_prices vendor_closes book_lots "
     "custodian_positions oms_lots fund_positions questions tier_answers"
 ).split()
 

@@ -50,11 +50,15 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc, seq, hash) of the smallest hash in each window of ``min_words`` words."""
+    """(doc, seq, hash) of the smallest hash in each window of ``min_words`` words, alone and with
+    each of its neighbours: a line may first occur in another passage, but seldom its pairs as well."""
+    in_order = Window.partitionBy("doc").orderBy("seq")
+    pairs = [F.xxhash64(F.lag("hash").over(in_order), "hash", F.lit(1)), F.xxhash64("hash", F.lead("hash").over(in_order), F.lit(2))]
     window = Window.partitionBy("doc").orderBy("start").rangeBetween(0, min_words - 1)
-    rank = F.struct((F.col("words") < LONG_LINE_WORDS).alias("short"), "hash", "seq")
-    chosen = lines.withColumn("least", F.min(rank).over(window)).filter(F.col("left") >= min_words)
-    return chosen.select("doc", "least.seq", "least.hash").distinct()
+    rank = F.struct((F.col("words") < LONG_LINE_WORDS).alias("short"), "hash", "seq", "hashes")
+    chosen = lines.withColumn("hashes", F.array("hash", *pairs)).withColumn("least", F.min(rank).over(window))
+    chosen = chosen.filter(F.col("left") >= min_words).select("doc", "least.seq", "least.hashes").distinct()
+    return chosen.select("doc", "seq", F.explode("hashes").alias("hash"))
 
 
 def repeated_runs(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -6,12 +6,15 @@ returns a lazy DataFrame over those tables; nothing is collected.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from positra.metrics import model
 from positra.metrics import positions as positions_model
 from positra.operators import links
-from positra.plans import audits, build, exports, history, reconcile, reports, tags
+from positra.plans import audits, build, exports, history, holdings, reconcile, reports, tags
 from positra.plans.warehouse import Warehouse
 from positra.quality import checks, prices
 from positra.quality import report as qreport
@@ -264,7 +267,30 @@ def scored_run_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def answer_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return matrix.answer_matrix(_wh(spark, root), materialize_root=work_dir(spark, "tier_views"))
+    return matrix.answer_matrix(_wh(spark, root), work_dir(spark, "answers"))
+
+
+def benchmark_run(spark: SparkSession, root: str, runs_path: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Answer every question on every tier, score the answers and save the run.
+
+    The run is added to the table at ``runs_path`` (a new one if not given) with its time, and its
+    accuracy per tier to ``<runs_path>_accuracy``. A repeated ``run_id`` replaces its own rows only.
+    """
+    wh = _wh(spark, root)
+    now = datetime.now(timezone.utc)
+    run_id = run_id or now.strftime("%Y%m%dT%H%M%S%f")
+    path = runs_path or work_dir(spark, "benchmark_runs")
+    answered = matrix.answer_matrix(wh, work_dir(spark, "answers"))
+    scored = matrix.benchmark_run(answered, wh.questions, wh.ground_truth, run_id)
+    results.write_scored_run(scored.withColumn("run_timestamp", F.lit(now)), path)
+    saved = results.read_runs(spark, path).filter(F.col("run_id") == run_id).select(*scored.columns)
+    results.write_scored_run(answers.tier_accuracy(saved, wh.questions), f"{path}_accuracy")
+    return saved
+
+
+def ambiguity_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Which kinds of ambiguity make answers fail, by tier, over all stored runs."""
+    return answers.ambiguity_analysis(score_answers(spark, root), _wh(spark, root).questions)
 
 
 def streaming_answer_scoring(spark: SparkSession, root: str) -> DataFrame:
@@ -391,6 +417,25 @@ def position_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.position_changes(_wh(spark, root).gold_positions)
 
 
+def position_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Holdings on which a source system disagrees with the books."""
+    wh = _wh(spark, root)
+    sources = {"custodian": wh.gold_positions, "oms": wh.feed_lot_rollup, "fund": wh.gold_positions_fund}
+    return holdings.position_breaks(wh.canonical_positions, sources)
+
+
+def value_change_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each account's change in value came from prices, trades and new or closed holdings."""
+    tables = _wh(spark, root).tables
+    return holdings.value_change_attribution(tables.read("book_lots"), tables.read("security_prices"))
+
+
+def tax_loss_harvest(spark: SparkSession, root: str, position_date: str = holdings.SNAPSHOT) -> DataFrame:
+    """Lots held at a loss, and whether a recent purchase stands in the way of selling them."""
+    tables = _wh(spark, root).tables
+    return holdings.tax_loss_harvest(tables.read("book_lots"), tables.read("security_prices"), position_date)
+
+
 def grain_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.grain_audit(_wh(spark, root).silver)
 

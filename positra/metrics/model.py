@@ -12,8 +12,10 @@ strings and plans the result like any other DataFrame query.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -125,7 +127,9 @@ def metric_query(
 
     Facts named alone use their default aggregation (avg for prices, sum otherwise);
     metrics use their declared expression. Related tables are left joined, and only
-    those the request names. A request that mixes two fact grains is rejected.
+    those the request names; their fields and filters are evaluated on their own rows, so a
+    column of the same name in ``table`` isn't mistaken for theirs, and they are NULL where
+    no row matches. A request that mixes two fact grains is rejected.
     """
     where = where or {}
     resolved_measures = [(n, *resolve(model, table, n)) for n in measures]
@@ -139,6 +143,9 @@ def metric_query(
     for n, _, item in resolved_measures:
         if not isinstance(item, (Metric, Field)) or (isinstance(item, Field) and item.kind != "fact"):
             raise MetricError(f"{n!r} is not a measure")
+    for n, t, item in resolved_measures:
+        if isinstance(item, Metric) and t != table:
+            raise MetricError(f"{n!r} is a metric of {t!r}; query that table for it")
     for n, _, item in resolved_by:
         if not isinstance(item, Field) or item.kind == "fact":
             raise MetricError(f"{n!r} is not a dimension")
@@ -146,31 +153,32 @@ def metric_query(
         if not isinstance(item, NamedFilter):
             raise MetricError(f"{n!r} is not a named filter")
 
-    used = {t for _, t, _ in resolved_measures} | {t for _, t, _ in resolved_by}
-    used |= {t for _, t, _ in resolved_filters} | {t for _, t, _, _ in resolved_where}
+    items = [*resolved_measures, *resolved_by, *resolved_filters, *[r[:3] for r in resolved_where]]
+
+    def column(of_table: str, item) -> Column:
+        return F.expr(item.expr) if of_table == table else F.col(f"_{of_table}_{item.name}")
+
     df = frames[table]
     for rel in model.related(table):
-        if rel.right in used:
-            right_keys = {rk for _, rk in rel.keys}
-            right = frames[rel.right]
-            keep = [c for c in right.columns if c not in df.columns and c not in right_keys]
-            right = right.select(*[F.col(rk).alias(f"_rk_{i}") for i, (_, rk) in enumerate(rel.keys)], *keep)
-            cond = None
-            for i, (lk, _) in enumerate(rel.keys):
-                c = F.col(lk) == F.col(f"_rk_{i}")
-                cond = c if cond is None else cond & c
-            df = df.join(right, cond, "left").drop(*[f"_rk_{i}" for i in range(len(rel.keys))])
-
-    for _, _, item in resolved_filters:
-        df = df.filter(F.expr(item.expr))
-    for _, _, item, value in resolved_where:
-        df = df.filter(F.expr(item.expr) == F.lit(value))
-
-    group_cols = [F.expr(item.expr).alias(n) for n, _, item in resolved_by]
+        needed = {item.name: item.expr for _, t, item in items if t == rel.right}
+        if needed:
+            keys = [F.col(rk).alias(f"_rk_{i}") for i, (_, rk) in enumerate(rel.keys)]
+            right = frames[rel.right].select(
+                *keys, *[F.expr(expr).alias(f"_{rel.right}_{name}") for name, expr in needed.items()]
+            )
+            match = reduce(and_, [F.col(lk) == F.col(f"_rk_{i}") for i, (lk, _) in enumerate(rel.keys)])
+            df = df.join(right, match, "left").drop(*[f"_rk_{i}" for i in range(len(rel.keys))])
+
+    for _, t, item in resolved_filters:
+        df = df.filter(column(t, item))
+    for _, t, item, value in resolved_where:
+        df = df.filter(column(t, item) == F.lit(value))
+
+    group_cols = [column(t, item).alias(n) for n, t, item in resolved_by]
     aggs, post = [], []
-    for n, _, item in resolved_measures:
+    for n, t, item in resolved_measures:
         if isinstance(item, Field):
-            agg = F.avg(F.expr(item.expr)) if item.default_agg == "avg" else F.sum(F.expr(item.expr))
+            agg = F.avg(column(t, item)) if item.default_agg == "avg" else F.sum(column(t, item))
             aggs.append(agg.alias(n))
         else:
             aggs.append(F.expr(item.expr).alias(n))

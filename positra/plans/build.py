@@ -28,50 +28,57 @@ class TierLayout:
 
 
 class StoredWarehouse(Warehouse):
-    """A warehouse whose tiers are read back from a ``TierLayout`` instead of rebuilt."""
+    """A warehouse whose tiers are read back from a ``TierLayout`` instead of rebuilt.
+
+    Each is read with the schema of its build, since a tier without rows may have no files."""
 
     def __init__(self, spark: SparkSession, source_root: str, layout: TierLayout):
         super().__init__(spark, source_root)
         self.layout = layout
+        self._built = Warehouse(spark, source_root)
+
+    def _read(self, tier: str, name: str, built: DataFrame) -> DataFrame:
+        return self.spark.read.schema(built.schema).parquet(self.layout.path(tier, name))
 
-    def _read(self, tier: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.layout.path(tier, name))
+    @cached_property
+    def harmonized(self) -> DataFrame:
+        return self.silver
 
     @cached_property
     def custodian_load(self) -> DataFrame:
-        return self._read("bronze", feeds.CUSTODIAN.table)
+        return self._read("bronze", feeds.CUSTODIAN.table, self._built.custodian_load)
 
     @cached_property
     def oms_load(self) -> DataFrame:
-        return self._read("bronze", feeds.OMS.table)
+        return self._read("bronze", feeds.OMS.table, self._built.oms_load)
 
     @cached_property
     def fund_load(self) -> DataFrame:
-        return self._read("bronze", feeds.FUND.table)
+        return self._read("bronze", feeds.FUND.table, self._built.fund_load)
 
     @cached_property
     def silver(self) -> DataFrame:
-        return self._read("silver", "silver_positions").select(*tiers.SILVER_COLUMNS)
+        return self._read("silver", "silver_positions", self._built.silver).select(*tiers.SILVER_COLUMNS)
 
     @cached_property
     def naive_gold_positions(self) -> DataFrame:
-        return self._read("gold_naive", "naive_gold_positions").select(*tiers.NAIVE_POSITION_COLUMNS)
+        return self._read("gold_naive", "naive_gold_positions", self._built.naive_gold_positions).select(*tiers.NAIVE_POSITION_COLUMNS)
 
     @cached_property
     def dim_account(self) -> DataFrame:
-        return self._read("gold", "dim_account")
+        return self._read("gold", "dim_account", self._built.dim_account)
 
     @cached_property
     def dim_security(self) -> DataFrame:
-        return self._read("gold", "dim_security")
+        return self._read("gold", "dim_security", self._built.dim_security)
 
     @cached_property
     def gold_positions(self) -> DataFrame:
-        return self._read("gold", "gold_positions").select(*tiers.GOLD_POSITION_COLUMNS)
+        return self._read("gold", "gold_positions", self._built.gold_positions).select(*tiers.GOLD_POSITION_COLUMNS)
 
     @cached_property
     def gold_trade_lots(self) -> DataFrame:
-        return self._read("gold", "gold_trade_lots")
+        return self._read("gold", "gold_trade_lots", self._built.gold_trade_lots)
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -103,14 +103,10 @@ def stub_lookup(stub: DataFrame) -> DataFrame:
     return unpivot_keys(stub, "security_master_id", STUB_KEYS, keep=("asset_class",))
 
 
-def silver_positions(custodian: DataFrame, oms: DataFrame, fund: DataFrame, stub: DataFrame) -> DataFrame:
-    """The 15-column integrated table from the three typed raw loads.
-
-    Each stub row whose key of the row's type equals its security_ref exactly
-    yields one output row; a miss yields one row with NULL id and class.
-    Repeated feed rows are kept.
-    """
-    unioned = reduce(
+def harmonized_feeds(custodian: DataFrame, oms: DataFrame, fund: DataFrame) -> DataFrame:
+    """The three typed raw loads in one layout, before any lookup. The governed facts start
+    here: they resolve keys against the full masters and use nothing from the stub."""
+    return reduce(
         DataFrame.unionByName,
         [
             harmonize(custodian, CUSTODIAN_HARMONIZE),
@@ -118,8 +114,17 @@ def silver_positions(custodian: DataFrame, oms: DataFrame, fund: DataFrame, stub
             harmonize(fund, FUND_HARMONIZE),
         ],
     )
+
+
+def silver_positions(custodian: DataFrame, oms: DataFrame, fund: DataFrame, stub: DataFrame) -> DataFrame:
+    """The 15-column integrated table from the three typed raw loads.
+
+    Each stub row whose key of the row's type equals its security_ref exactly
+    yields one output row; a miss yields one row with NULL id and class.
+    Repeated feed rows are kept.
+    """
     resolved = resolve_typed(
-        unioned,
+        harmonized_feeds(custodian, oms, fund),
         stub_lookup(stub),
         "security_ref_type",
         "security_ref",

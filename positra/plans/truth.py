@@ -28,10 +28,8 @@ CANONICAL_COLUMNS = (
 )
 
 
-def canonical_positions(book_lots: DataFrame, security_prices: DataFrame) -> DataFrame:
-    """One row per (account, security, snapshot date d) for lots acquired on or before d
-    whose security has a close on d. Quantity is rounded to whole units (halves to even);
-    value is the unrounded quantity times the close, rounded half away from zero."""
+def held_lots(book_lots: DataFrame, security_prices: DataFrame) -> DataFrame:
+    """Lots summed per (account, security, snapshot date): raw_quantity, market_price, cost_sum."""
     closes = security_prices.select("security_id", "price_date", "close_price").dropDuplicates(
         ["security_id", "price_date"]
     )
@@ -41,11 +39,18 @@ def canonical_positions(book_lots: DataFrame, security_prices: DataFrame) -> Dat
         (lots["security_id"] == closes["security_id"]) & (lots["acquisition_date"] <= closes["price_date"]),
         "inner",
     ).drop(closes["security_id"])
-    rolled = held.groupBy("account_id", "security_id", F.col("price_date").alias("position_date")).agg(
+    return held.groupBy("account_id", "security_id", F.col("price_date").alias("position_date")).agg(
         F.sum("remaining_quantity").alias("raw_quantity"),
         F.first("close_price").alias("market_price"),
         F.sum("cost_basis").alias("cost_sum"),
     )
+
+
+def canonical_positions(book_lots: DataFrame, security_prices: DataFrame) -> DataFrame:
+    """One row per (account, security, snapshot date d) for lots acquired on or before d
+    whose security has a close on d. Quantity is rounded to whole units (halves to even);
+    value is the unrounded quantity times the close, rounded half away from zero."""
+    rolled = held_lots(book_lots, security_prices)
     # decimal(19,4) x decimal(18,4) is an exact decimal(38,8), so the one rounding
     # to cents is the only rounding.
     value = F.round(F.col("raw_quantity").cast("decimal(19,4)") * F.col("market_price"), 2).cast("decimal(18,2)")

@@ -54,6 +54,10 @@ class Warehouse:
     def security_stub(self) -> DataFrame:
         return self.tables.read("security_stub")
 
+    @cached_property
+    def harmonized(self) -> DataFrame:
+        return tiers.harmonized_feeds(self.custodian_load, self.oms_load, self.fund_load)
+
     # silver
     @cached_property
     def silver(self) -> DataFrame:
@@ -70,15 +74,15 @@ class Warehouse:
 
     @cached_property
     def gold_positions(self) -> DataFrame:
-        return tiers.gold_positions(self.silver, self.account_master, self.security_master, self.authority)
+        return tiers.gold_positions(self.harmonized, self.account_master, self.security_master, self.authority)
 
     @cached_property
     def gold_trade_lots(self) -> DataFrame:
-        return tiers.gold_trade_lots(self.silver, self.account_master, self.security_master)
+        return tiers.gold_trade_lots(self.harmonized, self.account_master, self.security_master)
 
     @cached_property
     def gold_positions_fund(self) -> DataFrame:
-        return tiers.gold_positions_fund(self.silver, self.account_master, self.security_master)
+        return tiers.gold_positions_fund(self.harmonized, self.account_master, self.security_master)
 
     @cached_property
     def feed_lot_rollup(self) -> DataFrame:

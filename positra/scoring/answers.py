@@ -242,3 +242,25 @@ def display(scored: DataFrame, questions: DataFrame) -> DataFrame:
         variance_text(F.col("variance"), rt, F.col("status")).alias("variance_text"),
         codes_text(F.col("defect_codes")).alias("defect_codes"),
     )
+
+
+def ambiguity_analysis(scored: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per tier and defect code: how many answers to questions with that code there are by status,
+    the share that isn't correct, and the same share over all answers of the tier. An answer
+    counts under each code of its question; one without a status counts as ERROR."""
+    status = F.coalesce(F.col("status"), F.lit("ERROR"))
+    names = [s.lower() for s in STATUSES]
+    # One row per tier and question is left, so what follows joins a few rows.
+    counts = (
+        scored.join(questions.select("question_id").distinct(), "question_id", "left_semi")
+        .groupBy("tier", "question_id")
+        .agg(F.count(F.lit(1)).alias("answers"), *[F.count_if(status == s).alias(n) for s, n in zip(STATUSES, names)])
+    )
+    codes = questions.select("question_id", F.explode("defect_codes").alias("defect_code")).filter("defect_code IS NOT NULL")
+    sums = [F.sum(c).alias(c) for c in ("answers", *names)]
+    failing = (F.lit(100.0) * (F.col("answers") - F.col("correct"))) / F.col("answers")
+    per_tier = counts.groupBy(F.col("tier").alias("_tier")).agg(F.sum("answers").alias("answers"), F.sum("correct").alias("correct")).select("_tier", failing.alias("tier_failure_pct"))
+    per_code = counts.join(codes.distinct(), "question_id").groupBy("tier", "defect_code").agg(*sums)
+    return per_code.join(per_tier, F.col("tier").eqNullSafe(F.col("_tier"))).select(
+        "tier", "defect_code", "answers", *names, failing.alias("failure_pct"), "tier_failure_pct"
+    )

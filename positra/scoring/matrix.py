@@ -15,16 +15,18 @@ distributed; ``pack_answers`` nests small answer sets into the stored form.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 
 from positra.functions.cells import parse_number_text
 from positra.plans.warehouse import Warehouse
-from positra.scoring.answers import score_columns
+from positra.scoring.answers import answer_value, score_columns
 
 SNAPSHOT = "2024-12-31"
 FOCUS_ACCOUNT = "ACC-0000007"
@@ -66,6 +68,10 @@ TIER_VIEW_COLUMNS = (
 )
 
 CELL = StructType([StructField("name", StringType()), StructField("value", StringType())])
+ANSWER_SCHEMA = "tier string, question_id string, row_order long, cells array<struct<name:string,value:string>>"
+ANSWERS_AT_ONCE = 4
+
+
 def tier_views(wh: Warehouse) -> dict[str, DataFrame]:
     """Every tier under the common question-view columns."""
     bronze = reduce(
@@ -107,8 +113,11 @@ def tier_views(wh: Warehouse) -> dict[str, DataFrame]:
     return {"bronze": bronze, "silver": silver, "gold_naive": naive, "gold": gold}
 
 
-def question_sql(question_id: str, view: str, snapshot: str = SNAPSHOT, account: str = FOCUS_ACCOUNT) -> str:
-    return QUESTION_SQL[question_id].format(t=view, d=snapshot, a=account)
+def question_sql(
+    question_id: str, view: str, snapshot: str = SNAPSHOT, account: str = FOCUS_ACCOUNT,
+    statements: dict[str, str] = QUESTION_SQL,
+) -> str:
+    return statements[question_id].format(t=view, d=snapshot, a=account)
 
 
 INDEX_SCHEMA = StructType(
@@ -121,55 +130,58 @@ INDEX_SCHEMA = StructType(
 )
 
 
-def _answer_rows(spark: SparkSession, tier: str, qid: str, sql: str) -> tuple[DataFrame | None, str | None]:
-    """The answer rows of one question on one tier, or the analysis error it raised."""
+def _store_answer(spark: SparkSession, tier: str, qid: str, sql: str | None, path: str) -> str | None:
+    """Runs one question on one tier and writes its answer rows to ``path``. Returns the full
+    error if it has no statement, or if that can't be planned or fails while it runs."""
+    if sql is None:
+        return f"no statement answers question {qid}"
     try:
         result = spark.sql(sql)
-    except AnalysisException as exc:
-        return None, str(exc)
-    cells = F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"`{c}`").cast("string").alias("value")) for c in result.columns])
-    rows = result.select(
-        F.lit(tier).alias("tier"),
-        F.lit(qid).alias("question_id"),
-        F.monotonically_increasing_id().alias("row_order"),
-        cells.alias("cells"),
-    )
-    return rows, None
+        cells = [F.struct(F.lit(c).alias("name"), F.col(f"`{c}`").cast("string").alias("value")) for c in result.columns]
+        result.select(
+            F.lit(tier).alias("tier"),
+            F.lit(qid).alias("question_id"),
+            F.monotonically_increasing_id().alias("row_order"),
+            F.array(*cells).alias("cells"),
+        ).write.parquet(path)
+    except (PySparkException, Py4JJavaError) as exc:
+        return str(exc)
+    return None
 
 
 def answer_matrix(
     wh: Warehouse,
+    out_root: str,
     tiers: list[str] | None = None,
     question_ids: list[str] | None = None,
-    materialize_root: str | None = None,
+    statements: dict[str, str] = QUESTION_SQL,
 ) -> DataFrame:
-    """Header and answer rows for every chosen tier and question. The loop runs over the
-    fixed question list on the driver; every answer is a distributed Spark query.
+    """Header and answer rows for every chosen tier and question, by default all of the
+    questions table. The loop runs over that short list on the driver; every answer is a
+    distributed query of its own, so one that fails costs no other.
 
-    With ``materialize_root`` each tier view is written there once (partitioned by date)
-    and the questions read the stored view, instead of each re-deriving the tier."""
-    spark = wh.spark
+    Each tier view is written under ``out_root`` once (partitioned by date) and the questions
+    read the stored view, instead of each re-deriving the tier. The answers are written there too."""
+    spark, root = wh.spark, out_root.rstrip("/")
     views = tier_views(wh)
-    chosen = tiers or list(views)
-    qids = question_ids or sorted(QUESTION_SQL)
-    frames, index = [], []
-    for tier in chosen:
+    if question_ids is None:
+        question_ids = [r[0] for r in wh.questions.select("question_id").distinct().orderBy("question_id").collect()]
+    asked_of = []
+    for tier in tiers or list(views):
+        path = f"{root}/views/{tier}"
+        views[tier].write.partitionBy("position_date").parquet(path)
         view = f"tier_{tier}_positions"
-        df = views[tier]
-        if materialize_root:
-            path = f"{materialize_root.rstrip('/')}/{tier}"
-            df.write.partitionBy("position_date").parquet(path)
-            df = spark.read.parquet(path).select(*TIER_VIEW_COLUMNS)
-        df.createOrReplaceTempView(view)
-        for qid in qids:
-            sql = question_sql(qid, view)
-            rows, error = _answer_rows(spark, tier, qid, sql)
-            index.append((tier, qid, sql, error))
-            if rows is not None:
-                frames.append(rows)
+        spark.read.schema(views[tier].schema).parquet(path).select(*TIER_VIEW_COLUMNS).createOrReplaceTempView(view)
+        for qid in question_ids:
+            sql = question_sql(qid, view, statements=statements) if qid in statements else None
+            asked_of.append((tier, qid, sql, f"{root}/answers/{tier}-{len(asked_of)}"))
+    with ThreadPoolExecutor(ANSWERS_AT_ONCE) as pool:
+        errors = list(pool.map(lambda asked: _store_answer(spark, *asked), asked_of))
+    index = [(tier, qid, sql, error) for (tier, qid, sql, _), error in zip(asked_of, errors)]
+    paths = [path for (*_, path), error in zip(asked_of, errors) if error is None]
+    answered = spark.read.schema(ANSWER_SCHEMA).parquet(*paths) if paths else None
     # The index is one row per (tier, question) asked: metadata, not data.
     asked = spark.createDataFrame(index, INDEX_SCHEMA)
-    answered = reduce(DataFrame.unionByName, frames) if frames else None
     if answered is None:
         counts = asked.select("tier", "question_id", F.lit(None).cast("long").alias("n")).limit(0)
     else:
@@ -207,8 +219,8 @@ def score_matrix(matrix: DataFrame, questions: DataFrame, truth: DataFrame) -> D
     )
     first_number = F.get(F.array_compact(F.transform("first_cells", lambda c: parse_number_text(c["value"]))), 0)
     value = F.when(F.col("result_type") == "row_count", F.col("row_count").cast("double")).otherwise(first_number)
-    # A stand-in for the answer rows: NULL on error, empty when the query returned nothing.
-    rows = F.when(F.col("error").isNull(), F.array_repeat(F.lit(1), F.coalesce(F.col("row_count"), F.lit(0)).cast("int")))
+    # A stand-in for the answer rows: NULL on error, empty when the query returned nothing, else one element.
+    rows = F.when(F.col("error").isNull(), F.array_repeat(F.lit(1), F.least(F.coalesce(F.col("row_count"), F.lit(0)), F.lit(1)).cast("int")))
     status, graded, variance = score_columns(value, F.col("ground_truth"), F.col("result_type"), F.col("error"), rows)
     return joined.select(
         "tier", "question_id", status.alias("status"), graded.alias("value"), "ground_truth", variance.alias("variance")
@@ -228,3 +240,20 @@ def pack_answers(matrix: DataFrame) -> DataFrame:
     packed = headers.join(rows, ["tier", "question_id"], "left")
     empty = F.when(F.col("error").isNull(), F.coalesce(F.col("answer_rows"), F.array().cast(ArrayType(ArrayType(CELL)))))
     return packed.select("tier", "question_id", "sql_text", empty.alias("answer_rows"), "error")
+
+
+def benchmark_run(matrix: DataFrame, questions: DataFrame, truth: DataFrame, run_id: str) -> DataFrame:
+    """The answers of one run in the stored form, scored: one row per tier and question."""
+    asked = questions.dropDuplicates(["question_id"]).select(
+        "question_id", F.col("question_text").alias("question"), F.col("defect_codes").alias("ambiguity_codes"), "result_type"
+    )
+    known = truth.dropDuplicates(["question_id"]).select("question_id", "ground_truth")
+    joined = pack_answers(matrix).join(asked, "question_id").join(known, "question_id", "left")
+    rows = F.col("answer_rows")
+    value = F.when(rows.isNotNull(), answer_value(rows, F.col("result_type")))
+    status, graded, variance = score_columns(value, F.col("ground_truth"), F.col("result_type"), F.col("error"), rows)
+    return joined.select(
+        F.lit(run_id).alias("run_id"), "tier", "question_id", "question", "ambiguity_codes", "result_type", "ground_truth",
+        F.col("sql_text").alias("sql"), rows.alias("rows"), "error",
+        status.alias("status"), variance.alias("variance"), graded.alias("value"),
+    )

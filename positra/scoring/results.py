@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_scored_run(scored: DataFrame, path: str) -> None:
@@ -20,7 +21,10 @@ def write_scored_run(scored: DataFrame, path: str) -> None:
 
 
 def read_runs(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """All stored runs. run_id stays text, also where the folder names look like numbers or dates."""
+    found = spark.read.parquet(path).schema
+    schema = StructType([StructField("run_id", StringType()) if f.name == "run_id" else f for f in found])
+    return spark.read.schema(schema).parquet(path)
 
 
 def latest_stored_run(runs: DataFrame) -> DataFrame:

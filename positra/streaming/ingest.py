@@ -23,6 +23,9 @@ from pyspark.sql.types import StructType
 from positra.sources import feeds
 
 
+FILE_COUNTS = "source_file string, valid_rows long, invalid_rows long, feed string, batch_id long"
+
+
 @dataclass(frozen=True)
 class IngestPaths:
     """Where one feed's stream keeps its outputs and progress."""
@@ -91,7 +94,7 @@ def start_feed_ingest(
 
 def ingest_summary(spark: SparkSession, counts_paths: list[str]) -> DataFrame:
     """One row per feed and source_file: valid_rows, invalid_rows, over all batches."""
-    frames = [spark.read.parquet(p) for p in counts_paths]
+    frames = [spark.read.schema(FILE_COUNTS).parquet(p) for p in counts_paths]
     counts = reduce(DataFrame.unionByName, frames)
     return counts.groupBy("feed", "source_file").agg(
         F.sum("valid_rows").cast("long").alias("valid_rows"), F.sum("invalid_rows").cast("long").alias("invalid_rows")

@@ -100,3 +100,13 @@ def test_naive_silver_and_bronze_models(spark, wh):
     assert total == wh.custodian_load.agg(F.sum("MKT_VAL")).first()[0]
     with pytest.raises(model.MetricError):
         model.metric_query(bronze, {"custodian": wh.custodian_load}, "custodian", measures=["asset_class"])
+
+
+def test_a_related_column_is_not_taken_from_the_fact(spark):
+    facts = spark.createDataFrame([("S1", "USD", 5), ("S2", "USD", 7)], "security_id string, currency string, market_value int")
+    securities = spark.createDataFrame([("S1", "EUR"), ("S2", "USD")], "security_id string, currency string")
+    frames = {"positions": facts, "securities": securities}
+    got = model.metric_query(
+        positions.GOLD, frames, "positions", measures=["market_value"], by=["security currency", "position_currency"]
+    )
+    assert sorted(tuple(r) for r in got.collect()) == [("EUR", "USD", 5), ("USD", "USD", 7)]

@@ -149,13 +149,20 @@ def feed_load_errors(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.load_errors(_raws(_wh(spark, root)))
 
 
-def strict_feed_gate(spark: SparkSession, root: str) -> DataFrame:
-    wh = _wh(spark, root)
-    return gate.gate_reports(_raws(wh), feeds.FEEDS)
+def strict_feed_gate(spark: SparkSession, root: str, tables_root: str | None = None) -> DataFrame:
+    """Whether each feed is valid as a whole. With ``tables_root`` the feeds are loaded into
+    tables there as well; the first one that isn't valid raises, and its table stays as it was."""
+    raws = _raws(_wh(spark, root))
+    if tables_root:
+        for spec in feeds.FEEDS:
+            gate.strict_load(spark, raws[spec.feed], spec, f"{tables_root}/{spec.table}")
+    return gate.gate_reports(raws, feeds.FEEDS)
 
 
-def feed_manifest_check(spark: SparkSession, root: str) -> DataFrame:
-    return deliveries.manifest(_raws(_wh(spark, root)))
+def feed_manifest_check(spark: SparkSession, root: str, require_all: bool = False) -> DataFrame:
+    """What landed for each feed and date. With ``require_all`` a missing delivery raises."""
+    found = deliveries.manifest(_raws(_wh(spark, root)))
+    return deliveries.assert_complete(found) if require_all else found
 
 
 def late_delivery_report(spark: SparkSession, root: str) -> DataFrame:
@@ -182,9 +189,10 @@ def stale_prices(spark: SparkSession, root: str) -> DataFrame:
     return prices.stale_prices(tables.read("vendor_closes"), tables.read("security_master"))
 
 
-def incremental_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+def incremental_feed_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the feed files that ``out`` (a new folder if not given) doesn't have yet."""
     wh = _wh(spark, root)
-    out = work_dir(spark, "ingest")
+    out = out or work_dir(spark, "ingest")
     counts, running = [], []
     for spec in feeds.FEEDS:
         paths = ingest.ingest_paths(out, spec.feed)
@@ -258,10 +266,12 @@ def rescore_latest_run(spark: SparkSession, root: str, run_id: str | None = None
     return answers.score_answers(latest, wh.questions, wh.ground_truth)
 
 
-def scored_run_write(spark: SparkSession, root: str) -> DataFrame:
+def scored_run_write(spark: SparkSession, root: str, runs_path: str | None = None) -> DataFrame:
+    """Add the scored runs to the table at ``runs_path`` (a new one if not given). A run that it
+    has already is replaced."""
     wh = _wh(spark, root)
     scored = answers.scored_run(wh.tables.read("tier_answers"), wh.questions, wh.ground_truth)
-    path = work_dir(spark, "scored_runs")
+    path = runs_path or work_dir(spark, "scored_runs")
     results.write_scored_run(scored, path)
     return results.read_runs(spark, path).select(*scored.columns)
 
@@ -293,10 +303,11 @@ def ambiguity_analysis(spark: SparkSession, root: str) -> DataFrame:
     return answers.ambiguity_analysis(score_answers(spark, root), _wh(spark, root).questions)
 
 
-def streaming_answer_scoring(spark: SparkSession, root: str) -> DataFrame:
+def streaming_answer_scoring(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Accuracy per run and tier. Counts go on from those in ``out`` (a new folder if not given)."""
     wh = _wh(spark, root)
-    out = work_dir(spark, "answer_stream")
-    truth_path = f"{out}/truth"
+    out = out or work_dir(spark, "answer_stream")
+    truth_path = work_dir(spark, "truth")
     wh.ground_truth.write.parquet(truth_path)
     truth = spark.read.parquet(truth_path)
     schema = wh.tables.read("tier_answers").schema
@@ -330,10 +341,11 @@ def metric_query(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ quality
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every declared check over every tier. The tiers are built and written first and
-    the checks read the written tables, so no tier is rebuilt once per check."""
-    _, report = build.build_all_tiers(spark, root, work_dir(spark, "warehouse"))
+def quality_report(spark: SparkSession, root: str, out: str | None = None, fail: bool = False) -> DataFrame:
+    """Every declared check over every tier. The tiers are built and written first, to ``out`` or
+    a new folder, and the checks read the written tables, so no tier is rebuilt once per
+    check. With ``fail``, a failed check raises and the build before stays the current one."""
+    _, report = build.build_all_tiers(spark, root, out or work_dir(spark, "warehouse"), fail_on_quality=fail)
     return report
 
 
@@ -453,7 +465,17 @@ def approx_security_holders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_tags(spark: SparkSession, root: str) -> DataFrame:
-    return tags.tag_columns(_wh(spark, root).dim_account)
+    """Labels of the governed columns, and how many values each one protects."""
+    wh = _wh(spark, root)
+    return tags.labelled_values(
+        {
+            "dim_account": wh.dim_account,
+            "dim_security": wh.dim_security,
+            "gold_positions": wh.gold_positions,
+            "gold_positions_fund": wh.gold_positions_fund,
+            "gold_trade_lots": wh.gold_trade_lots,
+        }
+    )
 
 
 def identifier_crosswalk(spark: SparkSession, root: str) -> DataFrame:
@@ -486,9 +508,11 @@ def stub_master_build(spark: SparkSession, root: str) -> DataFrame:
     return exports.stub_master_build(_wh(spark, root).security_master)
 
 
-def export_custodian_feed(spark: SparkSession, root: str) -> DataFrame:
+def export_custodian_feed(spark: SparkSession, root: str, landing_root: str | None = None) -> DataFrame:
+    """The books as a custodian feed, written as CSV to a landing folder (a new one if not given)."""
     wh = _wh(spark, root)
-    return exports.export_custodian_feed(wh.canonical_positions, wh.account_master, wh.security_master)
+    rows = exports.export_custodian_feed(wh.canonical_positions, wh.account_master, wh.security_master)
+    return landing.publish_feed(rows, landing_root or work_dir(spark, "landing"), "custodian", "AS_OF_DT")
 
 
 def export_oms_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,9 @@ Each tier is written once and the next tier reads the written table, so every
 stage starts from storage (lineage is cut at each tier, and a lost executor
 costs at most one stage's recomputation). Silver is partitioned by date and
 source, gold by date, so date and source filters prune files.
+
+A build writes to a folder of its own and becomes current only when it is complete, so
+readers keep the last good one while the next is made, and also if that one fails.
 """
 
 from __future__ import annotations
@@ -14,9 +17,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from positra.plans import audits, tiers
+from positra.plans.tags import tag_columns
 from positra.plans.warehouse import Warehouse
 from positra.quality.report import enforce, quality_report
 from positra.sources import deliveries, feeds
+from positra.sources.commit import current_version, make_current, new_version_id, version_path
 
 
 @dataclass(frozen=True)
@@ -82,10 +87,20 @@ class StoredWarehouse(Warehouse):
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # Rows of one partition come together first, or every task would add a small file to each;
+        # Spark splits a partition that is too large for one task.
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
+
+
+def current_build(spark: SparkSession, source_root: str, out_root: str) -> StoredWarehouse:
+    """The tiers of the last complete build under ``out_root``."""
+    path = current_version(spark, out_root)
+    if path is None:
+        raise FileNotFoundError(f"no complete build under {out_root}")
+    return StoredWarehouse(spark, source_root, TierLayout(path))
 
 
 def build_all_tiers(
@@ -97,9 +112,11 @@ def build_all_tiers(
     authority: tiers.Authority = tiers.CUSTODIAN_AUTHORITY,
 ) -> tuple[StoredWarehouse, DataFrame]:
     """Build every tier under ``out_root`` and return the stored warehouse and its
-    quality report (raising first if asked to and a delivery or check fails)."""
+    quality report. If asked to, a missing delivery or a failed check raises, and the
+    build before stays the current one; the report is then kept beside the tiers."""
     src = Warehouse(spark, source_root, authority)
-    layout = TierLayout(out_root)
+    version = new_version_id()
+    layout = TierLayout(version_path(out_root, version))
     raws = {s.feed: src.raw(s) for s in feeds.FEEDS}
     if require_all_deliveries:
         deliveries.assert_complete(deliveries.manifest(raws))
@@ -114,24 +131,27 @@ def build_all_tiers(
     dims = {"dim_account": src.dim_account, "dim_security": src.dim_security}
     for tier in ("gold_naive", "gold"):
         for name, df in dims.items():
-            _write(df, layout.path(tier, name))
+            _write(tag_columns(df) if tier == "gold" else df, layout.path(tier, name))
     _write(
         tiers.naive_gold_positions(stored.silver, src.account_master, src.security_master),
         layout.path("gold_naive", "naive_gold_positions"),
         ["position_date"],
     )
     _write(
-        tiers.gold_positions(stored.silver, src.account_master, src.security_master, authority),
+        tag_columns(tiers.gold_positions(stored.silver, src.account_master, src.security_master, authority)),
         layout.path("gold", "gold_positions"),
         ["position_date"],
     )
     _write(
-        tiers.gold_trade_lots(stored.silver, src.account_master, src.security_master),
+        tag_columns(tiers.gold_trade_lots(stored.silver, src.account_master, src.security_master)),
         layout.path("gold", "gold_trade_lots"),
     )
     report = quality_report(stored)
     if fail_on_quality:
-        enforce(report)
+        path = layout.path("quality", "report")
+        _write(report, path)
+        report = enforce(spark.read.schema(report.schema).parquet(path))
+    make_current(spark, out_root, version)
     return stored, report
 
 

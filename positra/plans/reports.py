@@ -2,14 +2,13 @@
 
 Each is a join of the position fact to the dimensions it needs, a filter and a
 grouped sum. Filters are applied to the fact before the joins (Catalyst pushes
-them to the scan either way). Grand totals for shares are one-row aggregates used
-as scalar subqueries: they are partially aggregated in every task and reach the
-grouped rows as a constant, so no step ever gathers all groups into one task.
+them to the scan either way). Grand totals for shares add up the grouped rows, one
+for each asset class, so the fact is read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCOUNT = "ACC-0000007"
@@ -85,15 +84,19 @@ def loss_positions(
     )
 
 
+def total_of_groups(value: Column) -> Column:
+    """The sum of ``value`` over all rows, for grouped rows that are few, such as one per asset class."""
+    return F.sum(value).over(Window.partitionBy()).cast("decimal(28,2)")
+
+
 def asset_allocation(
     gold: DataFrame, dim_account: DataFrame, dim_security: DataFrame, position_date: str | None = DEFAULT_DATE
 ) -> DataFrame:
     """Value, total assets and share (a fraction) per asset class, largest first."""
     rows = star(on_date(gold, position_date), dim_account, dim_security)
     grouped = rows.groupBy("asset_class").agg(F.sum("market_value").alias("market_value"))
-    total = rows.agg(F.sum("market_value")).scalar()
     return (
-        grouped.withColumn("total_aum", total)
+        grouped.withColumn("total_aum", total_of_groups(F.col("market_value")))
         .withColumn("share", F.try_divide(F.col("market_value").cast("double"), F.col("total_aum").cast("double")))
         .select("asset_class", "market_value", "total_aum", "share")
         .orderBy(F.col("market_value").desc_nulls_last(), F.col("asset_class").asc_nulls_last())
@@ -156,8 +159,8 @@ def classified_share(silver: DataFrame, position_date: str = DEFAULT_DATE) -> Da
     classified rows only, showing how unclassified holdings dilute the allocation."""
     rows = on_date(silver, position_date)
     grouped = rows.groupBy("asset_class").agg(F.sum("market_value").alias("market_value"))
-    total_all = rows.agg(F.sum("market_value")).scalar()
-    total_classified = rows.agg(F.sum(F.when(F.col("asset_class").isNotNull(), F.col("market_value")))).scalar()
+    total_all = total_of_groups(F.col("market_value"))
+    total_classified = total_of_groups(F.when(F.col("asset_class").isNotNull(), F.col("market_value")))
     return (
         grouped.select(
             "asset_class",

@@ -29,18 +29,27 @@ def new_version_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def version_path(root: str, version: str) -> str:
+    return f"{root.rstrip('/')}/version={version}"
+
+
+def make_current(spark: SparkSession, root: str, version: str) -> None:
+    """Let readers of ``root`` see ``version``, whose files are complete."""
+    fs, marker = filesystem(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
+    out = fs.create(marker, False)
+    out.write(bytearray(version_path(root, version).encode("utf-8")))
+    out.close()
+
+
 def commit_version(spark: SparkSession, root: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and make it current."""
     version = new_version_id()
-    target = f"{root.rstrip('/')}/version={version}"
+    target = version_path(root, version)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    fs, marker = filesystem(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
-    out = fs.create(marker, False)
-    out.write(bytearray(target.encode("utf-8")))
-    out.close()
+    make_current(spark, root, version)
     return target
 
 
@@ -50,7 +59,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     if not fs.exists(commits):
         return None
     names = sorted(status.getPath().getName() for status in fs.listStatus(commits))
-    return f"{root.rstrip('/')}/version={names[-1]}" if names else None
+    return version_path(root, names[-1]) if names else None
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:

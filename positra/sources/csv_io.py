@@ -49,8 +49,9 @@ def read_master_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Headed CSV with no index column; replaces what is at ``path``."""
-    writer = df.write.mode("overwrite").options(header="true", escape='"', quote='"', nullValue="")
+    """Headed CSV with no index column, cells as they are. ``path`` has to be new."""
+    spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    writer = df.write.options(header="true", escape='"', quote='"', nullValue="", **spaces)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -47,6 +47,14 @@ def publish(spark: SparkSession, root: str, raws: dict[str, DataFrame], masters:
     return reduce(DataFrame.unionByName, counts)
 
 
+def publish_feed(rows: DataFrame, root: str, feed: str, date_column: str) -> DataFrame:
+    """Write ``rows`` under the feed's landing prefix, one folder for each date, and return them as they landed."""
+    prefix = f"{root.rstrip('/')}/{FEED_PREFIXES[feed]}"
+    write_csv(rows.withColumn("snapshot_date", F.col(date_column)), prefix, partition_by=["snapshot_date"])
+    landed = rows.sparkSession.read.options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
+    return landed.schema(rows.schema).csv(prefix)
+
+
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (path, size, modification time). The file contents are
     never read: only the listing columns are selected."""

@@ -9,7 +9,7 @@ from positra import jobs
 # Jobs that write or stream as part of running; their plans are checked through their parts.
 SIDE_EFFECTS = {
     "landing_publish", "incremental_feed_ingest", "build_all_tiers", "scored_run_write",
-    "streaming_answer_scoring", "answer_matrix", "benchmark_run", "collateral_links", "sequence_position_ids",
+    "streaming_answer_scoring", "export_custodian_feed", "answer_matrix", "benchmark_run", "collateral_links", "sequence_position_ids",
 }
 READ_ONLY = sorted(
     n for n in dir(jobs)
@@ -40,3 +40,9 @@ def test_account_filter_and_pruning_reach_the_scan(spark):
 def test_governed_facts_do_not_read_the_stub_master(spark):
     for job in (jobs.gold_positions, jobs.gold_trade_lots, jobs.gold_positions_fund):
         assert "security_stub" not in plan_text(job(spark, data_dir("sf0.001")))
+
+
+def test_shares_read_each_feed_once(spark):
+    for job in (jobs.classified_share, jobs.asset_allocation):
+        plan = plan_text(job(spark, data_dir("sf0.001")))
+        assert plan.count("custodian_positions.parquet") <= 1 and "Subquery" not in plan

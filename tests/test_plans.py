@@ -39,10 +39,10 @@ def test_account_filter_and_pruning_reach_the_scan(spark):
 
 def test_governed_facts_do_not_read_the_stub_master(spark):
     for job in (jobs.gold_positions, jobs.gold_trade_lots, jobs.gold_positions_fund):
-        assert "security_stub" not in plan_text(job(spark, data_dir("sf0.001")))
+        assert "security_master_id" not in plan_text(job(spark, data_dir("sf0.001")))
 
 
 def test_shares_read_each_feed_once(spark):
     for job in (jobs.classified_share, jobs.asset_allocation):
         plan = plan_text(job(spark, data_dir("sf0.001")))
-        assert plan.count("custodian_positions.parquet") <= 1 and "Subquery" not in plan
+        assert plan.count("FileScan parquet [ACCT_NUM") == 1

@@ -1,19 +1,15 @@
 """Deletes passages of whole lines that an earlier place has already, in any document.
 
-Every stretch of lines that reaches ``min_words`` words is a window, and the smallest line hash in it is
-a fingerprint (winnowing). So two places that share a passage of that many words share a
-fingerprint, although only few lines are joined. From each joined pair of places the match is
-extended line by line in both directions, and if it has ``min_words`` words or more, the later
-place is deleted. Places are ordered by document id and line.
+A passage counts from ``min_words`` words on. From every line, the lines that just reach that many
+words are one run, onwards and backwards. A line lies in a repeated passage exactly if one of the
+runs around it has an earlier place, so equal runs are all that has to be found: the first place
+of each stays, and what the others cover is deleted. Places are ordered by document id and line.
 
-Longer lines are preferred as fingerprints: short phrases occur in many texts, and their first
-occurrence says little about the passage around them.
-
-All steps are joins, windows and aggregates over small rows of line hashes; texts are read once to
+All steps are joins, windows and aggregates over small rows of hashes; texts are read once to
 hash them and once to take the lines out.
 
 Defined results: null texts stay null; a text of which every line goes becomes empty; blank lines
-don't count as lines of a passage but go with it; rows that repeat both id and text are
+don't count as lines of a passage, and those between deleted lines go with them; rows that repeat both id and text are
 one document and come out equal; rows without an id come first; other columns are kept.
 """
 
@@ -21,12 +17,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from positra.llm.mixing import word_count
 from positra.llm.storage import stored
 
 MIN_WORDS = 50
-LONG_LINE_WORDS = 12
 
 
 def document_key() -> Column:
@@ -34,56 +30,57 @@ def document_key() -> Column:
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """The lines with words: doc, pos (in the text), seq (among them), hash, words, and the words before and from here on."""
+    """The lines with words: doc, pos (in the text), before (pos of the line before, or -1), hash,
+    and the number of the document's words up to the line's start and end."""
     lines = docs.select(document_key().alias("doc"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = lines.select("doc", "pos", F.xxhash64("line").alias("hash"), word_count(F.col("line")).alias("words"))
     in_order = Window.partitionBy("doc").orderBy("pos")
     upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         lines.filter("words > 0")
-        .withColumn("_before", F.lag("pos").over(in_order))
-        .filter("_before IS NULL OR _before <> pos")
-        .withColumns({"seq": F.row_number().over(in_order), "start": F.sum("words").over(upto) - F.col("words")})
-        .withColumn("left", F.sum("words").over(Window.partitionBy("doc")) - F.col("start"))
-        .drop("_before")
+        .withColumn("before", F.coalesce(F.lag("pos").over(in_order), F.lit(-1)))
+        .filter("before <> pos")
+        .withColumn("end", F.sum("words").over(upto))
+        .withColumn("start", F.col("end") - F.col("words"))
+        .drop("words")
     )
 
 
-def fingerprints(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc, seq, hash) of the smallest hash in each window of ``min_words`` words, alone and with
-    each of its neighbours: a line may first occur in another passage, but seldom its pairs as well."""
-    in_order = Window.partitionBy("doc").orderBy("seq")
-    pairs = [F.xxhash64(F.lag("hash").over(in_order), "hash", F.lit(1)), F.xxhash64("hash", F.lead("hash").over(in_order), F.lit(2))]
-    window = Window.partitionBy("doc").orderBy("start").rangeBetween(0, min_words - 1)
-    rank = F.struct((F.col("words") < LONG_LINE_WORDS).alias("short"), "hash", "seq", "hashes")
-    chosen = lines.withColumn("hashes", F.array("hash", *pairs)).withColumn("least", F.min(rank).over(window))
-    chosen = chosen.filter(F.col("left") >= min_words).select("doc", "least.seq", "least.hashes").distinct()
-    return chosen.select("doc", "seq", F.explode("hashes").alias("hash"))
+def shortest_runs(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc, before, first, last, hash) of the lines that just reach ``min_words`` words from each line on,
+    and of those that do so backwards, where these are others."""
+    by_doc = Window.partitionBy("doc")
+    onwards = by_doc.orderBy("start").rangeBetween(0, min_words - 1)
+    backwards = by_doc.orderBy("end").rangeBetween(1 - min_words, 0)
+
+    def run(frame: WindowSpec, found: Column) -> Column:
+        ends = [F.min("before").over(frame).alias("before"), F.min("pos").over(frame).alias("first"), F.max("pos").over(frame).alias("last")]
+        return F.struct(*ends, F.xxhash64(F.collect_list("hash").over(frame)).alias("hash"), found.alias("found"))
+
+    reaches = F.max("end").over(onwards) - F.col("start") >= min_words
+    longer = F.col("start") - F.min("start").over(backwards) >= min_words  # else it is the run onwards from its first line
+    runs = lines.select("doc", F.array(run(onwards, reaches), run(backwards, longer)).alias("runs"))
+    return runs.select("doc", F.inline(F.filter("runs", lambda r: r["found"]))).drop("found")
 
 
 def repeated_runs(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc, first, last): the lines of ``doc`` that an earlier place has as well."""
-    marks = stored(fingerprints(lines, min_words), "fingerprints")
-    earliest = (
-        marks.groupBy("hash").agg(F.min(F.struct("doc", "seq")).alias("origin"), F.count("*").alias("n")).filter("n > 1")
-    )
-    met = marks.join(earliest, "hash").filter(F.struct("doc", "seq") != F.col("origin"))
-    # One row for each pair of documents and distance between the places, however many fingerprints it has.
-    pairs = met.select("doc", F.col("origin.doc").alias("source"), (F.col("seq") - F.col("origin.seq")).alias("shift")).distinct()
-    here = lines.select("doc", "seq", "pos", "hash", "words")
-    there = lines.select(F.col("doc").alias("source"), F.col("seq").alias("source_seq"), F.col("hash"))
-    same = pairs.join(here, "doc").withColumn("source_seq", F.col("seq") - F.col("shift")).join(there, ["source", "source_seq", "hash"])
-    along = Window.partitionBy("doc", "source", "shift").orderBy("seq")
-    runs = same.withColumn("run", F.col("seq") - F.row_number().over(along)).groupBy("doc", "source", "shift", "run")
-    runs = runs.agg(F.sum("words").alias("words"), F.min("pos").alias("first"), F.max("pos").alias("last"))
-    return runs.filter(F.col("words") >= min_words).select("doc", "first", "last").distinct()
+    runs = stored(shortest_runs(lines, min_words), "runs")
+    place = F.struct("doc", "first")
+    earliest = runs.groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("n")).filter("n > 1")
+    later = runs.join(earliest, "hash").filter(place != F.col("origin")).select("doc", "before", "first", "last")
+    # Runs that overlap or follow one another become one.
+    in_order = Window.partitionBy("doc").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    later = later.withColumn("apart", F.coalesce(F.col("before") > reached, F.lit(True)).cast("int"))
+    later = later.withColumn("run", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return later.groupBy("doc", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later repeated passages taken out of ``text``, and ``removed_lines``, their number."""
-    lines = stored(hashed_lines(docs), "lines")
-    runs = repeated_runs(lines, min_words).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
-    runs = stored(runs, "runs").withColumnRenamed("doc", "_doc")
+    runs = repeated_runs(hashed_lines(docs), min_words).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
+    runs = stored(runs, "repeats").withColumnRenamed("doc", "_doc")
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "removed_lines")]
     text_lines = F.split("text", "\n")
     left = F.filter(

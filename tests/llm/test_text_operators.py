@@ -120,6 +120,28 @@ def test_later_passages_go_and_the_rest_stays(spark):
     assert line_dedup.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_go_whatever_earlier_texts_quote(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(30):
+        passage = [invented(rng, rng.choice([3, 9, 14, 55])) for _ in range(8)]
+        for size in (2, 3, 2, 4, 8, 8, 6):
+            at = rng.randint(0, 8 - size)
+            texts.append([invented(rng, 9), *passage[at : at + size], invented(rng, 9)])
+    seen, expected = set(), []
+    for lines in texts:
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if len(" ".join(lines[a:b]).split()) >= 50:
+                    gone |= set(range(a, b)) if tuple(lines[a:b]) in seen else set()
+        seen |= {tuple(lines[a:b]) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)}
+        expected.append("\n".join(line for k, line in enumerate(lines) if k not in gone))
+    docs = spark.createDataFrame([(k, "\n".join(lines), "s", "x") for k, lines in enumerate(texts)], DOC)
+    found = {r["doc_id"]: r["text"] for r in line_dedup.without_repeats(docs).collect()}
+    assert [found[k] for k in range(len(texts))] == expected
+
+
 def test_token_totals_follow_inserts_revisions_and_deletes(spark, scratch):
     totals = TokenTotals(spark, f"{scratch}/totals")
     schema = "doc_id long, source string, lang string, version string, n_tokens long"

@@ -1,11 +1,13 @@
 """Joins documents whose sets of word n-grams have a high Jaccard similarity.
 
-A chosen-path join. Each document gets a sketch: the smallest n-gram hash in each of many bins.
-Two sets agree in a bin about as often as they are similar. One run sends every
-document down a path of sampled bins: documents that share the first bin's n-gram meet in a
-bucket, and a bucket that is too large is split by the next bin. Buckets are then compared
-by brute force on the sketches. A run may part two similar documents, so runs are repeated until
-a pair at the threshold is missed less often than ``1 - recall``.
+A chosen-path join. One run sends every document down a path of n-grams, each the smallest by
+another hash function; two sets agree in one as often as they are similar. Documents that share the first
+n-gram meet in a bucket, and a bucket that is too large is split by the next one. A run may part two
+similar documents, so runs are repeated until a pair at the threshold is missed less often than ``1 - recall``.
+
+Buckets are compared by brute force on sketches: the smallest n-gram hash in each of many bins. Each bin
+that differs stands for another n-gram that only one of the sets has. Short texts are so
+parted only if they can't be similar; in long ones, similar sets differ in far fewer bins than are allowed.
 
 Pairs whose sketches look similar form loose groups. Within these, the full n-gram sets are
 compared, so every link that is returned is exact.
@@ -39,7 +41,7 @@ BINS = 128
 DEPTH = 3
 BUCKET_ROWS = 64
 BLOCK_ROWS = 256
-SKETCH_SHARE = 0.62  # of equal bins, from which full sets are compared; a pair at 0.8 lies five deviations above
+SKETCH_SHARE = 0.62  # of equal bins, from which full sets of long texts are compared; a pair at 0.8 lies five deviations above
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _COLUMNS = 8_192  # n-grams that are compared at a time
 
@@ -62,39 +64,51 @@ def ngram_hashes(text: str | None, words: int = WORDS) -> np.ndarray:
 
 
 def sketch(hashes: np.ndarray, bins: int = BINS) -> np.ndarray:
-    """The smallest hash in each bin of the sorted ``hashes``; an empty bin takes that of the next one with any."""
-    width = np.uint64(2**64 // bins)
-    first = np.searchsorted(hashes, np.arange(bins, dtype=np.uint64) * width)
-    return hashes[first % len(hashes)]
+    """16 bits of the smallest hash in each bin of the sorted ``hashes``; 0 for an empty bin."""
+    at = (hashes >> np.uint64(64 - bins.bit_length() + 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    out = np.zeros(bins, np.uint16)
+    out[at[first]] = hashes[first] * _MIX >> np.uint64(48)
+    return out
 
 
-def sketches(docs: DataFrame, words: int, runs: int) -> DataFrame:
-    """``docs`` (id, text) with two hashes of the whole n-gram set, the sketch, and the path of each run."""
+def bins_apart(sizes: np.ndarray, others: np.ndarray, threshold: float) -> np.ndarray:
+    """In how many bins the sketches of two sets may differ, for each of ``sizes`` with each of ``others``:
+    no more than similar sets of these sizes have n-grams apart, and no more than long ones ever need."""
+    apart = (sizes[:, None] + others[None, :]) * ((1 - threshold) / (1 + threshold)) + 1e-9
+    return np.minimum(apart, (1 - SKETCH_SHARE) * BINS)
 
-    def paths(values: np.ndarray) -> np.ndarray:
-        order = np.random.default_rng(17).permuted(np.tile(np.arange(BINS), (runs, 1)), axis=1)[:, :DEPTH]
+
+def sketches(docs: DataFrame, words: int, runs: int) -> DataFrame:
+    """``docs`` (id, text) with two hashes of the whole n-gram set, its size, the sketch, and the path of each run."""
+    factors = np.random.default_rng(17).integers(2**63, size=runs * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def paths(hashes: np.ndarray) -> np.ndarray:
+        least = np.full(runs * DEPTH, 2**64 - 1, np.uint64)
+        for start in range(0, len(hashes), _COLUMNS):
+            part = hashes[start : start + _COLUMNS]
+            np.minimum(least, (factors[:, None] * part).min(axis=1), out=least)
+        least = least.reshape(runs, DEPTH)
         at, out = np.arange(1, runs + 1, dtype=np.uint64), []
         for level in range(DEPTH):
-            at = (at ^ values[order[:, level]]) * _MIX
+            at = (at ^ least[:, level]) * _MIX
             at = at ^ (at >> np.uint64(31))
             out.append(at)
         return np.stack(out, axis=1).view(np.int64)
 
-    @F.pandas_udf("struct<h1: long, h2: long, sketch: binary, paths: array<long>>")
+    @F.pandas_udf("struct<h1: long, h2: long, n: long, sketch: binary, paths: array<long>>")
     def summarise(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for text in texts:
                 hashes = ngram_hashes(text, words)
                 if len(hashes):
-                    values = sketch(hashes)
                     both = np.frombuffer(xxhash.xxh3_128_digest(hashes.tobytes()), np.int64)
-                    short = (values * _MIX >> np.uint64(48)).astype(np.uint16).tobytes()
-                    rows.append((int(both[0]), int(both[1]), short, paths(values).ravel()))
+                    rows.append((int(both[0]), int(both[1]), len(hashes), sketch(hashes).tobytes(), paths(hashes).ravel()))
                 else:
-                    rows.append((None, None, None, None))
-            frame = pd.DataFrame(rows, columns=["h1", "h2", "sketch", "paths"])
-            yield frame.astype({"h1": "Int64", "h2": "Int64"})
+                    rows.append((None,) * 5)
+            frame = pd.DataFrame(rows, columns=["h1", "h2", "n", "sketch", "paths"])
+            yield frame.astype({"h1": "Int64", "h2": "Int64", "n": "Int64"})
 
     return docs.select("id", summarise("text").alias("s")).select("id", "s.*")
 
@@ -114,21 +128,21 @@ def buckets(rows: DataFrame, runs: int) -> DataFrame:
     return done
 
 
-def likely_links(rows: DataFrame, runs: int) -> DataFrame:
+def likely_links(rows: DataFrame, runs: int, threshold: float) -> DataFrame:
     """Pairs (id, leader) that chain together all ids of ``rows`` whose sketches look similar."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for low, high in pieces(batches, ["bucket"]):
             a, b = (np.frombuffer(b"".join(x["sketch"]), np.uint16).reshape(-1, BINS) for x in (low, high))
-            same = np.count_nonzero(a[:, None, :] == b[None, :, :], axis=2)
-            links, ids = same >= SKETCH_SHARE * BINS, low["id"].to_numpy()
+            apart = np.count_nonzero(a[:, None, :] != b[None, :, :], axis=2)
+            links, ids = apart <= bins_apart(low["n"].to_numpy(), high["n"].to_numpy(), threshold), low["id"].to_numpy()
             if low is high:
                 np.fill_diagonal(links, False)
             if links.any():
                 other = ids if low is high else high["id"].to_numpy()
                 yield linked_rows(ids, other, links, (np.ones(len(a)), np.ones(len(b)))).query("id != leader")
 
-    met = buckets(rows.select("id", "paths"), runs).join(rows.select("id", "sketch"), "id")
+    met = buckets(rows.select("id", "paths"), runs).join(rows.select("id", "n", "sketch"), "id")
     return deal_blocks(met, ["bucket"], "size", BLOCK_ROWS).mapInPandas(compare, LINKED).select("id", "leader").distinct()
 
 
@@ -189,10 +203,10 @@ def similar_documents(docs: DataFrame, words: int = WORDS, threshold: float = TH
     runs = runs_needed(threshold, recall)
     rows = docs.select(F.col("doc_id").alias("id"), "text")
     known = sketches(rows.filter("id IS NOT NULL"), words, runs).filter("h1 IS NOT NULL")
-    known = stored(known.groupBy("id").agg(F.min(F.struct("h1", "h2", "sketch", "paths")).alias("s")).select("id", "s.*"), "sketches")
+    known = stored(known.groupBy("id").agg(F.min(F.struct("h1", "h2", "n", "sketch", "paths")).alias("s")).select("id", "s.*"), "sketches")
     sets = known.groupBy("h1", "h2")
-    sets = stored(sets.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("sketch", "paths")]), "sets")
-    loose = stored(components(likely_links(sets, runs)), "loose")
+    sets = stored(sets.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("n", "sketch", "paths")]), "sets")
+    loose = stored(components(likely_links(sets, runs, threshold)), "loose")
     sizes = loose.groupBy("component").agg(F.count("*").alias("size"))
     members = stored(loose.join(sizes, "component").join(sets.select("id", "h1", "copies"), "id"), "members")
     found = grouped(sets.select("id", "h1", "h2", "copies"), exact_links(rows, members, words, threshold))

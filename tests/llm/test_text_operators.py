@@ -109,6 +109,16 @@ def test_similar_documents_equal_brute_force(spark):
     assert found[702]["n_links"] == found[703]["n_links"] == 0 and found[701]["class_id"] == 700
 
 
+def test_short_similar_documents_are_found(spark):
+    rng = random.Random(9)
+    rows = []
+    for k in range(600):
+        words = invented(rng, rng.choice([13, 14, 18])).split()
+        rows += [(2 * k, " ".join(words), "s", "x"), (2 * k + 1, " ".join([*words[:-1], "new"]), "s", "x")]
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, DOC)).filter("n_links > 0").count()
+    assert found >= 0.998 * len(rows)
+
+
 def test_later_passages_go_and_the_rest_stays(spark):
     rng = random.Random(5)
     passage = "\n".join(invented(rng, 20) for _ in range(4))

@@ -9,8 +9,8 @@ three insults in a long text. A logistic curve, fitted on labelled documents tha
 models haven't seen, turns the difference into a score from 0 to 1; it passes ``CUTOFF``
 where toxic and ordinary ones are best told apart.
 
-The counts come from all labelled rows that are given. What is sent to the tasks that
-score is limited to ``max_words`` words, the most telling ones.
+The counts come from all labelled rows that are given, and every word counts. The ``max_words`` most
+common words are looked up in memory; the rarer ones of each document are joined with the stored table.
 
 Defined results: null and empty texts have no telling words and get the lowest score;
 without labelled rows of both classes every score is 0; repeated rows get equal scores;
@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from positra.llm.line_dedup import document_key
 from positra.llm.storage import broadcast_if_small, stored
 
 TELLING = 3
@@ -60,9 +61,9 @@ def word_contexts(labelled: DataFrame) -> DataFrame:
     return labelled.select("toxic", "text").mapInPandas(contexts, "toxic int, word string, before long")
 
 
-def evidence(labelled: DataFrame, max_words: int = MAX_WORDS) -> dict[str, float]:
-    """For the most telling words: how much likelier they are in toxic text, as a log ratio
-    above that of an unknown word. ``labelled`` has text and toxic (0 or 1)."""
+def evidence(labelled: DataFrame) -> DataFrame | None:
+    """(word, both, ratio) for every word: its continuation count, and how much likelier it is in toxic text, as a
+    log ratio above that of an unknown word. ``labelled`` has text and toxic (0 or 1); None without both classes."""
     pairs = word_contexts(labelled).groupBy("word", "before").agg(F.max("toxic").alias("bad"), F.max(1 - F.col("toxic")).alias("fine"))
     counts = stored(
         pairs.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("fine").alias("fine"), F.count("*").alias("both")),
@@ -73,7 +74,7 @@ def evidence(labelled: DataFrame, max_words: int = MAX_WORDS) -> dict[str, float
         *[F.sum((F.col(c) > 0).cast("long")).alias(f"{c}_types") for c in ("bad", "fine")],
     ).first()
     if not total["bad"] or not total["fine"]:
-        return {}
+        return None
     shared = F.col("both") / F.lit(total["both"])
 
     def likelihood(kind: str) -> Column:
@@ -82,26 +83,31 @@ def evidence(labelled: DataFrame, max_words: int = MAX_WORDS) -> dict[str, float
 
     unknown = np.log(total["bad_types"] / total["bad"]) - np.log(total["fine_types"] / total["fine"])
     ratio = F.log(likelihood("bad")) - F.log(likelihood("fine")) - F.lit(float(unknown))
-    telling = counts.select("word", ratio.alias("ratio")).filter("ratio > 0").orderBy(F.desc("ratio"), "word").limit(max_words)
-    return {r["word"]: r["ratio"] for r in telling.toLocalIterator()}
+    return stored(counts.select("word", "both", ratio.alias("ratio")), "ratios")
 
 
-def difference(found: set[str], ratios: dict[str, float]) -> float:
-    """Difference of the log-likelihoods over the most telling words, for each of them."""
-    return sum(sorted((ratios[w] for w in found & ratios.keys()), reverse=True)[:TELLING]) / TELLING
+def differences(docs: DataFrame, ratios: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
+    """(doc, value) for each different document: the difference of its log-likelihoods over its most
+    telling words, for each of them."""
+    common = ratios.orderBy(F.desc("both"), "word").limit(max_words)
+    shared = docs.sparkSession.sparkContext.broadcast({r["word"]: r["ratio"] for r in common.toLocalIterator()})
 
-
-def scorer(docs: DataFrame, ratios: dict[str, float], curve: tuple[float, float] | None = None) -> Column:
-    """The difference for each text, or its place on the logistic ``curve`` (slope, offset)."""
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("struct<best: array<double>, rare: array<string>>")
+    def looked_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            values = np.array([difference(set(words(t)), shared.value) for t in texts], float)
-            yield pd.Series(values if curve is None else 1 / (1 + np.exp(-np.clip(curve[0] * values + curve[1], -30, 30))))
+            known, rows = shared.value, []
+            for found in map(set, map(words, texts)):
+                best = sorted((x for w in found & known.keys() if (x := known[w]) > 0), reverse=True)[:TELLING]
+                rows.append((best, [w for w in found if w not in known]))
+            yield pd.DataFrame(rows, columns=["best", "rare"])
 
-    return score("text")
+    found = stored(docs.select(document_key().alias("doc"), looked_up("text").alias("f")).select("doc", "f.*"), "found")
+    rare = found.select("doc", F.explode("rare").alias("word")).join(ratios.filter("ratio > 0").select("word", "ratio"), "word")
+    rare = rare.groupBy("doc").agg(F.collect_set(F.struct("ratio", "word")).alias("more"))
+    every = F.concat("best", F.coalesce(F.col("more.ratio"), F.array().cast("array<double>")))
+    top = F.slice(F.sort_array(every, asc=False), 1, TELLING)
+    value = F.aggregate(top, F.lit(0.0), lambda a, x: a + x) / TELLING
+    return stored(found.join(rare, "doc", "left").select("doc", value.alias("value")).distinct(), "values")
 
 
 def fitted_curve(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -128,16 +134,24 @@ def scored(docs: DataFrame, labels: DataFrame, max_words: int = MAX_WORDS, calib
     models from two thirds of them, the curve from at most ``calibration_rows`` of the rest."""
     names = ("score", "predicted")
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in names])
-    known = labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    known = docs.select("doc_id", "text").join(broadcast_if_small(known), "doc_id")
+    labelled = labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    known = docs.select("doc_id", "text").join(broadcast_if_small(labelled), "doc_id")
     third = F.pmod(F.xxhash64("doc_id"), F.lit(3))
-    ratios = evidence(known.filter(third != 0), max_words)
-    held = known.filter(third == 0).orderBy(F.xxhash64("doc_id", F.lit(1)), "text").limit(calibration_rows)
-    rows = held.select("toxic", scorer(docs, ratios).alias("value")).toPandas() if ratios else None
+    ratios = evidence(known.filter(third != 0))
+    rows = None
+    if ratios is not None:
+        values = differences(docs, ratios, max_words)
+        held = values.select("doc.*", "value").join(broadcast_if_small(labelled.filter(third == 0)), "doc_id")
+        held = held.orderBy(F.xxhash64("doc_id", F.lit(1)), "text_hash").limit(calibration_rows)
+        rows = held.select("toxic", "value").toPandas()
     if rows is None or rows["toxic"].nunique() < 2:
         return kept.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
-    curve = fitted_curve(rows["value"].to_numpy(), rows["toxic"].to_numpy())
-    return kept.withColumn("score", scorer(docs, ratios, curve)).withColumn("predicted", (F.col("score") >= CUTOFF).cast("int"))
+    slope, offset = fitted_curve(rows["value"].to_numpy(), rows["toxic"].to_numpy())
+    at = F.greatest(F.least(F.col("value") * slope + offset, F.lit(30.0)), F.lit(-30.0))
+    judged = kept.withColumn("_doc", document_key()).join(
+        values.select(F.col("doc").alias("_doc"), (1 / (1 + F.exp(-at))).alias("score")).hint("shuffle_hash"), "_doc", "left"
+    )
+    return judged.drop("_doc").withColumn("predicted", (F.col("score") >= CUTOFF).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -194,3 +194,12 @@ def test_toxic_documents_are_found_on_held_out_rows(spark):
     found = toxicity.scored(spark.createDataFrame([*rows, (999, None, None, None)], DOC), labels).collect()
     right = [r["predicted"] == int(r["doc_id"] % 3 == 0) for r in found if 160 <= r["doc_id"] < 240]
     assert sum(right) >= 76 and all(r["predicted"] == 0 for r in found if r["doc_id"] == 999)
+
+
+def test_rare_words_count_as_well_as_common_ones(spark):
+    rng = random.Random(10)
+    insults = ["vilewort", "foulwort", "badwort", "meanwort"]
+    rows = [(k, f"{invented(rng, 30)} {' '.join(rng.sample(insults, 3)) if k % 3 == 0 else 'kindwort'}", "s", "x") for k in range(150)]
+    docs, labels = spark.createDataFrame(rows, DOC), spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(100)], "doc_id long, toxic int")
+    few, all_words = ({r["doc_id"]: r["score"] for r in toxicity.scored(docs, labels, max_words=n).collect()} for n in (2, 100_000))
+    assert few == pytest.approx(all_words) and len(few) == 150

@@ -6,7 +6,8 @@ last keep the columns of the documents table.
 
 1. quality rules: documents that fail them go.
 2. line dedup: passages that an earlier document has are deleted; documents with nothing left go.
-3. n-gram join: of each group of near duplicates, the one with the smallest id stays.
+3. n-gram join: of each group of near duplicates, the one with the smallest id stays. Different texts with
+   the same id are documents of their own; of rows that repeat both, one stays.
 4. mixing: documents are left out or repeated so that sources meet their target weights.
 5. pieces: every text gets its piece ids, and is decoded again to compare.
 
@@ -38,9 +39,17 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    classes = ngram_join.similar_documents(docs.select("doc_id", "text"))
-    others = stored(classes.filter("class_id <> doc_id").select("doc_id").distinct(), "duplicates")
-    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    rows = stored(keyed.groupBy("_key").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("n")), "keys")
+    classes = ngram_join.similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text")).filter("n_links > 0")
+    classes = stored(classes.select(F.col("doc_id").alias("_key"), "class_id").distinct().join(rows, "_key"), "classes")
+    first = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "_key")).alias("first"))
+    others = stored(classes.join(first, "class_id").filter("_key <> first._key").select("_key"), "duplicates")
+    left = keyed.join(broadcast_if_small(others), "_key", "left_anti")
+    repeated = broadcast_if_small(rows.filter("n > 1").select("_key"))
+    once = left.join(repeated, "_key", "left_anti").select(docs.columns)
+    one_each = left.join(repeated, "_key", "left_semi").groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return once.unionByName(one_each.select("row.*"))
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from positra.llm import chat, html_text, line_dedup, mixing, ngram_join, pieces, quality, toxicity, vector_groups
 from positra.llm.token_counts import TokenTotals
 
@@ -203,3 +204,11 @@ def test_rare_words_count_as_well_as_common_ones(spark):
     docs, labels = spark.createDataFrame(rows, DOC), spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(100)], "doc_id long, toxic int")
     few, all_words = ({r["doc_id"]: r["score"] for r in toxicity.scored(docs, labels, max_words=n).collect()} for n in (2, 100_000))
     assert few == pytest.approx(all_words) and len(few) == 150
+
+
+def test_near_duplicates_are_judged_by_row_not_by_id(spark):
+    rng = random.Random(11)
+    copied, other = invented(rng, 80), invented(rng, 80)
+    rows = [(1, copied, "s", "x"), (2, f"{copied} new", "s", "x"), (2, other, "s", "x"), (2, other, "s", "x"), (3, "own text", "s", None)]
+    left = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, DOC), "")
+    assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == [(1, copied), (2, other), (3, "own text")]

@@ -56,17 +56,27 @@ KEEPS_PARAGRAPH = _names("td th caption button table")
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|[^<]+|<", re.DOTALL
 )
-_HIDDEN = re.compile(r"\shidden(?=[\s=/]|\Z)|\sstyle\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']\S*)))?")
+_HIDING = re.compile(r"(?:\A|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def attributes_of(tag: str) -> dict[str, str]:
+    """Names and values of the attributes in a start tag; of a repeated one, the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(tag):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
 class Node:
     __slots__ = ("name", "hidden", "children", "start")
 
-    def __init__(self, name: str, attributes: str = ""):
+    def __init__(self, name: str, tag: str = ""):
         self.name, self.children = name, []
-        self.hidden = name in UNSEEN or bool(attributes and _HIDDEN.search(attributes))
-        found = re.search(r"\sstart\s*=\s*[\"']?(-?\d{1,9})", attributes, re.I) if name == "ol" else None
+        attributes = attributes_of(tag) if tag else {}
+        self.hidden = name in UNSEEN or "hidden" in attributes or bool(_HIDING.search(attributes.get("style", "")))
+        found = re.match(r"\s*(-?\d{1,9})", attributes.get("start", "")) if name == "ol" else None
         self.start = int(found[1]) if found else 1
 
 

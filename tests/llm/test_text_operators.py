@@ -212,3 +212,9 @@ def test_near_duplicates_are_judged_by_row_not_by_id(spark):
     rows = [(1, copied, "s", "x"), (2, f"{copied} new", "s", "x"), (2, other, "s", "x"), (2, other, "s", "x"), (3, "own text", "s", None)]
     left = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, DOC), "")
     assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == [(1, copied), (2, other), (3, "own text")]
+
+
+def test_only_hidden_elements_are_left_out():
+    shown = '<p class="nav hidden md:flex">a</p><p title="The hidden cost">b</p><p data-x=\' style="display:none"\'>c</p>'
+    assert html_text.render(shown) == "a\n\nb\n\nc"
+    assert html_text.render('<p HIDDEN>a</p><p class=x hidden="">b</p><p style="color:red; display : none">c</p>d') == "d"

@@ -31,6 +31,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ from positra.session import work_dir
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 FILES = "part int, doc_id long, start long, n_tokens int, ids array<int>"
-KNOWN_WORDS = 400_000  # words that a worker remembers, about 80 MB
-BATCH_TOKENS = 2_000_000
+KNOWN_WORDS = 1_200_000  # words that a worker remembers, about 200 MB
+JOINED_WORDS = 200
+BATCH_CHARS = 1_000_000
 
 # Unicode's white space, which Python's \s exceeds by some control characters.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -60,42 +62,45 @@ class WordEncoder:
         size = self._tokenizer.get_vocab_size()
         self._n_bytes = np.array([len(self._tokenizer.id_to_token(k) or "") for k in range(size)])
         self._known: dict[str, bytes] = {}
-        self._inner_space = re.compile(f"[{SPACE}] (?![^{SPACE}])")
+        self._inner_space = re.compile(f"[{SPACE}][ \n](?![^{SPACE}])")
         self._words = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
         self._joinable = re.compile(f" [^{SPACE}]")
 
     def words(self, text: str) -> list[str]:
-        """``text`` cut at places where the tokenizer always begins a new token. A space belongs to the
-        word after it; only in longer runs of white space does it matter what else is there."""
+        """``text`` cut at places where the tokenizer always begins a new token: before a space or line break, unless it
+        lies inside a longer run of white space."""
         if "\0" in text or self._inner_space.search(text):
             return self._words.findall(text)
-        return text.replace(" ", "\0 ").split("\0")
+        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<i4")
 
-    def _learned(self, words: list[str]) -> dict[str, bytes]:
+    def _learned(self, words: set[str]) -> dict[str, bytes]:
         """Ids of new words. Those that begin with one space are encoded together, then told apart by their bytes."""
         joined = [w for w in words if self._joinable.match(w)]
-        out = {w: self._ids(w).tobytes() for w in words if not self._joinable.match(w)}
-        ids = self._ids("".join(joined))
-        ends = np.cumsum([len(w.encode()) for w in joined], dtype=np.int64)
-        cuts = 4 * (np.searchsorted(np.cumsum(self._n_bytes[ids]), ends) + 1)
-        packed, start = ids.tobytes(), 0
-        for word, cut in zip(joined, cuts.tolist()):
-            out[word] = packed[start:cut]
-            start = cut
+        out = {w: self._ids(w).tobytes() for w in words.difference(joined)}
+        for first in range(0, len(joined), JOINED_WORDS):
+            some = joined[first : first + JOINED_WORDS]
+            ids = self._ids("".join(some))
+            ends = np.cumsum([len(w.encode()) for w in some], dtype=np.int64)
+            cuts = 4 * (np.searchsorted(np.cumsum(self._n_bytes[ids]), ends) + 1)
+            packed, start = ids.tobytes(), 0
+            for word, cut in zip(some, cuts.tolist()):
+                out[word] = packed[start:cut]
+                start = cut
         return out
 
-    def encode(self, text: str) -> bytes:
-        words = self.words(text)
-        found = list(map(self._known.get, words))
-        if None in found:
-            new = self._learned(list({w for w, ids in zip(words, found) if ids is None}))
-            found = [new[w] if ids is None else ids for w, ids in zip(words, found)]
-            if len(self._known) < KNOWN_WORDS:
-                self._known.update((w, ids) for w, ids in new.items() if len(w) < 50)
-        return b"".join(found)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        words = [self.words(t) for t in texts]
+        found = [list(map(self._known.get, some)) for some in words]
+        new = self._learned({w for some, ids in zip(words, found) if None in ids for w, i in zip(some, ids) if i is None})
+        for some, ids in zip(words, found):
+            if None in ids:
+                ids[:] = [new[w] if i is None else i for w, i in zip(some, ids)]
+        if len(self._known) < KNOWN_WORDS:
+            self._known.update((w, ids) for w, ids in new.items() if len(w) < 50)
+        return [b"".join(ids) for ids in found]
 
 
 @cache
@@ -104,12 +109,21 @@ def word_encoder(definition: bytes) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _ids_batch(part: int, doc_ids: list, texts: list[bytes], start: int) -> pa.RecordBatch:
+def _cuts(sizes: np.ndarray) -> Iterator[int]:
+    """Ends of slices with about ``BATCH_CHARS`` characters each, so that a batch of long texts is never encoded at once."""
+    number = np.cumsum(sizes) // BATCH_CHARS
+    yield from (np.flatnonzero(np.diff(number)) + 1).tolist()
+    if len(sizes):
+        yield len(sizes)
+
+
+def _ids_batch(part: int, doc_ids: pa.Array, texts: list[bytes], start: int) -> pa.RecordBatch:
     sizes = np.array([len(t) // 4 for t in texts], np.int64)
     ends = np.cumsum(sizes)
     ids = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(np.frombuffer(b"".join(texts), "<i4")))
-    columns = [np.full(len(texts), part, np.int32), pa.array(doc_ids, pa.int64()), start + ends - sizes, sizes.astype(np.int32), ids]
-    return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["part", "doc_id", "start", "n_tokens", "ids"])
+    numbers = [np.full(len(texts), part, np.int32), start + ends - sizes, sizes.astype(np.int32)]
+    part, start, sizes = map(pa.array, numbers)
+    return pa.RecordBatch.from_arrays([part, doc_ids, start, sizes, ids], ["part", "doc_id", "start", "n_tokens", "ids"])
 
 
 def write_token_files(
@@ -123,17 +137,12 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = word_encoder(definition.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            doc_ids, texts, size = [], [], 0
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                doc_ids.append(doc_id)
-                texts.append(encoder.encode(text.as_py() or "") + end)
-                size += len(texts[-1]) // 4
-                if size >= BATCH_TOKENS:
-                    yield _ids_batch(part, doc_ids, texts, start)
-                    doc_ids, texts, start, size = [], [], start + size, 0
-            if texts:
-                yield _ids_batch(part, doc_ids, texts, start)
-                start += size
+            first = 0
+            for last in _cuts(pc.utf8_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)):
+                texts = [t or "" for t in batch["text"][first:last].to_pylist()]
+                ids = [packed + end for packed in encoder.encode(texts)]
+                yield _ids_batch(part, batch["doc_id"][first:last], ids, start)
+                first, start = last, start + sum(map(len, ids)) // 4
 
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The hash lets rows that share an id fill several partitions.

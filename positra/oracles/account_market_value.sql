@@ -1,166 +1,4 @@
 -- Independent DuckDB statement of what the account_market_value job returns.
-WITH custodian_load_norm AS (
-  SELECT
-    CASE WHEN ACCT_NUM IN ('', 'None', 'nan') THEN NULL ELSE ACCT_NUM END AS ACCT_NUM,
-    CASE WHEN SEC_CUSIP IN ('', 'None', 'nan') THEN NULL ELSE SEC_CUSIP END AS SEC_CUSIP,
-    CASE WHEN AS_OF_DT IN ('', 'None', 'nan') THEN NULL ELSE AS_OF_DT END AS AS_OF_DT,
-    CASE WHEN UNITS IN ('', 'None', 'nan') THEN NULL ELSE UNITS END AS UNITS,
-    CASE WHEN MKT_PRC IN ('', 'None', 'nan') THEN NULL ELSE MKT_PRC END AS MKT_PRC,
-    CASE WHEN MKT_VAL IN ('', 'None', 'nan') THEN NULL ELSE MKT_VAL END AS MKT_VAL,
-    CASE WHEN COST_BASIS IN ('', 'None', 'nan') THEN NULL ELSE COST_BASIS END AS COST_BASIS,
-    CASE WHEN UNRLZD_GL IN ('', 'None', 'nan') THEN NULL ELSE UNRLZD_GL END AS UNRLZD_GL,
-    CASE WHEN CCY IN ('', 'None', 'nan') THEN NULL ELSE CCY END AS CCY,
-    source_file, landed_at
-  FROM custodian_positions
-),
-custodian_load AS (
-  SELECT ACCT_NUM, SEC_CUSIP, CAST(AS_OF_DT AS DATE) AS AS_OF_DT, CAST(UNITS AS DECIMAL(18,4)) AS UNITS, CAST(MKT_PRC AS DECIMAL(18,4)) AS MKT_PRC, CAST(MKT_VAL AS DECIMAL(18,2)) AS MKT_VAL, CAST(COST_BASIS AS DECIMAL(18,2)) AS COST_BASIS, CAST(UNRLZD_GL AS DECIMAL(18,2)) AS UNRLZD_GL, CCY, source_file, landed_at
-  FROM custodian_load_norm
-  WHERE ACCT_NUM IS NOT NULL
-      AND length(ACCT_NUM) <= 20
-      AND SEC_CUSIP IS NOT NULL
-      AND length(SEC_CUSIP) <= 9
-      AND AS_OF_DT IS NOT NULL
-      AND regexp_full_match(AS_OF_DT, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-      AND TRY_CAST(AS_OF_DT AS DATE) IS NOT NULL
-      AND UNITS IS NOT NULL
-      AND regexp_full_match(UNITS, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(UNITS AS DECIMAL(18,4)) IS NOT NULL
-      AND MKT_PRC IS NOT NULL
-      AND regexp_full_match(MKT_PRC, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(MKT_PRC AS DECIMAL(18,4)) IS NOT NULL
-      AND MKT_VAL IS NOT NULL
-      AND regexp_full_match(MKT_VAL, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(MKT_VAL AS DECIMAL(18,2)) IS NOT NULL
-      AND COST_BASIS IS NOT NULL
-      AND regexp_full_match(COST_BASIS, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(COST_BASIS AS DECIMAL(18,2)) IS NOT NULL
-      AND UNRLZD_GL IS NOT NULL
-      AND regexp_full_match(UNRLZD_GL, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(UNRLZD_GL AS DECIMAL(18,2)) IS NOT NULL
-      AND CCY IS NOT NULL
-      AND length(CCY) <= 3
-),
-oms_load_norm AS (
-  SELECT
-    CASE WHEN lotId IN ('', 'None', 'nan') THEN NULL ELSE lotId END AS LOT_ID,
-    CASE WHEN portfolioId IN ('', 'None', 'nan') THEN NULL ELSE portfolioId END AS PORTFOLIO_ID,
-    CASE WHEN securityTicker IN ('', 'None', 'nan') THEN NULL ELSE securityTicker END AS SECURITY_TICKER,
-    CASE WHEN positionDate IN ('', 'None', 'nan') THEN NULL ELSE positionDate END AS POSITION_DATE,
-    CASE WHEN quantity IN ('', 'None', 'nan') THEN NULL ELSE quantity END AS QUANTITY,
-    CASE WHEN unitPrice IN ('', 'None', 'nan') THEN NULL ELSE unitPrice END AS UNIT_PRICE,
-    CASE WHEN marketValue IN ('', 'None', 'nan') THEN NULL ELSE marketValue END AS MARKET_VALUE,
-    CASE WHEN lotCostBasis IN ('', 'None', 'nan') THEN NULL ELSE lotCostBasis END AS LOT_COST_BASIS,
-    CASE WHEN unrealizedPnL IN ('', 'None', 'nan') THEN NULL ELSE unrealizedPnL END AS UNREALIZED_PNL,
-    CASE WHEN ccy IN ('', 'None', 'nan') THEN NULL ELSE ccy END AS CCY,
-    source_file, landed_at
-  FROM oms_lots
-),
-oms_load AS (
-  SELECT LOT_ID, PORTFOLIO_ID, SECURITY_TICKER, CAST(POSITION_DATE AS DATE) AS POSITION_DATE, CAST(QUANTITY AS DECIMAL(18,4)) AS QUANTITY, CAST(UNIT_PRICE AS DECIMAL(18,4)) AS UNIT_PRICE, CAST(MARKET_VALUE AS DECIMAL(18,2)) AS MARKET_VALUE, CAST(LOT_COST_BASIS AS DECIMAL(18,2)) AS LOT_COST_BASIS, CAST(UNREALIZED_PNL AS DECIMAL(18,2)) AS UNREALIZED_PNL, CCY, source_file, landed_at
-  FROM oms_load_norm
-  WHERE LOT_ID IS NOT NULL
-      AND length(LOT_ID) <= 20
-      AND PORTFOLIO_ID IS NOT NULL
-      AND length(PORTFOLIO_ID) <= 20
-      AND SECURITY_TICKER IS NOT NULL
-      AND length(SECURITY_TICKER) <= 10
-      AND POSITION_DATE IS NOT NULL
-      AND regexp_full_match(POSITION_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-      AND TRY_CAST(POSITION_DATE AS DATE) IS NOT NULL
-      AND QUANTITY IS NOT NULL
-      AND regexp_full_match(QUANTITY, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(QUANTITY AS DECIMAL(18,4)) IS NOT NULL
-      AND UNIT_PRICE IS NOT NULL
-      AND regexp_full_match(UNIT_PRICE, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(UNIT_PRICE AS DECIMAL(18,4)) IS NOT NULL
-      AND MARKET_VALUE IS NOT NULL
-      AND regexp_full_match(MARKET_VALUE, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(MARKET_VALUE AS DECIMAL(18,2)) IS NOT NULL
-      AND LOT_COST_BASIS IS NOT NULL
-      AND regexp_full_match(LOT_COST_BASIS, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(LOT_COST_BASIS AS DECIMAL(18,2)) IS NOT NULL
-      AND UNREALIZED_PNL IS NOT NULL
-      AND regexp_full_match(UNREALIZED_PNL, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(UNREALIZED_PNL AS DECIMAL(18,2)) IS NOT NULL
-      AND CCY IS NOT NULL
-      AND length(CCY) <= 3
-),
-fund_load_norm AS (
-  SELECT
-    CASE WHEN fund_code IN ('', 'None', 'nan') THEN NULL ELSE fund_code END AS FUND_CODE,
-    CASE WHEN isin_identifier IN ('', 'None', 'nan') THEN NULL ELSE isin_identifier END AS ISIN_IDENTIFIER,
-    CASE WHEN nav_date IN ('', 'None', 'nan') THEN NULL ELSE nav_date END AS NAV_DATE,
-    CASE WHEN shares_held IN ('', 'None', 'nan') THEN NULL ELSE shares_held END AS SHARES_HELD,
-    CASE WHEN nav_per_share IN ('', 'None', 'nan') THEN NULL ELSE nav_per_share END AS NAV_PER_SHARE,
-    CASE WHEN total_nav_value IN ('', 'None', 'nan') THEN NULL ELSE total_nav_value END AS TOTAL_NAV_VALUE,
-    CASE WHEN book_cost IN ('', 'None', 'nan') THEN NULL ELSE book_cost END AS BOOK_COST,
-    CASE WHEN currency_code IN ('', 'None', 'nan') THEN NULL ELSE currency_code END AS CURRENCY_CODE,
-    source_file, landed_at
-  FROM fund_positions
-),
-fund_load AS (
-  SELECT FUND_CODE, ISIN_IDENTIFIER, CAST(NAV_DATE AS DATE) AS NAV_DATE, CAST(SHARES_HELD AS DECIMAL(18,4)) AS SHARES_HELD, CAST(NAV_PER_SHARE AS DECIMAL(18,4)) AS NAV_PER_SHARE, CAST(TOTAL_NAV_VALUE AS DECIMAL(18,2)) AS TOTAL_NAV_VALUE, CAST(BOOK_COST AS DECIMAL(18,2)) AS BOOK_COST, CURRENCY_CODE, source_file, landed_at
-  FROM fund_load_norm
-  WHERE FUND_CODE IS NOT NULL
-      AND length(FUND_CODE) <= 20
-      AND ISIN_IDENTIFIER IS NOT NULL
-      AND length(ISIN_IDENTIFIER) <= 12
-      AND NAV_DATE IS NOT NULL
-      AND regexp_full_match(NAV_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-      AND TRY_CAST(NAV_DATE AS DATE) IS NOT NULL
-      AND SHARES_HELD IS NOT NULL
-      AND regexp_full_match(SHARES_HELD, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(SHARES_HELD AS DECIMAL(18,4)) IS NOT NULL
-      AND NAV_PER_SHARE IS NOT NULL
-      AND regexp_full_match(NAV_PER_SHARE, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(NAV_PER_SHARE AS DECIMAL(18,4)) IS NOT NULL
-      AND TOTAL_NAV_VALUE IS NOT NULL
-      AND regexp_full_match(TOTAL_NAV_VALUE, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(TOTAL_NAV_VALUE AS DECIMAL(18,2)) IS NOT NULL
-      AND BOOK_COST IS NOT NULL
-      AND regexp_full_match(BOOK_COST, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(BOOK_COST AS DECIMAL(18,2)) IS NOT NULL
-      AND CURRENCY_CODE IS NOT NULL
-      AND length(CURRENCY_CODE) <= 3
-),
-unioned AS (
-  SELECT 'POS-' || ACCT_NUM || '-' || SEC_CUSIP AS record_id, 'TOPAZ' AS source_system, ACCT_NUM AS account_ref,
-         SEC_CUSIP AS security_ref, 'CUSIP' AS security_ref_type, AS_OF_DT AS position_date, UNITS AS quantity,
-         MKT_PRC AS price, MKT_VAL AS market_value, COST_BASIS AS cost_basis, UNRLZD_GL AS unrealized_gl,
-         CCY AS currency, TIMESTAMP '2025-01-02 06:00:00' AS etl_loaded_at
-  FROM custodian_load
-  UNION ALL
-  SELECT LOT_ID, 'EMERALD', PORTFOLIO_ID, SECURITY_TICKER, 'TICKER', POSITION_DATE, QUANTITY, UNIT_PRICE,
-         MARKET_VALUE, LOT_COST_BASIS, UNREALIZED_PNL, CCY, TIMESTAMP '2025-01-02 08:00:00'
-  FROM oms_load
-  UNION ALL
-  SELECT 'NAV-' || FUND_CODE || '-' || ISIN_IDENTIFIER, 'RUBY', FUND_CODE, ISIN_IDENTIFIER, 'ISIN', NAV_DATE,
-         SHARES_HELD, NAV_PER_SHARE, TOTAL_NAV_VALUE, BOOK_COST, CAST(NULL AS DECIMAL(18,2)), CURRENCY_CODE,
-         TIMESTAMP '2025-01-02 10:00:00'
-  FROM fund_load
-),
-silver AS (
-  SELECT u.record_id, u.source_system, u.account_ref, u.security_ref, u.security_ref_type,
-         s.security_master_id, u.position_date, u.quantity, u.price, u.market_value, u.cost_basis,
-         u.unrealized_gl, s.asset_class, u.currency, u.etl_loaded_at
-  FROM unioned u
-  LEFT JOIN security_stub s
-    ON (u.security_ref_type = 'CUSIP' AND s.cusip = u.security_ref)
-    OR (u.security_ref_type = 'TICKER' AND s.ticker = u.security_ref)
-    OR (u.security_ref_type = 'ISIN' AND s.isin = u.security_ref)
-),
-gold AS (
-  SELECT DISTINCT
-         md5(a.account_id || '|' || m.security_id || '|' || strftime(s.position_date, '%Y-%m-%d')) AS position_id,
-         a.account_id, m.security_id, s.position_date, s.quantity, s.price AS market_price, s.market_value,
-         s.cost_basis, CAST(COALESCE(s.unrealized_gl, s.market_value - s.cost_basis) AS DECIMAL(18,2)) AS unrealized_gain_loss,
-         s.currency
-  FROM silver s
-  JOIN account_master a ON a.custodian_account_num = s.account_ref
-  JOIN security_master m ON m.cusip = s.security_ref
-  WHERE s.source_system = 'TOPAZ'
-)
 SELECT a.account_id, a.account_name,
   (SELECT SUM(g.market_value) FROM gold g JOIN security_master s ON s.security_id = g.security_id
     WHERE g.account_id = a.account_id) AS market_value

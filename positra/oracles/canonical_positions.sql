@@ -1,20 +1,2 @@
 -- Independent DuckDB statement of what the canonical_positions job returns.
-WITH closes AS (
-  SELECT DISTINCT security_id, price_date, close_price FROM security_prices
-),
-canonical_raw AS (
-  SELECT l.account_id, l.security_id, c.price_date AS position_date, SUM(l.remaining_quantity) AS raw_quantity,
-         MIN(c.close_price) AS close_price, SUM(l.cost_basis) AS cost_sum
-  FROM book_lots l JOIN closes c ON c.security_id = l.security_id AND l.acquisition_date <= c.price_date
-  GROUP BY 1, 2, 3
-),
-canonical AS (
-  SELECT account_id, security_id, position_date,
-         CAST(round_even(raw_quantity, 0) AS DECIMAL(18,4)) AS quantity,
-         CAST(close_price AS DECIMAL(18,4)) AS market_price,
-         CAST(ROUND(CAST(raw_quantity AS DECIMAL(19,4)) * close_price, 2) AS DECIMAL(18,2)) AS market_value,
-         CAST(cost_sum AS DECIMAL(18,2)) AS cost_basis,
-         CAST(CAST(ROUND(CAST(raw_quantity AS DECIMAL(19,4)) * close_price, 2) AS DECIMAL(18,2)) - CAST(cost_sum AS DECIMAL(18,2)) AS DECIMAL(18,2)) AS unrealized_gain_loss
-  FROM canonical_raw
-)
 SELECT * FROM canonical

@@ -1,40 +1,2 @@
 -- Independent DuckDB statement of what the fund_feed_load job returns.
-WITH fund_load_norm AS (
-  SELECT
-    CASE WHEN fund_code IN ('', 'None', 'nan') THEN NULL ELSE fund_code END AS FUND_CODE,
-    CASE WHEN isin_identifier IN ('', 'None', 'nan') THEN NULL ELSE isin_identifier END AS ISIN_IDENTIFIER,
-    CASE WHEN nav_date IN ('', 'None', 'nan') THEN NULL ELSE nav_date END AS NAV_DATE,
-    CASE WHEN shares_held IN ('', 'None', 'nan') THEN NULL ELSE shares_held END AS SHARES_HELD,
-    CASE WHEN nav_per_share IN ('', 'None', 'nan') THEN NULL ELSE nav_per_share END AS NAV_PER_SHARE,
-    CASE WHEN total_nav_value IN ('', 'None', 'nan') THEN NULL ELSE total_nav_value END AS TOTAL_NAV_VALUE,
-    CASE WHEN book_cost IN ('', 'None', 'nan') THEN NULL ELSE book_cost END AS BOOK_COST,
-    CASE WHEN currency_code IN ('', 'None', 'nan') THEN NULL ELSE currency_code END AS CURRENCY_CODE,
-    source_file, landed_at
-  FROM fund_positions
-),
-fund_load AS (
-  SELECT FUND_CODE, ISIN_IDENTIFIER, CAST(NAV_DATE AS DATE) AS NAV_DATE, CAST(SHARES_HELD AS DECIMAL(18,4)) AS SHARES_HELD, CAST(NAV_PER_SHARE AS DECIMAL(18,4)) AS NAV_PER_SHARE, CAST(TOTAL_NAV_VALUE AS DECIMAL(18,2)) AS TOTAL_NAV_VALUE, CAST(BOOK_COST AS DECIMAL(18,2)) AS BOOK_COST, CURRENCY_CODE, source_file, landed_at
-  FROM fund_load_norm
-  WHERE FUND_CODE IS NOT NULL
-      AND length(FUND_CODE) <= 20
-      AND ISIN_IDENTIFIER IS NOT NULL
-      AND length(ISIN_IDENTIFIER) <= 12
-      AND NAV_DATE IS NOT NULL
-      AND regexp_full_match(NAV_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-      AND TRY_CAST(NAV_DATE AS DATE) IS NOT NULL
-      AND SHARES_HELD IS NOT NULL
-      AND regexp_full_match(SHARES_HELD, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(SHARES_HELD AS DECIMAL(18,4)) IS NOT NULL
-      AND NAV_PER_SHARE IS NOT NULL
-      AND regexp_full_match(NAV_PER_SHARE, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(NAV_PER_SHARE AS DECIMAL(18,4)) IS NOT NULL
-      AND TOTAL_NAV_VALUE IS NOT NULL
-      AND regexp_full_match(TOTAL_NAV_VALUE, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(TOTAL_NAV_VALUE AS DECIMAL(18,2)) IS NOT NULL
-      AND BOOK_COST IS NOT NULL
-      AND regexp_full_match(BOOK_COST, '-?[0-9]+(\.[0-9]+)?')
-      AND TRY_CAST(BOOK_COST AS DECIMAL(18,2)) IS NOT NULL
-      AND CURRENCY_CODE IS NOT NULL
-      AND length(CURRENCY_CODE) <= 3
-)
 SELECT * FROM fund_load

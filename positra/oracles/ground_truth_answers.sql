@@ -1,48 +1,2 @@
 -- Independent DuckDB statement of what the ground_truth_answers job returns.
-WITH closes AS (
-  SELECT DISTINCT security_id, price_date, close_price FROM security_prices
-),
-canonical_raw AS (
-  SELECT l.account_id, l.security_id, c.price_date AS position_date, SUM(l.remaining_quantity) AS raw_quantity,
-         MIN(c.close_price) AS close_price, SUM(l.cost_basis) AS cost_sum
-  FROM book_lots l JOIN closes c ON c.security_id = l.security_id AND l.acquisition_date <= c.price_date
-  GROUP BY 1, 2, 3
-),
-canonical AS (
-  SELECT account_id, security_id, position_date,
-         CAST(round_even(raw_quantity, 0) AS DECIMAL(18,4)) AS quantity,
-         CAST(close_price AS DECIMAL(18,4)) AS market_price,
-         CAST(ROUND(CAST(raw_quantity AS DECIMAL(19,4)) * close_price, 2) AS DECIMAL(18,2)) AS market_value,
-         CAST(cost_sum AS DECIMAL(18,2)) AS cost_basis,
-         CAST(CAST(ROUND(CAST(raw_quantity AS DECIMAL(19,4)) * close_price, 2) AS DECIMAL(18,2)) - CAST(cost_sum AS DECIMAL(18,2)) AS DECIMAL(18,2)) AS unrealized_gain_loss
-  FROM canonical_raw
-),
-day AS (
-  SELECT c.*, m.asset_class FROM canonical c LEFT JOIN security_master m ON m.security_id = c.security_id
-  WHERE c.position_date = DATE '2024-12-31'
-),
-per_sec AS (
-  SELECT security_id, COUNT(DISTINCT account_id) AS holders, SUM(quantity) AS qty FROM day GROUP BY security_id
-),
-q02 AS (
-  SELECT qty FROM per_sec ORDER BY holders DESC, security_id ASC LIMIT 1
-),
-truth_long AS (
-  SELECT 'Q01' AS question_id, (SELECT CAST(SUM(market_value) AS DOUBLE) FROM day WHERE account_id = 'ACC-0000007') AS ground_truth
-  UNION ALL SELECT 'Q02', (SELECT CAST(qty AS DOUBLE) FROM q02)
-  UNION ALL SELECT 'Q03', (SELECT CAST(SUM(market_value) AS DOUBLE) FROM day)
-  UNION ALL SELECT 'Q04', (SELECT CAST(SUM(unrealized_gain_loss) AS DOUBLE) FROM day WHERE unrealized_gain_loss < -10000)
-  UNION ALL SELECT 'Q05', (SELECT CAST(SUM(quantity) AS DOUBLE) FROM day WHERE asset_class = 'Fixed Income')
-  UNION ALL SELECT 'Q06', (SELECT CAST(COUNT(*) AS DOUBLE) FROM day)
-  UNION ALL SELECT 'Q07', (SELECT CAST(SUM(market_value) AS DOUBLE) FROM day WHERE asset_class = 'Fixed Income')
-  UNION ALL SELECT 'Q08', (SELECT CAST(SUM(unrealized_gain_loss) AS DOUBLE) FROM day WHERE asset_class = 'Equity')
-  UNION ALL SELECT 'Q09', (SELECT CASE WHEN SUM(market_value) = 0 THEN NULL ELSE
-        100.0 * CAST(SUM(CASE WHEN asset_class = 'Fixed Income' THEN market_value ELSE 0 END) AS DOUBLE) / CAST(SUM(market_value) AS DOUBLE) END FROM day)
-  UNION ALL SELECT 'Q10', (SELECT CAST(COUNT(*) AS DOUBLE) FROM day WHERE unrealized_gain_loss < -10000)
-  UNION ALL SELECT 'Q11', (SELECT CAST(SUM(cost_basis) AS DOUBLE) FROM day WHERE asset_class = 'Fixed Income')
-  UNION ALL SELECT 'Q12', (SELECT CAST(COUNT(*) AS DOUBLE) FROM day WHERE account_id = 'ACC-0000007')
-),
-truth AS (
-  SELECT q.question_id, q.result_type, t.ground_truth FROM questions q LEFT JOIN truth_long t USING (question_id)
-)
 SELECT * FROM truth

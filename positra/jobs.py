@@ -7,6 +7,7 @@ returns a lazy DataFrame over those tables; nothing is collected.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from positra.metrics import model
 from positra.metrics import positions as positions_model
 from positra.operators import links
-from positra.plans import audits, build, exports, history, holdings, reconcile, reports, tags
+from positra.plans import audits, build, exports, history, holdings, reconcile, reports, tags, upkeep
 from positra.plans.warehouse import Warehouse
 from positra.quality import checks, prices
 from positra.quality import report as qreport
@@ -25,6 +26,9 @@ from positra.streaming import ingest
 from positra.streaming import scoring as stream_scoring
 
 
+LAST_BUILD = datetime(2025, 1, 1, tzinfo=timezone.utc)
+
+
 def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
 
@@ -183,6 +187,25 @@ def landing_publish(spark: SparkSession, root: str) -> DataFrame:
     return landing.publish(spark, work_dir(spark, "landing"), _raws(wh), masters)
 
 
+def landed_feed_load(spark: SparkSession, root: str, landing_root: str | None = None, tables_root: str | None = None) -> DataFrame:
+    """Land the feeds as CSV files and load the raw tables from these alone; a lost row fails the run."""
+    wh = _wh(spark, root)
+    landing_root, tables_root = landing_root or work_dir(spark, "landing"), tables_root or work_dir(spark, "raw-tables")
+    loads = []
+    for spec in feeds.FEEDS:
+        rows = landing.land_feed(wh.raw(spec), landing_root, spec)
+        loads.append(landing.load_landed_feed(spark, landing_root, spec, f"{tables_root}/{spec.table}", rows))
+    return reduce(DataFrame.unionByName, loads)
+
+
+def late_snapshot_rebuild(spark: SparkSession, root: str, cutoff: datetime = LAST_BUILD, out: str | None = None) -> DataFrame:
+    """Bring the position fact in ``out`` (a new folder if not given) up to date with the custodian files that landed since
+    ``cutoff``, the time of the last build. Only the snapshot dates that they change are rewritten."""
+    wh = _wh(spark, root)
+    out = out or work_dir(spark, "positions")
+    return upkeep.rebuild_late_snapshots(spark, out, wh.custodian_load, wh.account_master, wh.security_master, F.lit(cutoff))
+
+
 def stale_prices(spark: SparkSession, root: str) -> DataFrame:
     """Closes that are missing or unchanged since the security's previous snapshot."""
     tables = _wh(spark, root).tables

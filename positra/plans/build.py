@@ -45,21 +45,24 @@ class StoredWarehouse(Warehouse):
     def _read(self, tier: str, name: str, built: DataFrame) -> DataFrame:
         return self.spark.read.schema(built.schema).parquet(self.layout.path(tier, name))
 
+    def _loaded(self, spec: feeds.FeedSpec) -> DataFrame:
+        return feeds.loaded_rows(self.spark, self.layout.path("bronze", spec.table), spec)
+
     @cached_property
     def harmonized(self) -> DataFrame:
         return self.silver
 
     @cached_property
     def custodian_load(self) -> DataFrame:
-        return self._read("bronze", feeds.CUSTODIAN.table, self._built.custodian_load)
+        return self._loaded(feeds.CUSTODIAN)
 
     @cached_property
     def oms_load(self) -> DataFrame:
-        return self._read("bronze", feeds.OMS.table, self._built.oms_load)
+        return self._loaded(feeds.OMS)
 
     @cached_property
     def fund_load(self) -> DataFrame:
-        return self._read("bronze", feeds.FUND.table, self._built.fund_load)
+        return self._loaded(feeds.FUND)
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -122,7 +125,7 @@ def build_all_tiers(
         deliveries.assert_complete(deliveries.manifest(raws))
 
     for spec in feeds.FEEDS:
-        feeds.load_feed(raws[spec.feed], spec, layout.path("bronze", spec.table), layout.path("quarantine", spec.table))
+        feeds.load_feed(raws[spec.feed], spec, layout.path("bronze", spec.table))
 
     stored = StoredWarehouse(spark, source_root, layout)
     silver = tiers.silver_positions(stored.custodian_load, stored.oms_load, stored.fund_load, src.security_stub)

@@ -1,9 +1,10 @@
 """Headed CSV in and out.
 
 Feeds are read with every column as text and bound by position (the header
-row is skipped, never trusted), so the strict load rules decide validity. CSV
-with quoted commas and doubled quotes is handled by Spark's reader with
-``escape='"'``; ``.csv.gz`` files are decompressed by extension.
+row is skipped, never trusted), so the strict load rules decide validity. Quoted
+cells may hold commas, doubled quotes and line breaks; ``.csv.gz`` files are
+decompressed by extension. Since a line break need not end a row, one task reads a
+whole file: files are written with a limited number of rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from positra.sources import feeds
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE"}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE", "multiLine": "true"}
+ROWS_PER_FILE = 1_000_000
 
 
 def read_feed_csv(spark: SparkSession, path: str, spec: feeds.FeedSpec, raw_names: list[str] | None = None) -> DataFrame:
@@ -48,10 +50,10 @@ def read_master_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, **options: str) -> None:
     """Headed CSV with no index column, cells as they are. ``path`` has to be new."""
     spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    writer = df.write.options(header="true", escape='"', quote='"', nullValue="", **spaces)
+    writer = df.write.options(header="true", escape='"', quote='"', nullValue="", maxRecordsPerFile=ROWS_PER_FILE, **spaces, **options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

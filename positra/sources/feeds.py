@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from positra.functions.cells import NULL_TOKENS
@@ -286,13 +286,9 @@ def cell_errors(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
-def quarantine_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Invalid rows with their delivered cells, lineage and the list of failure reasons."""
-    return quarantined(validate(rejected_rows(raw, spec), spec), spec, raw.columns)
-
-
 def quarantined(checked: DataFrame, spec: FeedSpec, raw_names: list[str]) -> DataFrame:
-    """``quarantine_rows`` from an already validated frame (``validate``'s output)."""
+    """Invalid rows of an already validated frame (``validate``'s output) with their delivered cells,
+    lineage and the list of failure reasons."""
     reasons = F.filter(
         F.array(
             *[
@@ -325,23 +321,55 @@ def accepted(checked: DataFrame, spec: FeedSpec) -> DataFrame:
 class LoadResult:
     feed: str
     table_path: str
-    quarantine_path: str
     rows_loaded: int
     rows_quarantined: int
 
 
-def load_feed(raw: DataFrame, spec: FeedSpec, table_path: str, quarantine_path: str) -> LoadResult:
-    """Replace the raw table at ``table_path`` with the valid rows, write the invalid rows
-    with their reasons to ``quarantine_path``, and report both counts.
-
-    The counts come from Observations on the writes themselves, so each output is
-    produced by exactly one pass over the feed.
-    """
-    loaded = Observation(f"loaded_{spec.feed}")
-    valid = valid_rows(raw, spec).observe(loaded, F.count(F.lit(1)).alias("rows"))
-    valid.write.mode("overwrite").parquet(table_path)
-    bad = Observation(f"quarantined_{spec.feed}")
-    quarantine_rows(raw, spec).observe(bad, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-        quarantine_path
+LOADED, REJECTED = "loaded", "rejected"
+
+
+def routed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Every raw row with its ``status``: a loaded one has its typed columns, a rejected one its delivered ``cells`` and
+    the ``reasons`` as ``column:reason``, which are worked out for rejected rows only."""
+    names = raw.columns
+    cells = [f"`{names[i]}`" for i in range(len(spec.columns))]
+    checked = raw.selectExpr("*", f"{valid_row_sql(raw, spec)} AS _ok")
+    reasons = []
+    for name, cell, column in zip(names, cells, spec.columns):
+        known = f"(CASE WHEN {cell} NOT IN ({NULL_TOKEN_SQL}) THEN {cell} END)"
+        reasons.append(f"concat('{name}:', {_reason_sql(known, _typed_sql(known, column), column)})")
+    return checked.selectExpr(
+        *[f"CAST(CASE WHEN _ok THEN {_typed_sql(cell, c)} END AS {c.spark_type}) AS `{c.name}`" for cell, c in zip(cells, spec.columns)],
+        *[c for c in LINEAGE_COLUMNS if c in names],
+        f"CASE WHEN NOT _ok THEN array({', '.join(cells)}) END AS cells",
+        f"CASE WHEN NOT _ok THEN array_compact(array({', '.join(reasons)})) END AS reasons",
+        f"CASE WHEN _ok THEN '{LOADED}' ELSE '{REJECTED}' END AS status",
     )
-    return LoadResult(spec.feed, table_path, quarantine_path, loaded.get["rows"], bad.get["rows"])
+
+
+def load_feed(raw: DataFrame, spec: FeedSpec, path: str) -> LoadResult:
+    """Replace the raw table at ``path`` with the rows of ``raw``, valid and invalid ones in folders of their own, and report
+    both counts. One pass over the feed does all of it."""
+    seen = Observation(f"loaded_{spec.feed}")
+    counts = [F.count_if(F.col("status") == s).alias(s) for s in (LOADED, REJECTED)]
+    routed(raw, spec).observe(seen, *counts).write.mode("overwrite").partitionBy("status").parquet(path)
+    return LoadResult(spec.feed, path, seen.get[LOADED], seen.get[REJECTED])
+
+
+def stored_feed(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
+    """Everything that :func:`load_feed` wrote to ``path``."""
+    typed = ", ".join(f"`{c.name}` {c.spark_type}" for c in spec.columns)
+    schema = f"{typed}, source_file string, landed_at timestamp, cells array<string>, reasons array<string>, status string"
+    return spark.read.schema(schema).parquet(path)
+
+
+def loaded_rows(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
+    """The valid rows at ``path``, typed. Only their files are read."""
+    return stored_feed(spark, path, spec).filter(F.col("status") == LOADED).select(*spec.names, *LINEAGE_COLUMNS)
+
+
+def quarantined_rows(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
+    """The rejected rows at ``path`` with their cells as delivered and the reasons."""
+    rows = stored_feed(spark, path, spec).filter(F.col("status") == REJECTED)
+    cells = [F.get("cells", F.lit(i)).alias(name) for i, name in enumerate(spec.names)]
+    return rows.select(F.lit(spec.feed).alias("feed"), *cells, *LINEAGE_COLUMNS, "reasons")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -55,6 +55,48 @@ def publish_feed(rows: DataFrame, root: str, feed: str, date_column: str) -> Dat
     return landed.schema(rows.schema).csv(prefix)
 
 
+# Times keep their microseconds and zone.
+LINEAGE_CSV = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+class RowsLost(RuntimeError):
+    """Raised when the landed files don't hold as many rows as were landed."""
+
+
+def land_feed(raw: DataFrame, root: str, spec: feeds.FeedSpec) -> int:
+    """Write a feed with its lineage under its landing prefix and return the number of rows. Every cell is quoted, so its
+    text comes back as it is; only an empty one can't be told from NULL."""
+    landed = Observation(f"landed_{spec.feed}")
+    rows = raw.observe(landed, F.count("*").alias("rows")).withColumn("snapshot_date", snapshot_date(F.col("source_file")))
+    prefix = f"{root.rstrip('/')}/{FEED_PREFIXES[spec.feed]}"
+    write_csv(rows, prefix, ["snapshot_date"], quoteAll="true", **LINEAGE_CSV)
+    return landed.get["rows"]
+
+
+def read_landed_feed(spark: SparkSession, root: str, spec: feeds.FeedSpec) -> DataFrame:
+    """What :func:`land_feed` wrote, from the files alone."""
+    cells = ", ".join(f"`{name}` string" for name in spec.names)
+    reader = spark.read.options(**CSV_OPTIONS, **LINEAGE_CSV).option("recursiveFileLookup", "true")
+    reader = reader.schema(f"{cells}, source_file string, landed_at timestamp")
+    return reader.csv(f"{root.rstrip('/')}/{FEED_PREFIXES[spec.feed]}")
+
+
+def load_landed_feed(spark: SparkSession, root: str, spec: feeds.FeedSpec, table_path: str, rows_landed: int) -> DataFrame:
+    """Replace the raw table at ``table_path`` with the valid rows of the landed files. Raises if the files hold fewer or more
+    rows than were landed. Returns what each source file delivered and what was loaded of it."""
+    result = feeds.load_feed(read_landed_feed(spark, root, spec), spec, table_path)
+    found = result.rows_loaded + result.rows_quarantined
+    if found != rows_landed:
+        raise RowsLost(f"feed {spec.feed!r}: {rows_landed} rows landed, but the files hold {found}")
+    quantity, value = (next(c.name for c in spec.columns if c.scale == scale) for scale in (4, 2))
+    return feeds.stored_feed(spark, table_path, spec).groupBy(F.lit(spec.feed).alias("feed"), "source_file").agg(
+        F.count("*").alias("rows_landed"),
+        F.count_if(F.col("status") == feeds.LOADED).alias("rows_loaded"),
+        F.sum(quantity).cast("decimal(28,4)").alias("quantity"),
+        F.sum(value).cast("decimal(28,2)").alias("market_value"),
+    )
+
+
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (path, size, modification time). The file contents are
     never read: only the listing columns are selected."""

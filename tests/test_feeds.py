@@ -116,14 +116,28 @@ def test_short_csv_row_fails_validation(spark, scratch):
 
 def test_load_replaces_table_and_reports_counts(spark, scratch):
     raw = custodian(spark, [GOOD, GOOD, with_cell("UNITS", "bad")])
-    table, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
-    first = feeds.load_feed(raw, feeds.CUSTODIAN, table, quarantine)
-    again = feeds.load_feed(raw, feeds.CUSTODIAN, table, quarantine)
+    table = os.path.join(scratch, "t")
+    first = feeds.load_feed(raw, feeds.CUSTODIAN, table)
+    again = feeds.load_feed(raw, feeds.CUSTODIAN, table)
     assert (first.rows_loaded, first.rows_quarantined) == (2, 1)
     assert (again.rows_loaded, again.rows_quarantined) == (2, 1)
-    assert spark.read.parquet(table).count() == 2  # a rerun does not duplicate rows
-    bad = spark.read.parquet(quarantine).first()
-    assert bad["reasons"] == ["UNITS:bad_number"]
+    loaded = feeds.loaded_rows(spark, table, feeds.CUSTODIAN)
+    assert loaded.count() == 2  # a rerun does not duplicate rows
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, feeds.valid_rows(raw, feeds.CUSTODIAN).collect()))
+    bad = feeds.quarantined_rows(spark, table, feeds.CUSTODIAN).first()
+    assert bad["reasons"] == ["UNITS:bad_number"] and bad["UNITS"] == "bad"
+
+
+def test_load_tells_every_reason_that_the_error_list_tells(spark, scratch):
+    bad = ["", "x" * 10, "2024-13-01", "1.2.3", "nan", "1,000", "1e5", None, "dollars"]
+    columns = feeds.CUSTODIAN.names
+    rows = [with_cell(c, v) for c in columns for v in bad] + [bad]
+    raw = custodian(spark, rows)
+    result = feeds.load_feed(raw, feeds.CUSTODIAN, os.path.join(scratch, "t"))
+    quarantined = feeds.quarantined_rows(spark, os.path.join(scratch, "t"), feeds.CUSTODIAN).collect()
+    told = sorted(reason for r in quarantined for reason in r["reasons"])
+    assert told == sorted(f"{r['column']}:{r['reason']}" for r in feeds.cell_errors(raw, feeds.CUSTODIAN).collect())
+    assert result.rows_quarantined == len(quarantined) and result.rows_loaded == feeds.valid_rows(raw, feeds.CUSTODIAN).count()
 
 
 def test_strict_gate_keeps_previous_table_on_failure(spark, scratch):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from positra.metrics import model
 from positra.metrics import positions as positions_model
 from positra.operators import links
-from positra.plans import audits, build, exports, history, holdings, reconcile, reports, tags, upkeep
+from positra.plans import audits, build, exports, history, holdings, reconcile, repair, reports, tags, upkeep
 from positra.plans.warehouse import Warehouse
 from positra.quality import checks, prices
 from positra.quality import report as qreport
@@ -206,6 +206,12 @@ def late_snapshot_rebuild(spark: SparkSession, root: str, cutoff: datetime = LAS
     return upkeep.rebuild_late_snapshots(spark, out, wh.custodian_load, wh.account_master, wh.security_master, F.lit(cutoff))
 
 
+def feed_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered holdings that become usable when badly formatted cells are mended."""
+    wh = _wh(spark, root)
+    return repair.feed_repair(_raws(wh), wh.account_master, wh.security_master)
+
+
 def stale_prices(spark: SparkSession, root: str) -> DataFrame:
     """Closes that are missing or unchanged since the security's previous snapshot."""
     tables = _wh(spark, root).tables
@@ -276,6 +282,11 @@ def status_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return answers.status_breakdown(score_answers(spark, root))
 
 
+def answer_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Answers whose status changed since the tier last answered the question."""
+    return answers.answer_regressions(score_answers(spark, root), _wh(spark, root).questions)
+
+
 def failure_report(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     latest = answers.latest_run(wh.tables.read("tier_answers"))

@@ -87,7 +87,6 @@ def truth_values(positions: DataFrame, security_master: DataFrame, snapshot: str
         F.count(F.lit(1)).alias("Q06"),
         F.sum(F.when(fi, F.col("market_value"))).alias("Q07"),
         F.sum(F.when(eq, F.col("unrealized_gain_loss"))).alias("Q08"),
-        F.sum(F.when(fi, F.col("market_value")).otherwise(F.lit(0))).alias("_fi_value"),
         F.count_if(loss).alias("Q10"),
         F.sum(F.when(fi, F.col("cost_basis"))).alias("Q11"),
         F.count_if(acct).alias("Q12"),
@@ -99,7 +98,7 @@ def truth_values(positions: DataFrame, security_master: DataFrame, snapshot: str
     top = per_security.agg(
         F.min_by("qty", F.struct((-F.col("holders")).alias("h"), F.col("security_id"))).alias("Q02")
     )
-    q09 = F.try_divide(F.col("_fi_value").cast("double"), F.col("Q03").cast("double")) * F.lit(100.0)
+    q09 = F.try_divide(F.col("Q07").cast("double"), F.col("Q03").cast("double")) * F.lit(100.0)
     scalars = totals.select(
         *[F.col(q).cast("double").alias(q) for q in ("Q01", "Q03", "Q04", "Q05", "Q06", "Q07", "Q08")],
         q09.alias("Q09"),

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from positra.functions.cells import parse_number_text
+from positra.operators.previous import with_previous
 
 TIERS = ("bronze", "silver", "gold_naive", "gold")
 STATUSES = ("CORRECT", "WRONG", "ERROR", "NO_DATA")
@@ -159,6 +160,20 @@ def status_breakdown(scored: DataFrame) -> DataFrame:
     )
 
 
+def answer_regressions(scored: DataFrame, questions: DataFrame) -> DataFrame:
+    """Every answer whose status differs from the one that the same tier gave to the same question the last time it was asked.
+    Of several answers in one run, the one with the greatest id counts."""
+    status = F.coalesce("status", F.lit("ERROR"))
+    asked = scored.join(questions.select("question_id"), "question_id", "left_semi")
+    latest = asked.groupBy("tier", "question_id", "run_id").agg(F.max_by(status, F.col("answer_id")).alias("status"))
+    columns = {"run_id": "previous_run_id", "status": "previous_status"}
+    compared = with_previous(latest, ["tier", "question_id"], "run_id", columns)
+    change = F.when(F.col("previous_status") == "CORRECT", "regressed").when(F.col("status") == "CORRECT", "fixed").otherwise("other")
+    return compared.filter("status <> previous_status").select(
+        "run_id", "tier", "question_id", "previous_run_id", "previous_status", "status", change.alias("change")
+    )
+
+
 def latest_run(answers: DataFrame, run_id: str | None = None) -> DataFrame:
     """The answers of one run: ``run_id`` if given, else the greatest run_id by text."""
     if run_id is not None:

@@ -17,7 +17,7 @@ from positra.metrics import positions as positions_model
 from positra.operators import links
 from positra.plans import audits, build, exports, history, holdings, reconcile, repair, reports, tags, upkeep
 from positra.plans.warehouse import Warehouse
-from positra.quality import checks, prices
+from positra.quality import checks, drift, prices
 from positra.quality import report as qreport
 from positra.scoring import answers, matrix, results
 from positra.session import work_dir
@@ -383,6 +383,12 @@ def quality_report(spark: SparkSession, root: str, out: str | None = None, fail:
     return report
 
 
+def profile_drift(spark: SparkSession, root: str, profiles: str | None = None, fail: bool = False) -> DataFrame:
+    """Row counts and NULL shares of each snapshot against the source's last good one. Profiles are kept in ``profiles`` (a new
+    folder if not given) for later builds; with ``fail``, drift on the latest snapshot raises."""
+    return drift.profile_drift(_wh(spark, root).silver, profiles or work_dir(spark, "profiles"), fail)
+
+
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return qreport.foreign_keys(_wh(spark, root))
 

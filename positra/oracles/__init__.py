@@ -31,7 +31,8 @@ def with_shared(sql: str, shared: dict[str, str]) -> str:
     named = ",\n".join(f"{name} AS (\n{text})" for name, text in used.items())
     if not named:
         return sql
-    return f"{notes}WITH {named}" + (",\n" + body[len("WITH ") :] if body.startswith("WITH ") else "\n" + body)
+    start, rest = re.fullmatch(r"(WITH (?:RECURSIVE )?)?(.*)", body, re.S).groups()
+    return f"{notes}{start or 'WITH '}{named}{',' if start else ''}\n{rest}"
 
 
 def oracle_queries() -> dict[str, str]:

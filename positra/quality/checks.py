@@ -1,13 +1,14 @@
 """Declared data-quality checks.
 
 Every check returns rows of ``(check_id, table_name, observed, expected,
-passed)``. Each is one aggregate (or one anti join and a count) over the table
-it checks, so running all of them is a handful of scans; checks over the same
-table are fused into a single aggregate where the measures allow it.
+passed)``. Checks that count or add up rows of one table only declare what they measure
+(``Declared``); ``measured`` answers any number of them in one scan. The others are an
+anti join or a grouping of their own.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -40,26 +41,46 @@ def union_checks(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _explode_checks(agg: DataFrame, rows: list[list[Column]]) -> DataFrame:
-    """Turn one aggregate row with many measures into one row per check."""
-    structs = F.array(*[F.struct(*r) for r in rows])
-    return agg.select(F.explode(structs).alias("c")).select(*[F.col(f"c.{n}").alias(n) for n in CHECK_COLUMNS])
+@dataclass(frozen=True)
+class Declared:
+    """A check that aggregates over one table can answer: their names and expressions, and its row made from them."""
+
+    measures: dict[str, Column]
+    row: list[Column]
+
+
+def counted(check_id: str, table: str, rows: Column, expected: Column | float = 0) -> Declared:
+    """The number of ``rows`` (a condition) beside the expected one."""
+    return Declared({check_id: F.count_if(rows)}, check_row(check_id, table, F.col(f"`{check_id}`"), expected))
+
+
+def measured(df: DataFrame, checks: list[Declared]) -> DataFrame:
+    """One row for each of ``checks``, all from one aggregate over ``df``."""
+    agg = df.agg(*[m.alias(name) for c in checks for name, m in c.measures.items()])
+    each = agg.select(F.inline(F.array(*[F.struct(*c.row) for c in checks])))
+    return each.select(*CHECK_COLUMNS)
 
 
 # ------------------------------------------------------------------ columns
 
 
+def not_null(table: str, columns: list[str]) -> list[Declared]:
+    return [counted(f"not_null:{table}.{c}", table, F.col(c).isNull()) for c in columns]
+
+
 def check_not_null(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return _explode_checks(agg, [check_row(f"not_null:{table}.{c}", table, F.col(c), 0) for c in columns])
+    return measured(df, not_null(table, columns))
 
 
-def check_accepted_values(df: DataFrame, table: str, domains: dict[str, tuple[str, ...]]) -> DataFrame:
+def accepted_values(table: str, domains: dict[str, tuple[str, ...]]) -> list[Declared]:
     """Non-NULL values outside the accepted list, per column; NULL passes."""
-    agg = df.agg(
-        *[F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*vals)).alias(c) for c, vals in domains.items()]
-    )
-    return _explode_checks(agg, [check_row(f"accepted:{table}.{c}", table, F.col(c), 0) for c in domains])
+    return [
+        counted(f"accepted:{table}.{c}", table, F.col(c).isNotNull() & ~F.col(c).isin(*values)) for c, values in domains.items()
+    ]
+
+
+def check_accepted_values(df: DataFrame, table: str, domains: dict[str, tuple[str, ...]]) -> DataFrame:
+    return measured(df, accepted_values(table, domains))
 
 
 def check_exact_domain(df: DataFrame, table: str, column: str, values: tuple[str, ...]) -> DataFrame:
@@ -75,17 +96,23 @@ def check_exact_domain(df: DataFrame, table: str, column: str, values: tuple[str
     return agg.select(*check_row(f"domain:{table}.{column}", table, F.col("extra") + missing, 0))
 
 
-def check_conditional_null(df: DataFrame, table: str, condition: str, column: str) -> DataFrame:
+def conditional_null(table: str, condition: str, column: str) -> Declared:
     """Every row matching the SQL ``condition`` has a NULL ``column``; observed counts the
     matching rows that carry a value."""
-    agg = df.agg(F.count_if(F.expr(condition) & F.col(column).isNotNull()).alias("n"))
-    return agg.select(*check_row(f"conditional_null:{table}.{column}", table, F.col("n"), 0))
+    return counted(f"conditional_null:{table}.{column}", table, F.expr(condition) & F.col(column).isNotNull())
 
 
-def check_row_count(df: DataFrame, table: str, expected: int) -> DataFrame:
+def check_conditional_null(df: DataFrame, table: str, condition: str, column: str) -> DataFrame:
+    return measured(df, [conditional_null(table, condition, column)])
+
+
+def row_count(table: str, expected: int) -> Declared:
     """The table holds exactly ``expected`` rows (for tables whose size is known in advance)."""
-    agg = df.agg(F.count(F.lit(1)).alias("n"))
-    return agg.select(*check_row(f"row_count:{table}", table, F.col("n"), expected))
+    return counted(f"row_count:{table}", table, F.lit(True), expected)
+
+
+def check_row_count(df: DataFrame, table: str, expected: int) -> DataFrame:
+    return measured(df, [row_count(table, expected)])
 
 
 def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
@@ -159,14 +186,13 @@ def check_row_formula(loads: dict[str, DataFrame], tolerance: float = 0.02) -> D
 # ------------------------------------------------------------------ silver
 
 
+def id_prefix() -> list[Declared]:
+    wrong = {s: (F.col("source_system") == s) & ~F.col("record_id").startswith(p) for s, p in RECORD_PREFIXES.items()}
+    return [counted(f"prefix:{s}", "silver_positions", rows) for s, rows in wrong.items()]
+
+
 def check_id_prefix(silver: DataFrame) -> DataFrame:
-    agg = silver.agg(
-        *[
-            F.count_if((F.col("source_system") == s) & ~F.col("record_id").startswith(p)).alias(s)
-            for s, p in RECORD_PREFIXES.items()
-        ]
-    )
-    return _explode_checks(agg, [check_row(f"prefix:{s}", "silver_positions", F.col(s), 0) for s in RECORD_PREFIXES])
+    return measured(silver, id_prefix())
 
 
 NULL_RATE_COLUMNS = ("security_master_id", "asset_class", "unrealized_gl")
@@ -179,32 +205,32 @@ def null_rate_target(source: str, column: str) -> float:
     return 0.15
 
 
-def check_null_rates(silver: DataFrame, tolerance: float = NULL_RATE_TOLERANCE) -> DataFrame:
+def null_rates(tolerance: float = NULL_RATE_TOLERANCE) -> list[Declared]:
     """NULL share of key integrated columns per source against its target, within
     ``tolerance`` (inclusive). A source with no rows has share 0."""
-    measures, rows = [], []
-    for s in SOURCES:
-        in_s = F.col("source_system") == s
-        measures.append(F.count_if(in_s).alias(f"n_{s}"))
-        for c in NULL_RATE_COLUMNS:
-            measures.append(F.count_if(in_s & F.col(c).isNull()).alias(f"z_{s}_{c}"))
-    agg = silver.agg(*measures)
+    checks = []
     for s in SOURCES:
         for c in NULL_RATE_COLUMNS:
-            rate = F.coalesce(F.try_divide(F.col(f"z_{s}_{c}").cast("double"), F.col(f"n_{s}").cast("double")), F.lit(0.0))
-            target = null_rate_target(s, c)
+            name, target = f"null:{s}.{c}", null_rate_target(s, c)
+            rate = F.coalesce(F.avg(F.when(F.col("source_system") == s, F.col(c).isNull().cast("double"))), F.lit(0.0))
             # A hair of slack so that a share exactly at the bound passes despite binary rounding.
-            ok = F.abs(rate - F.lit(target)) <= F.lit(tolerance + 1e-12)
-            rows.append(check_row(f"null:{s}.{c}", "silver_positions", rate, target, ok))
-    return _explode_checks(agg, rows)
+            ok = F.abs(F.col(f"`{name}`") - F.lit(target)) <= F.lit(tolerance + 1e-12)
+            checks.append(Declared({name: rate}, check_row(name, "silver_positions", F.col(f"`{name}`"), target, ok)))
+    return checks
+
+
+def check_null_rates(silver: DataFrame, tolerance: float = NULL_RATE_TOLERANCE) -> DataFrame:
+    return measured(silver, null_rates(tolerance))
+
+
+def null_parity() -> Declared:
+    name = "parity:security_master_id=asset_class"
+    measures = {f"{name}.{c}": F.count_if(F.col(c).isNull()) for c in ("security_master_id", "asset_class")}
+    return Declared(measures, check_row(name, "silver_positions", *[F.col(f"`{m}`") for m in measures]))
 
 
 def check_null_parity(silver: DataFrame) -> DataFrame:
-    agg = silver.agg(
-        F.count_if(F.col("security_master_id").isNull()).alias("ids"),
-        F.count_if(F.col("asset_class").isNull()).alias("classes"),
-    )
-    return agg.select(*check_row("parity:security_master_id=asset_class", "silver_positions", F.col("ids"), F.col("classes")))
+    return measured(silver, [null_parity()])
 
 
 def _fanout_counts(load: DataFrame, ref_column: str, ref_type: str, lookup: DataFrame) -> DataFrame:
@@ -230,15 +256,31 @@ def expected_silver_rows(loads: dict[str, DataFrame], lookup: DataFrame) -> dict
     return {s: _fanout_counts(loads[f], col, t, lookup) for s, (f, col, t) in FEED_REFS.items()}
 
 
-def check_group_counts(silver: DataFrame, loads: dict[str, DataFrame], lookup: DataFrame) -> DataFrame:
+def group_counts(loads: dict[str, DataFrame], lookup: DataFrame) -> list[Declared]:
+    """Rows per source against those that its load and the lookup's repeated keys imply."""
     expected = expected_silver_rows(loads, lookup)
-    observed = silver.groupBy("source_system").agg(F.count(F.lit(1)).alias("n"))
-    frames = []
-    for s in SOURCES:
-        obs = observed.filter(F.col("source_system") == s).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("obs"))
-        exp = expected[s].agg(F.sum("n").alias("exp"))
-        frames.append(obs.select(*check_row(f"group:{s}", "silver_positions", F.col("obs"), exp.scalar())))
-    return union_checks(frames)
+    return [
+        counted(f"group:{s}", "silver_positions", F.col("source_system") == s, expected[s].agg(F.sum("n")).scalar()) for s in SOURCES
+    ]
+
+
+def check_group_counts(silver: DataFrame, loads: dict[str, DataFrame], lookup: DataFrame) -> DataFrame:
+    return measured(silver, group_counts(loads, lookup))
+
+
+def silver_balance(loads: dict[str, DataFrame], lookup: DataFrame) -> Declared:
+    """All integrated rows against those that the three loads imply."""
+    expected = reduce(DataFrame.unionByName, expected_silver_rows(loads, lookup).values())
+    return counted("balance:silver_vs_feeds", "silver_positions", F.lit(True), expected.agg(F.sum("n")).scalar())
+
+
+def gold_balance(custodian_load: DataFrame, account_master: DataFrame, security_master: DataFrame) -> Declared:
+    """Governed positions against the custodian's distinct holdings that both masters know."""
+    holdings = custodian_load.select("ACCT_NUM", "SEC_CUSIP", "AS_OF_DT").distinct()
+    accounts = account_master.select(F.col("custodian_account_num").alias("ACCT_NUM")).distinct()
+    securities = security_master.select(F.col("cusip").alias("SEC_CUSIP")).distinct()
+    resolvable = holdings.join(accounts, "ACCT_NUM", "left_semi").join(securities, "SEC_CUSIP", "left_semi")
+    return counted("balance:gold_vs_custodian", "gold_positions", F.lit(True), resolvable.agg(F.count(F.lit(1))).scalar())
 
 
 def check_count_balance(
@@ -249,20 +291,8 @@ def check_count_balance(
     account_master: DataFrame,
     security_master: DataFrame,
 ) -> DataFrame:
-    expected = expected_silver_rows(loads, lookup)
-    feed_total = reduce(DataFrame.unionByName, list(expected.values())).agg(F.sum("n").alias("n")).scalar()
-    silver_check = silver.agg(F.count(F.lit(1)).alias("n")).select(
-        *check_row("balance:silver_vs_feeds", "silver_positions", F.col("n"), feed_total)
-    )
-    holdings = loads["custodian"].select("ACCT_NUM", "SEC_CUSIP", "AS_OF_DT").distinct()
-    accounts = account_master.select(F.col("custodian_account_num").alias("ACCT_NUM")).distinct()
-    securities = security_master.select(F.col("cusip").alias("SEC_CUSIP")).distinct()
-    resolvable = holdings.join(accounts, "ACCT_NUM", "left_semi").join(securities, "SEC_CUSIP", "left_semi")
-    expected_gold = resolvable.agg(F.count(F.lit(1))).scalar()
-    gold_check = gold.agg(F.count(F.lit(1)).alias("n")).select(
-        *check_row("balance:gold_vs_custodian", "gold_positions", F.col("n"), expected_gold)
-    )
-    return silver_check.unionByName(gold_check)
+    gold_check = gold_balance(loads["custodian"], account_master, security_master)
+    return measured(silver, [silver_balance(loads, lookup)]).unionByName(measured(gold, [gold_check]))
 
 
 # ------------------------------------------------------------------ coverage and roll-up

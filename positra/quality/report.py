@@ -98,34 +98,47 @@ def rollup_summary(wh: Warehouse) -> DataFrame:
     )
 
 
-def not_null(wh: Warehouse) -> DataFrame:
-    return C.union_checks(
-        [
-            C.check_not_null(wh.gold_positions, "gold_positions", list(tiers.GOLD_POSITION_COLUMNS)),
-            C.check_not_null(wh.dim_account, "dim_account", ["account_id", "custodian_account_num", "portfolio_code", "fund_code"]),
-            C.check_not_null(wh.dim_security, "dim_security", ["security_id", "cusip", "isin", "ticker"]),
-            C.check_not_null(wh.silver, "silver_positions", ["record_id", "source_system", "account_ref", "security_ref"]),
-        ]
-    )
+def single_table_checks(wh: Warehouse) -> DataFrame:
+    """All checks that need nothing but the rows of one table, in one scan of each."""
+    lookup = tiers.stub_lookup(wh.security_stub)
+    silver = "silver_positions"
+    declared = [
+        (
+            wh.silver,
+            [
+                *C.not_null(silver, ["record_id", "source_system", "account_ref", "security_ref"]),
+                *C.id_prefix(),
+                *C.null_rates(),
+                C.null_parity(),
+                C.conditional_null(silver, "source_system = 'RUBY'", "unrealized_gl"),
+                *C.group_counts(loads(wh), lookup),
+                C.silver_balance(loads(wh), lookup),
+            ],
+        ),
+        (
+            wh.gold_positions,
+            [
+                *C.not_null("gold_positions", list(tiers.GOLD_POSITION_COLUMNS)),
+                C.gold_balance(wh.custodian_load, wh.account_master, wh.security_master),
+            ],
+        ),
+        (wh.dim_account, C.not_null("dim_account", ["account_id", "custodian_account_num", "portfolio_code", "fund_code"])),
+        (wh.dim_security, C.not_null("dim_security", ["security_id", "cusip", "isin", "ticker"])),
+    ]
+    return C.union_checks([C.measured(table, checks) for table, checks in declared])
 
 
 def quality_report(wh: Warehouse) -> DataFrame:
     """Every declared check over every tier, as one table of check rows."""
     return C.union_checks(
         [
-            not_null(wh),
+            single_table_checks(wh),
             unique_keys(wh),
             accepted_values(wh),
             foreign_keys(wh),
             key_subset(wh),
             row_formula(wh),
-            C.check_id_prefix(wh.silver),
-            C.check_null_rates(wh.silver),
-            C.check_null_parity(wh.silver),
             C.check_exact_domain(wh.silver, "silver_positions", "source_system", C.SOURCES),
-            C.check_conditional_null(wh.silver, "silver_positions", "source_system = 'RUBY'", "unrealized_gl"),
-            group_counts(wh),
-            count_balance(wh),
             parent_coverage(wh),
             rollup_summary(wh),
         ]

@@ -23,11 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from positra.llm.batches import parts
+
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 _UNKNOWN = -30.0  # log score of a character that no piece covers
 _CACHED = 300_000  # words whose ids a Python worker remembers
 _LONGEST = 32  # longer words are segmented one by one
+_TOGETHER = 20_000  # words in one matrix
 _AT_ONCE = 1_000_000  # characters whose new words are segmented together
 _WORDS = re.compile(r" *[^ \n]+| +|\n")
 
@@ -167,8 +170,10 @@ class Vocabulary:
                 self.known.clear()
             new = list({word for parts in split for words in parts for word in words}.difference(self.known))
             short = [w for w in new if len(w) <= _LONGEST]
-            if short:
-                self.known.update(zip(short, self.segment_all([w.replace(" ", MARK) for w in short])))
+            short.sort(key=len)  # words of about the same length share a matrix
+            for first in range(0, len(short), _TOGETHER):
+                some = short[first : first + _TOGETHER]
+                self.known.update(zip(some, self.segment_all([w.replace(" ", MARK) for w in some])))
             long = {w: array("i", self.segment(w.replace(" ", MARK))).tobytes() for w in new if len(w) > _LONGEST}
             ids = {**self.known, **long}.__getitem__ if long else self.known.__getitem__
             mark = array("i", [self.byte_ids[b] for b in MARK.encode("utf-8")]).tobytes()
@@ -216,7 +221,7 @@ def encoded(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     @F.arrow_udf("struct<piece_ids: array<int>, decoded: string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = shared.value
-        for texts in batches:
+        for texts in (batch[some] for batch in batches for some in parts(batch)):
             ids = iter(vocabulary.encode(texts.drop_null().to_pylist()))
             packed = [np.frombuffer(next(ids), np.int32) if valid else None for valid in texts.is_valid().to_pylist()]
             decoded = pa.array([None if p is None else vocabulary.decode(p.tolist()) for p in packed], pa.string())

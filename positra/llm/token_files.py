@@ -31,11 +31,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from positra.llm.batches import parts
 from positra.session import work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -43,7 +43,6 @@ END_ID = 0
 FILES = "part int, doc_id long, start long, n_tokens int, ids array<int>"
 KNOWN_WORDS = 1_200_000  # words that a worker remembers, about 200 MB
 JOINED_WORDS = 200
-BATCH_CHARS = 1_000_000
 
 # Unicode's white space, which Python's \s exceeds by some control characters.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -109,14 +108,6 @@ def word_encoder(definition: bytes) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _cuts(sizes: np.ndarray) -> Iterator[int]:
-    """Ends of slices with about ``BATCH_CHARS`` characters each, so that a batch of long texts is never encoded at once."""
-    number = np.cumsum(sizes) // BATCH_CHARS
-    yield from (np.flatnonzero(np.diff(number)) + 1).tolist()
-    if len(sizes):
-        yield len(sizes)
-
-
 def _ids_batch(part: int, doc_ids: pa.Array, texts: list[bytes], start: int) -> pa.RecordBatch:
     sizes = np.array([len(t) // 4 for t in texts], np.int64)
     ends = np.cumsum(sizes)
@@ -137,12 +128,11 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = word_encoder(definition.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            first = 0
-            for last in _cuts(pc.utf8_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)):
-                texts = [t or "" for t in batch["text"][first:last].to_pylist()]
+            for some in parts(batch["text"]):
+                texts = [t or "" for t in batch["text"][some].to_pylist()]
                 ids = [packed + end for packed in encoder.encode(texts)]
-                yield _ids_batch(part, batch["doc_id"][first:last], ids, start)
-                first, start = last, start + sum(map(len, ids)) // 4
+                yield _ids_batch(part, batch["doc_id"][some], ids, start)
+                start += sum(map(len, ids)) // 4
 
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The hash lets rows that share an id fill several partitions.
@@ -166,8 +156,8 @@ def token_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.schema(FILES).parquet(path)
     # One row for each file, so one task can add them up.
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    parts = files.groupBy("part").agg(F.sum("n_tokens").alias("size")).select("part", before.alias("before"))
-    joined = files.join(F.broadcast(parts), "part")
+    sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("size")).select("part", before.alias("before"))
+    joined = files.join(F.broadcast(sizes), "part")
     return joined.select("part", "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 

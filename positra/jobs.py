@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from positra.metrics import model
 from positra.metrics import positions as positions_model
 from positra.operators import links
-from positra.plans import audits, build, exports, history, holdings, reconcile, repair, reports, tags, upkeep
+from positra.plans import audits, build, exports, history, holders, holdings, reconcile, repair, reports, tags, upkeep
 from positra.plans.warehouse import Warehouse
 from positra.quality import checks, drift, prices
 from positra.quality import report as qreport
@@ -499,9 +499,14 @@ def household_rollup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_security_holders(spark: SparkSession, root: str) -> DataFrame:
+def approx_security_holders(spark: SparkSession, root: str, states: str | None = None) -> DataFrame:
+    """Accounts per security and snapshot date over all feeds, estimated from 100 on. The states that they come from are kept by date in
+    ``states`` (a new folder if not given), where ``holders.holders`` can merge them over any dates."""
     wh = _wh(spark, root)
-    return audits.security_holders([wh.gold_positions, wh.gold_trade_lots.withColumnRenamed("acquisition_date", "position_date"), wh.gold_positions_fund])
+    lots = wh.gold_trade_lots.withColumnRenamed("acquisition_date", "position_date")
+    path = states or work_dir(spark, "holder-states")
+    holders.store_states([wh.gold_positions, lots, wh.gold_positions_fund], path, work_dir(spark, "holdings"))
+    return holders.holders(holders.stored_states(spark, path))
 
 
 def column_tags(spark: SparkSession, root: str) -> DataFrame:

@@ -100,16 +100,6 @@ def row_count_audit(tables: list[tuple[str, str, DataFrame]]) -> DataFrame:
     )
 
 
-def security_holders(facts: list[DataFrame]) -> DataFrame:
-    """Distinct accounts holding each security per date across the given facts. The
-    (security, date, account) triples are de-duplicated map-side first, so a hot account
-    or security is combined before the shuffle; the counts are exact."""
-    triples = reduce(
-        DataFrame.unionByName, [f.select("security_id", "position_date", "account_id") for f in facts]
-    ).distinct()
-    return triples.groupBy("security_id", "position_date").agg(F.count(F.lit(1)).alias("holders"))
-
-
 # ------------------------------------------------------------------ crosswalks
 
 ACCOUNT_KEYS = {"CUSTODIAN": "custodian_account_num", "OMS": "portfolio_code", "FUND": "fund_code"}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from builders import accounts
 from positra.functions.isin import derive_isin
+from positra.operators import sequence
 from positra.operators.links import NoPartnerAccounts, round_robin_links
 from positra.operators.sequence import sequence_numbers
 from positra.plans import audits, exports
@@ -97,11 +98,24 @@ def test_crosswalk_keeps_shared_values_and_skips_nulls(spark):
 
 
 def test_security_holders_exact_counts(spark):
-    from positra.plans.audits import security_holders
+    from positra.plans import holders
 
     f1 = spark.createDataFrame([("S", "2024-12-31", f"A{i}") for i in range(150)] + [("S", "2024-12-31", "A1")],
                                "security_id string, position_date string, account_id string")
     f2 = spark.createDataFrame([("S", "2024-12-31", "B1"), ("T", "2024-12-31", "A1")],
                                "security_id string, position_date string, account_id string")
-    got = {r["security_id"]: r["holders"] for r in security_holders([f1, f2]).collect()}
+    got = {r["security_id"]: r["holders"] for r in holders.holders(holders.holder_states(f1.unionByName(f2))).collect()}
     assert got == {"S": 151, "T": 1}
+
+
+def test_a_hot_key_is_numbered_in_several_partitions(spark):
+    rows = [("hot" if k % 3 == 0 else f"k{k}", k, {"a": k}) for k in range(3000)]
+    df = spark.createDataFrame(rows, "key string, value int, other map<string,int>")
+    placed = sequence._placed(df, [F.col("key")], 8).withColumn("part", F.spark_partition_id())
+    assert placed.filter("key = 'hot'").select("part").distinct().count() > 1
+    first, again = (
+        sorted((r["seq"], r["key"], r["value"]) for r in sequence.sequence_numbers(d, ["key"], partitions=8).collect())
+        for d in (df, df.orderBy(F.desc("value")))
+    )
+    assert [r[0] for r in first] == list(range(1, 3001)) and [r[1] for r in first] == sorted(r[0] for r in rows)
+    assert first == again

@@ -32,13 +32,32 @@ class Field:
     synonyms: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class State:
+    """Part of a metric that groups keep: states of several groups combine into that of all their rows."""
+
+    expr: str  # an aggregate expression, e.g. 'COUNT(price)'
+    combine: str = "SUM"
+
+
 @dataclass(frozen=True)
 class Metric:
+    """``expr`` aggregates rows, e.g. 'SUM(market_value)'. A metric with ``states`` is made from these instead, named in braces: a
+    mean is '{total} / {n}'. Its total over all groups then comes from the groups; otherwise the rows are read again."""
+
     name: str
-    expr: str  # an aggregate expression, e.g. 'SUM(market_value)'
+    expr: str
     share_of_total: bool = False  # divide by the total over all result groups
     grand_total: bool = False  # repeat the total over all result groups
     synonyms: tuple[str, ...] = ()
+    states: dict[str, State] = field(default_factory=dict)
+
+    def column(self, state: str) -> str:
+        return f"_{self.name}_{state}"
+
+    def value(self) -> Column:
+        """The metric from the columns of its states."""
+        return F.expr(self.expr.format(**{s: f"`{self.column(s)}`" for s in self.states}))
 
 
 @dataclass(frozen=True)
@@ -181,18 +200,33 @@ def metric_query(
             agg = F.avg(column(t, item)) if item.default_agg == "avg" else F.sum(column(t, item))
             aggs.append(agg.alias(n))
         else:
-            aggs.append(F.expr(item.expr).alias(n))
+            if item.states:
+                aggs += [F.expr(state.expr).alias(item.column(s)) for s, state in item.states.items()]
+            else:
+                aggs.append(F.expr(item.expr).alias(n))
             if item.share_of_total or item.grand_total:
                 post.append((n, item))
-    out = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
-    # Totals over all groups are one-row aggregates of the filtered rows, used as scalar
-    # subqueries, so a request with millions of groups never meets in one task.
+    grouped = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
+    totals = _totals(df, grouped, [item for _, item in post])
+    values = {n: item.value() for n, _, item in resolved_measures if isinstance(item, Metric) and item.states}
     for n, item in post:
-        total = df.agg(F.expr(item.expr)).scalar()
-        if item.share_of_total:
-            out = out.withColumn(n, F.try_divide(F.col(n).cast("double"), total.cast("double")))
-        else:
-            out = out.withColumn(n, total)
+        value = values.get(n, F.col(n))
+        values[n] = F.try_divide(value.cast("double"), totals[item.name].cast("double")) if item.share_of_total else totals[item.name]
+    out = grouped.select(*by, *[values.get(n, F.col(n)).alias(n) for n in measures])
     if order_by:
         out = out.orderBy(*[F.col(c[1:]).desc() if c.startswith("-") else F.col(c) for c in order_by])
     return out
+
+
+def _totals(rows: DataFrame, grouped: DataFrame, metrics: list[Metric]) -> dict[str, Column]:
+    """Totals over all groups as scalar subqueries, so a request with millions of groups never meets in one task."""
+    found = {m.name: rows.agg(F.expr(m.expr)).scalar() for m in metrics if not m.states}
+    merged = [m for m in metrics if m.states]
+    if merged:
+        states = {m.column(s): state.combine for m in merged for s, state in m.states.items()}
+        # Naming the other columns keeps them in the plan. It then equals that of the groups, which Spark runs once for both.
+        others = [F.any_value(f"`{c}`").alias(c) for c in grouped.columns if c not in states]
+        total = grouped.agg(*[F.expr(f"{how}(`{c}`)").alias(c) for c, how in states.items()], *others)
+        row = total.select(F.struct(*[m.value().alias(m.name) for m in merged], F.struct(*[F.col(f"`{c}`") for c in total.columns]))).scalar()
+        found |= {m.name: row[m.name] for m in merged}
+    return found

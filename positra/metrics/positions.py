@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from positra.metrics.model import Field, LogicalTable, Metric, NamedFilter, Relationship, SemanticModel
+from positra.metrics.model import Field, LogicalTable, Metric, NamedFilter, Relationship, SemanticModel, State
 from positra.sources import feeds
 
 
@@ -57,12 +57,13 @@ SECURITIES = LogicalTable(
     primary_key=("security_id",),
 )
 
+VALUE = {"value": State("SUM(market_value)")}
 POSITION_METRICS = (
     Metric("market_value_sum", "SUM(market_value)", synonyms=("total market value",)),
     Metric("total_cost_basis", "SUM(cost_basis)"),
     Metric("total_quantity", "SUM(quantity)"),
-    Metric("total_aum", "SUM(market_value)", grand_total=True, synonyms=("aum",)),
-    Metric("portfolio_allocation_percentage", "SUM(market_value)", share_of_total=True, synonyms=("allocation",)),
+    Metric("total_aum", "{value}", grand_total=True, synonyms=("aum",), states=VALUE),
+    Metric("portfolio_allocation_percentage", "{value}", share_of_total=True, synonyms=("allocation",), states=VALUE),
     Metric("total_portfolio_value", "SUM(market_value)"),
     Metric("position_count", "COUNT(*)"),
 )

@@ -110,3 +110,32 @@ def test_a_related_column_is_not_taken_from_the_fact(spark):
         positions.GOLD, frames, "positions", measures=["market_value"], by=["security currency", "position_currency"]
     )
     assert sorted(tuple(r) for r in got.collect()) == [("EUR", "USD", 5), ("USD", "USD", 7)]
+
+
+def test_totals_come_from_the_groups(spark, scratch):
+    rows = [("a", 1.0), ("a", 2.0), ("b", 6.0), (None, None), (None, 3.0)]
+    spark.createDataFrame(rows, "kind string, price double").write.parquet(f"{scratch}/prices")
+    mean = {"total": model.State("SUM(price)"), "n": model.State("COUNT(price)")}
+    table = model.LogicalTable(
+        "prices",
+        fields=(model.Field("kind", "kind"),),
+        metrics=(
+            model.Metric("mean_price", "{total} / {n}", states=mean),
+            model.Metric("mean_of_all", "{total} / {n}", states=mean, grand_total=True),
+            model.Metric("highest", "{top}", states={"top": model.State("MAX(price)", "MAX")}, grand_total=True),
+            model.Metric("rows", "COUNT(*)"),
+            model.Metric("rows_of_all", "COUNT(*)", grand_total=True),
+        ),
+    )
+    made = model.SemanticModel("m", (table,))
+
+    def ask(*measures):
+        return model.metric_query(made, {"prices": spark.read.parquet(f"{scratch}/prices")}, "prices", list(measures), by=["kind"])
+
+    found = sorted(map(tuple, ask("mean_price", "mean_of_all", "highest", "rows", "rows_of_all").collect()), key=str)
+    assert found == [("a", 1.5, 3.0, 6.0, 2, 5), ("b", 6.0, 3.0, 6.0, 1, 5), (None, 3.0, 3.0, 6.0, 2, 5)]
+    once = ask("mean_price", "mean_of_all", "rows")
+    once.collect()
+    # The total reads what the groups were made from, not the files.
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    assert "ReusedExchange" in once._jdf.queryExecution().explainString(mode)

@@ -6,6 +6,7 @@ returns a lazy DataFrame over those tables; nothing is collected.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from positra.metrics import model
 from positra.metrics import positions as positions_model
 from positra.operators import links
-from positra.plans import audits, build, exports, history, holders, holdings, reconcile, repair, reports, tags, upkeep
+from positra.plans import audits, bridge, build, collateral, consolidate, exports, extracts, history, holders, holdings, reconcile, repair, reports, tags, upkeep
 from positra.plans.warehouse import Warehouse
 from positra.quality import checks, drift, prices
 from positra.quality import report as qreport
@@ -26,6 +27,7 @@ from positra.streaming import ingest
 from positra.streaming import scoring as stream_scoring
 
 
+log = logging.getLogger(__name__)
 LAST_BUILD = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
@@ -36,49 +38,83 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
 # ------------------------------------------------------------------ bronze
 
 
-def custodian_feed_load(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).custodian_load
+def _loaded(spark: SparkSession, root: str, spec: feeds.FeedSpec, out: str | None) -> DataFrame:
+    """Replace the raw table in ``out`` (a new folder if not given) with the valid rows of a feed, keep the others beside them with
+    their reasons, log both counts, and return the table."""
+    result = feeds.load_feed(_wh(spark, root).raw(spec), spec, out or work_dir(spark, spec.table))
+    log.info("%s: %d rows loaded, %d quarantined in %s", result.feed, result.rows_loaded, result.rows_quarantined, result.table_path)
+    return feeds.loaded_rows(spark, result.table_path, spec)
 
 
-def oms_feed_load(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).oms_load
+def custodian_feed_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _loaded(spark, root, feeds.CUSTODIAN, out)
 
 
-def fund_feed_load(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fund_load
+def oms_feed_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _loaded(spark, root, feeds.OMS, out)
+
+
+def fund_feed_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _loaded(spark, root, feeds.FUND, out)
 
 
 # ------------------------------------------------------------------ tiers
 
 
-def silver_positions(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).silver
+def _written(df: DataFrame, name: str, out: str | None, partition_by: list[str] | None = None) -> DataFrame:
+    """``df`` written to ``out`` (a new folder if not given) and read back."""
+    path = out or work_dir(df.sparkSession, name)
+    build.write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
 
+def silver_positions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(_wh(spark, root).silver, "silver_positions", out, ["position_date", "source_system"])
 
-def naive_gold_positions(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).naive_gold_positions
 
+def naive_gold_positions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(_wh(spark, root).naive_gold_positions, "naive_gold_positions", out, ["position_date"])
 
-def dim_account(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).dim_account
 
+def dim_account(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(_wh(spark, root).dim_account, "dim_account", out)
 
-def dim_security(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).dim_security
 
+def dim_security(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(_wh(spark, root).dim_security, "dim_security", out)
 
-def gold_positions(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).gold_positions
 
+def gold_positions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(_wh(spark, root).gold_positions, "gold_positions", out, ["position_date"])
 
-def gold_trade_lots(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).gold_trade_lots
+
+def gold_trade_lots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _written(_wh(spark, root).gold_trade_lots, "gold_trade_lots", out)
 
 
 def gold_positions_fund(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).gold_positions_fund
 
 
+def consolidated_positions(
+    spark: SparkSession, root: str, out: str | None = None, trust: tuple[str, ...] = consolidate.TRUST
+) -> DataFrame:
+    """One position per holding from the first source in ``trust`` that has it, written to ``out`` (a new folder if not given)."""
+    wh = _wh(spark, root)
+    lots = consolidate.lot_positions(wh.gold_trade_lots)
+    sources = {"custodian": wh.gold_positions, "fund": wh.gold_positions_fund, "oms": lots}
+    held = _written(consolidate.held_positions(sources, trust), "held", None)
+    return _written(consolidate.consolidated_positions(held), "consolidated_positions", out, ["position_date"])
+
+
+def deidentified_positions(
+    spark: SparkSession, root: str, out: str | None = None, clearance: str = "internal", secret: bytes | None = None
+) -> DataFrame:
+    """The governed positions with tokens for accounts and without figures above ``clearance``, written to ``out`` (a new folder if not given)."""
+    wh = _wh(spark, root)
+    return _written(extracts.deidentified_positions(wh.gold_positions, wh.dim_security, clearance, secret), "extract", out)
+
+
 def feed_lot_rollup(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).feed_lot_rollup
 
@@ -218,6 +254,13 @@ def stale_prices(spark: SparkSession, root: str) -> DataFrame:
     return prices.stale_prices(tables.read("vendor_closes"), tables.read("security_master"))
 
 
+def close_price_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One price per security and snapshot from the vendor's closes, completed and written to ``out`` (a new folder if not given)."""
+    wh = _wh(spark, root)
+    completed = prices.complete_closes(wh.tables.read("vendor_closes"), wh.security_master, wh.custodian_load)
+    return _written(completed, "closes", out, ["price_date"])
+
+
 def incremental_feed_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the feed files that ``out`` (a new folder if not given) doesn't have yet."""
     wh = _wh(spark, root)
@@ -488,6 +531,18 @@ def tax_loss_harvest(spark: SparkSession, root: str, position_date: str = holdin
     return holdings.tax_loss_harvest(tables.read("book_lots"), tables.read("security_prices"), position_date)
 
 
+def value_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Why the integrated table's value differs from the true one, step by step."""
+    wh = _wh(spark, root)
+    return bridge.value_bridge(wh.silver, wh.canonical_positions, wh.account_master, wh.security_master)
+
+
+def collateral_pools(spark: SparkSession, root: str, position_date: str = holdings.SNAPSHOT) -> DataFrame:
+    """Accounts tied together by collateral links, with the derivatives and the cash of each pool."""
+    wh = _wh(spark, root)
+    return collateral.collateral_pools(wh.tables.read("account_links"), wh.account_master, wh.canonical_positions, position_date)
+
+
 def grain_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.grain_audit(_wh(spark, root).silver)
 

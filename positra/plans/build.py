@@ -89,7 +89,7 @@ class StoredWarehouse(Warehouse):
         return self._read("gold", "gold_trade_lots", self._built.gold_trade_lots)
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     if partition_by:
         # Rows of one partition come together first, or every task would add a small file to each;
         # Spark splits a partition that is too large for one task.
@@ -129,30 +129,30 @@ def build_all_tiers(
 
     stored = StoredWarehouse(spark, source_root, layout)
     silver = tiers.silver_positions(stored.custodian_load, stored.oms_load, stored.fund_load, src.security_stub)
-    _write(silver, layout.path("silver", "silver_positions"), ["position_date", "source_system"])
+    write_table(silver, layout.path("silver", "silver_positions"), ["position_date", "source_system"])
 
     dims = {"dim_account": src.dim_account, "dim_security": src.dim_security}
     for tier in ("gold_naive", "gold"):
         for name, df in dims.items():
-            _write(tag_columns(df) if tier == "gold" else df, layout.path(tier, name))
-    _write(
+            write_table(tag_columns(df) if tier == "gold" else df, layout.path(tier, name))
+    write_table(
         tiers.naive_gold_positions(stored.silver, src.account_master, src.security_master),
         layout.path("gold_naive", "naive_gold_positions"),
         ["position_date"],
     )
-    _write(
+    write_table(
         tag_columns(tiers.gold_positions(stored.silver, src.account_master, src.security_master, authority)),
         layout.path("gold", "gold_positions"),
         ["position_date"],
     )
-    _write(
+    write_table(
         tag_columns(tiers.gold_trade_lots(stored.silver, src.account_master, src.security_master)),
         layout.path("gold", "gold_trade_lots"),
     )
     report = quality_report(stored)
     if fail_on_quality:
         path = layout.path("quality", "report")
-        _write(report, path)
+        write_table(report, path)
         report = enforce(spark.read.schema(report.schema).parquet(path))
     make_current(spark, out_root, version)
     return stored, report

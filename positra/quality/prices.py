@@ -1,4 +1,4 @@
-"""Closes that are missing or haven't moved, to be looked at before positions are valued."""
+"""Closes that are missing or haven't moved, and their completion into one price per security and snapshot."""
 
 from __future__ import annotations
 
@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def stale_prices(closes: DataFrame, securities: DataFrame) -> DataFrame:
-    """One row for each security and snapshot date whose close is missing or equals the one before.
-
-    Every security of either table is looked up on every date that ``closes`` has; there is one such
-    date for each snapshot, so the dates are few.
-    """
+def closes_with_previous(closes: DataFrame, securities: DataFrame) -> DataFrame:
+    """Every security of either table on every snapshot date: its close, the one before with its date, and ``status``: 'missing',
+    'unchanged' or NULL. There is one date for each snapshot, so the dates are few."""
     dates = [r[0] for r in closes.select("price_date").distinct().orderBy("price_date").collect() if r[0]]
     if not dates:
         dates_column = F.array().cast("array<date>")
@@ -29,6 +26,34 @@ def stale_prices(closes: DataFrame, securities: DataFrame) -> DataFrame:
         }
     )
     status = F.when(F.col("close_price").isNull(), "missing").when(F.col("close_price") == F.col("previous_close"), "unchanged")
-    return every.withColumn("status", status).filter("status IS NOT NULL").select(
+    return every.withColumn("status", status)
+
+
+def stale_prices(closes: DataFrame, securities: DataFrame) -> DataFrame:
+    """One row for each security and snapshot date whose close is missing or equals the one before."""
+    return closes_with_previous(closes, securities).filter("status IS NOT NULL").select(
         "security_id", "price_date", "status", "close_price", "previous_close", "previous_date"
     )
+
+
+def custodian_prices(custodian_load: DataFrame, securities: DataFrame) -> DataFrame:
+    """The custodian's price per security and date: the one on most rows, then the highest."""
+    counted = custodian_load.groupBy("SEC_CUSIP", "AS_OF_DT", "MKT_PRC").agg(F.count("*").alias("n"))
+    usual = counted.groupBy("SEC_CUSIP", "AS_OF_DT").agg(F.max_by("MKT_PRC", F.struct("n", "MKT_PRC")).alias("custodian_price"))
+    cusips = securities.select("security_id", F.col("cusip").alias("SEC_CUSIP"))
+    return usual.join(cusips, "SEC_CUSIP").select("security_id", F.col("AS_OF_DT").alias("price_date"), "custodian_price")
+
+
+def complete_closes(closes: DataFrame, securities: DataFrame, custodian_load: DataFrame) -> DataFrame:
+    """One price per security and snapshot date, and its ``origin``. A stale close gives way to the custodian's price. Without one, an unchanged
+    close stands, and a missing one is carried over from the snapshot before. Later prices never fill earlier dates."""
+    every = closes_with_previous(closes, securities)
+    every = every.join(custodian_prices(custodian_load, securities), ["security_id", "price_date"], "left")
+    replaced = F.col("status").isNotNull() & F.col("custodian_price").isNotNull()
+    priced = every.withColumn("price", F.when(replaced, F.col("custodian_price")).otherwise(F.col("close_price")))
+    so_far = Window.partitionBy("security_id").orderBy("price_date")
+    carried = F.last("price", ignorenulls=True).over(so_far)
+    origin = F.when(replaced, "custodian").when(F.col("price").isNotNull(), "vendor").when(F.col("filled").isNotNull(), "carried").otherwise("none")
+    return priced.withColumn("filled", carried).select(
+        "security_id", "price_date", F.col("filled").cast("decimal(18,4)").alias("close_price"), origin.alias("origin")
+    )

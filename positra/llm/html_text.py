@@ -8,9 +8,13 @@ numbers and indented by depth, preformatted text as it is, and the columns of ta
 Hidden are the page's head, scripts, styles and other content that browsers don't show, and
 elements that are hidden by attribute or inline style.
 
-Defined results: a null page gives a null text, an empty one an empty text; tags that are broken
-or never closed end with the page; repeated rows get equal texts; other columns are kept, one
-named text is replaced.
+Only short cells of one line are aligned; a wider one stands on lines of its own. Cells that span columns move those after
+them, while ``rowspan`` is not followed. Time and output grow in proportion to the page: indents end at
+``MOST_INDENT`` columns, and tables within more than ``MOST_TABLES`` others are written cell by cell.
+
+Defined results: a null page gives a null text, an empty one an empty text; elements that are never closed end with the
+page, and so does a tag that never ends; a quote that is never closed ends with its tag; repeated rows get equal texts;
+other columns are kept, one named text is replaced.
 """
 
 from __future__ import annotations
@@ -53,8 +57,13 @@ ENDS = {name: (_names(a), _names(b)) for name, (a, b) in ENDS.items()}
 ENDS_PARAGRAPH = BLOCKS - _names("html body tr caption li dt dd option optgroup legend summary") | {"li", "dt", "dd"}
 KEEPS_PARAGRAPH = _names("td th caption button table")
 
+WIDE = 40  # characters from which a cell isn't aligned
+MOST_INDENT = 40
+MOST_TABLES = 5
+
+# Every part is read once: what a repetition took is never given back.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|[^<]+|<", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+)>|[^<]++|<", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']\S*)))?")
 _HIDING = re.compile(r"(?:\A|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
@@ -70,7 +79,7 @@ def attributes_of(tag: str) -> dict[str, str]:
 
 
 class Node:
-    __slots__ = ("name", "hidden", "children", "start")
+    __slots__ = ("name", "hidden", "children", "start", "columns")
 
     def __init__(self, name: str, tag: str = ""):
         self.name, self.children = name, []
@@ -78,26 +87,32 @@ class Node:
         self.hidden = name in UNSEEN or "hidden" in attributes or bool(_HIDING.search(attributes.get("style", "")))
         found = re.match(r"\s*(-?\d{1,9})", attributes.get("start", "")) if name == "ol" else None
         self.start = int(found[1]) if found else 1
+        span = re.match(r"\s*(\d{1,4})", attributes.get("colspan", ""))
+        self.columns = min(max(int(span[1]), 1), 1000) if span else 1
 
 
 def parse(html: str) -> Node:
     """The tree of a page; children are nodes and texts."""
     root = Node("#page")
     stack, at = [root], 0
-    last_tag = html.rfind(">")
-
-    def close(names: frozenset[str], limits: frozenset[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].name in names:
-                del stack[depth:]
-                if stack[-1].name in names:
-                    close(names, limits)
-                return
-            if stack[depth].name in limits:
-                return
+    open_at: dict[str, list[int]] = {}  # places in the stack of each name
+
+    def close(names: frozenset[str], limits: frozenset[str], again: bool = True) -> bool:
+        """Ends the last open element with one of ``names``, unless one of ``limits`` was opened after it. With ``again``, also those
+        of the names that directly hold it. False if there was none to end."""
+        deepest = lambda some: max((open_at[n][-1] for n in some if open_at.get(n)), default=0)
+        depth = deepest(names)
+        if not depth or depth < deepest(limits - names):
+            return False
+        while again and stack[depth - 1].name in names:
+            depth -= 1
+        for node in reversed(stack[depth:]):
+            open_at[node.name].pop()
+        del stack[depth:]
+        return True
 
     while token := _TOKEN.match(html, at):
-        if at > last_tag and token[0] == "<" and html[at + 1 : at + 2].isalpha():
+        if token[0] == "<" and (html[at + 1 : at + 2].isalpha() or html[at + 1 : at + 2] == "/" and html[at + 2 : at + 3].isalpha()):
             break  # a tag that never ends
         at = token.end()
         name = token[2].lower() if token[2] else ""
@@ -105,7 +120,9 @@ def parse(html: str) -> Node:
             if token[0][:2] not in ("<!", "<?"):
                 stack[-1].children.append(unescape(token[0]))
         elif token[1]:
-            close(frozenset((name,)), KEEPS_PARAGRAPH - {name} if name not in ("table", "body", "html") else frozenset())
+            limits = KEEPS_PARAGRAPH - {name} if name not in ("table", "body", "html") else frozenset()
+            if not close(frozenset((name,)), limits, again=False) and name == "p":
+                stack[-1].children.append(Node("p"))  # an end tag alone is an empty paragraph
         else:
             if name in ENDS_PARAGRAPH:
                 close(frozenset({"p"}), KEEPS_PARAGRAPH)
@@ -114,10 +131,11 @@ def parse(html: str) -> Node:
             node = Node(name, token[3])
             stack[-1].children.append(node)
             if name in RAW:
-                end = re.compile(rf"</{re.escape(name)}\b[^>]*>|\Z", re.I).search(html, at)
+                end = re.compile(rf"</{re.escape(name)}\b[^>]*+>?|\Z", re.I).search(html, at)
                 node.children.append(unescape(html[at : end.start()]))
                 at = end.end()
             elif name not in VOID:
+                open_at.setdefault(name, []).append(len(stack))
                 stack.append(node)
     return root
 
@@ -144,7 +162,7 @@ class Writer:
         if self.lines:
             self.lines += [""] * self.gap
         self.gap = 0
-        indent = " " * self.indent
+        indent = " " * min(self.indent, MOST_INDENT)
         self.line.append(indent[: -len(self.lead)] + self.lead if self.lead and self.indent else indent)
         self.lead = ""
 
@@ -171,17 +189,36 @@ class Writer:
         return self.lines
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Lines of a table whose cells are lists of lines, with equally wide columns."""
-    widths = [0] * max(map(len, rows), default=0)
+def aligned(rows: list[list[tuple[int, list[str]]]]) -> list[str]:
+    """Lines of a table whose cells are their number of columns and their lines. Short cells stand in equally wide columns."""
+    widths: dict[int, int] = {}
     for row in rows:
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], *map(len, cell), 0)
+        column = 0
+        for columns, lines in row:
+            if columns == len(lines) == 1 and len(lines[0]) <= WIDE:
+                widths[column] = max(widths.get(column, 0), len(lines[0]))
+            column += columns
+    starts, start = {}, 0
+    for column in sorted(widths):
+        starts[column] = start
+        start += widths[column] + 2
     out = []
     for row in rows:
-        for n in range(max(map(len, row), default=0)):
-            cells = [cell[n] if n < len(cell) else "" for cell in row]
-            out.append("  ".join(c.ljust(w) for c, w in zip(cells, widths)).rstrip(" "))
+        column, line = 0, ""
+        for columns, lines in row:
+            if len(lines) > 1 or lines and len(lines[0]) > WIDE:
+                out += [line, *lines] if line else lines
+                line = ""
+            elif lines:
+                place = starts.get(column, 0)
+                if line and place < len(line) + 2 or place > len(line) + 5 * WIDE:
+                    # There is no room left, or so much that filling it would take more than the text.
+                    out += [line] if line else []
+                    line = ""
+                    place = min(place, 5 * WIDE)
+                line = line.ljust(place) + lines[0]
+            column += columns
+        out += [line] if line else []
     return out
 
 
@@ -192,6 +229,7 @@ def render(html: str | None) -> str | None:
     out, preformatted = Writer(), 0
     lists: list[list] = []  # of each open list: its next number, or None for bullets
     tables: list[tuple[Writer, list]] = []  # of each open table: what it stands in, and its rows
+    inner = 0  # open tables that are written cell by cell
     cells: list[Writer] = []
     todo: list[tuple[Node | str, bool]] = [(parse(html), True)]
     while todo:
@@ -209,6 +247,8 @@ def render(html: str | None) -> str | None:
             if not out.line:
                 out._open()
             out.end_line()
+        elif name in ("td", "th") and inner:
+            out.end_line()
         elif name in ("td", "th") and tables:
             if begins:
                 cells.append(out)
@@ -216,8 +256,8 @@ def render(html: str | None) -> str | None:
             else:
                 lines, out = out.done(), cells.pop()
                 tables[-1][1] or tables[-1][1].append([])
-                tables[-1][1][-1].append(lines)
-        elif name == "tr" and tables:
+                tables[-1][1][-1].append((node.columns, lines))
+        elif name == "tr" and tables and not inner:
             if begins:
                 tables[-1][1].append([])
         elif name in BLOCKS:
@@ -227,6 +267,8 @@ def render(html: str | None) -> str | None:
                 preformatted += step
             elif name in ("ul", "ol", "menu"):
                 lists.append([node.start if name == "ol" else None]) if begins else lists.pop()
+            elif name == "table" and (inner or begins and len(tables) >= MOST_TABLES):
+                inner += step
             elif name == "table":
                 if begins:
                     tables.append((out, []))

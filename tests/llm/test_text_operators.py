@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from positra.llm import chat, html_text, line_dedup, mixing, ngram_join, pieces, quality, toxicity, vector_groups
+from positra.llm import chat, html_text, line_dedup, mixing, ngram_join, pieces, quality, token_counts, toxicity, vector_groups
 from positra.llm.token_counts import TokenTotals
 
 DOC = "doc_id long, text string, source string, extra string"
@@ -162,6 +162,35 @@ def test_token_totals_follow_inserts_revisions_and_deletes(spark, scratch):
     assert [tuple(r) for r in totals.totals().collect()] == [("b", "en", "v", 2, 7)]
 
 
+def test_token_totals_after_a_failed_or_repeated_batch(spark, scratch):
+    schema = "doc_id long, source string, lang string, version string, n_tokens long, range string"
+    rows = [(k if k % 9 else None, "ab"[k % 2], None, "v", k, "a column named like one of the store") for k in range(50)]
+    batch = spark.createDataFrame(rows, schema)
+    totals = TokenTotals(spark, f"{scratch}/totals")
+    assert totals.totals().collect() == [] and totals.apply("none", batch.limit(0)) and totals.totals().collect() == []
+    # What a stopped run leaves at each step: entries, then totals, but no marker.
+    for kind in ("entries", "totals"):
+        batch.write.parquet(f"{scratch}/totals/batches/stopped/{kind}")
+        assert totals.totals().collect() == []
+    assert totals.apply("all / 1", batch) and not totals.apply("all / 1", batch)
+    expected = [(s, None, "v", 25, sum(k for k in range(50) if "ab"[k % 2] == s)) for s in "ab"]
+    assert sorted(map(tuple, totals.totals().collect())) == expected
+
+
+def test_tokens_are_counted_with_long_white_space(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], f"{token_counts.VERSION}.tiktoken")
+    texts = [None, "", "a b", "a" + " " * 1_000_000 + "b", "\n" * 1_000_001, "it's " * 1000]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "id int, text string")
+    found = [r[0] for r in docs.select(token_counts.token_count(spark, "text", ranks)).collect()]
+    assert found == [0, 0, 2, 1_000_001, 500_001, 2001]
+
+    encoding, whole = (token_counts.tiktoken_encoding(ranks, pattern) for pattern in (token_counts.PATTERN, r"[\s\S]+"))
+    rng = random.Random(8)
+    for _ in range(2000):
+        text = "".join(rng.choices("ab \n\t\x1c.'s", weights=[1, 1, 6, 3, 1, 1, 1, 1, 1], k=30))
+        assert token_counts.tokens_of(text, encoding, whole, longest=3) == len(encoding.encode_ordinary(text))
+
+
 def test_pages_keep_visible_text_and_layout():
     page = (
         "<title>no</title><h1>A &amp; B</h1><p>one<p>two <b>bold</b><div hidden>no</div><ul><li>x<li>y<ol start=3><li>z</ol></ul>"

@@ -47,9 +47,10 @@ def deidentified_positions(
     """``positions`` with a token for each account, and without the figures above ``clearance``. An account has the same token wherever the
     ``secret`` is the same. Without one, a new secret is drawn and forgotten, so tokens can't be followed from one extract to the next."""
     allowed = CLEARANCES[: CLEARANCES.index(clearance.lower()) + 1]
-    # The keys come as a row, since a literal would show in logged plans.
-    keys = positions.sparkSession.createDataFrame([padded_keys(secret or secrets.token_bytes(32))], "_inner binary, _outer binary")
-    rows = positions.crossJoin(F.broadcast(keys)).withColumn("account_token", keyed_token(F.col("account_id"), F.col("_inner"), F.col("_outer")))
+    # The keys come from a row of their own, since a literal would show in logged plans.
+    keys = positions.sparkSession.createDataFrame([padded_keys(secret or secrets.token_bytes(32))], "inner binary, outer binary")
+    inner, outer = (keys.select(side).scalar() for side in ("inner", "outer"))
+    rows = positions.withColumn("account_token", keyed_token(F.col("account_id"), inner, outer))
     rows = resolve_key(rows, dim_security, "security_id", "security_id", {"cusip": "cusip", "isin": "isin", "ticker": "ticker"}, how="left")
     types = dict(rows.dtypes)
     hidden = {c for c in EXTRACT_COLUMNS if SENSITIVITY.get(c, "public") not in allowed}

@@ -43,7 +43,7 @@ def stored_profiles(spark: SparkSession, path: str) -> DataFrame:
 def drift(found: DataFrame, rows_limit: float = ROWS_LIMIT, share_limit: float = SHARE_LIMIT) -> DataFrame:
     """Each measure of ``found`` (profiles) beside that of the source's last good date, and whether it is within its limit. A source
     without rows on a date has zeros there. Profiles have one row per source and snapshot, so those of a source fit one task."""
-    dates = found.agg(F.collect_set("position_date").alias("dates"))
+    dates = found.agg(F.collect_set("position_date")).scalar()
     per_source = found.groupBy("source_system").agg(
         F.min("position_date").alias("first"),
         F.map_from_entries(F.collect_list(F.struct("position_date", "measures"))).alias("known"),
@@ -68,7 +68,7 @@ def drift(found: DataFrame, rows_limit: float = ROWS_LIMIT, share_limit: float =
 
     start = F.struct(F.lit(None).cast("array<double>").alias("good"), F.array().cast(JUDGED).alias("out"))
     later = F.filter(F.array_sort("dates"), lambda d: d >= F.col("first"))
-    days = per_source.crossJoin(F.broadcast(dates)).select("source_system", F.transform(later, day).alias("days"))
+    days = per_source.withColumn("dates", dates).select("source_system", F.transform(later, day).alias("days"))
     each = days.select("source_system", F.inline(F.aggregate("days", start, judged, lambda state: state["out"])))
     each = each.withColumn("good", F.coalesce("good", F.array(*[F.lit(None).cast("double") for _ in MEASURES])))
     names = F.array(*[F.lit(m) for m in MEASURES]).alias("measure")

@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import shutil
 
 import duckdb
 import numpy as np
@@ -21,6 +22,15 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def copy_tables(folder: str, target: str, without: str | None = None) -> None:
+    """Copy the table files of ``folder`` to ``target``, a new folder, but for the table ``without``. The copies can be changed, whatever the
+    modes of the originals."""
+    os.makedirs(target)
+    for name in os.listdir(folder):
+        if name != f"{without}.parquet":
+            shutil.copyfile(os.path.join(folder, name), os.path.join(target, name))
+
+
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

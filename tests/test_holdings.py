@@ -3,10 +3,9 @@ feed. All values are made up for the tests."""
 
 import datetime as dt
 import os
-import shutil
 from decimal import Decimal
 
-from compare import data_dir
+from compare import copy_tables, data_dir
 from positra import jobs
 from positra.plans import build, holdings
 from positra.plans.warehouse import Warehouse
@@ -73,7 +72,7 @@ def test_benchmark_runs_are_kept_side_by_side(spark, scratch):
 
 def test_build_and_ingest_survive_an_empty_feed(spark, scratch):
     root = scratch + "/tables"
-    shutil.copytree(data_dir("sf0.001"), root, ignore=lambda _, names: [n for n in names if n.startswith("fund_positions")])
+    copy_tables(data_dir("sf0.001"), root, without="fund_positions")
     spark.read.parquet(data_dir("sf0.001") + "/fund_positions.parquet").limit(0).write.parquet(os.path.join(root, "fund_positions.parquet"))
     stored, report = build.build_all_tiers(spark, root, scratch + "/out")
     assert stored.naive_gold_positions.count() == 0 and stored.gold_positions.count() > 0 and report.count() > 0

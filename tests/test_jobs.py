@@ -1,14 +1,13 @@
 """Jobs that write: reruns on one folder, failures that leave the last good tables, and exports."""
 
 import os
-import shutil
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from builders import custodian_row, oms_row, raw_feed
-from compare import data_dir, diff_multisets
+from compare import copy_tables, data_dir, diff_multisets
 from positra import jobs
 from positra.plans import build, exports, tags
 from positra.plans.warehouse import Warehouse
@@ -46,8 +45,7 @@ def test_a_rerun_replaces_the_rows_of_its_own_run(spark, scratch):
 
 def test_a_failed_build_leaves_the_last_good_tiers(spark, scratch):
     root, out = scratch + "/tables", scratch + "/out"
-    shutil.copytree(data_dir("sf0.001"), root)
-    os.chmod(root, 0o755)
+    copy_tables(data_dir("sf0.001"), root)
     build.build_all_tiers(spark, root, out)
     before = build.current_build(spark, root, out).gold_positions.collect()
     with pytest.raises(QualityFailure):

@@ -1,12 +1,13 @@
 """Tier builds on hand-built inputs: lookups, fan-out, authority and roll-ups."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from builders import accounts, custodian_row, empty_load, fund_row, load, oms_row, securities, stub
-from positra.plans import tiers
+from positra.plans import tiers, truth
 from positra.sources import feeds
 
 
@@ -167,3 +168,11 @@ def test_loss_threshold_is_strict_and_null_never_qualifies(spark, masters):
     )
     out = reports.loss_positions(gold, tiers.dim_account(acc), tiers.dim_security(sec)).collect()
     assert [r["unrealized_gain_loss"] for r in out] == [Decimal("-10000.01")]
+
+
+def test_a_share_of_no_rows_is_null(spark):
+    held = [("A", "S1", dt.date(2024, 12, 31), Decimal(1), Decimal(10), Decimal(5), Decimal(5))]
+    names = "account_id string, security_id string, position_date date, quantity decimal(18,4), market_value decimal(18,2), cost_basis decimal(18,2), unrealized_gain_loss decimal(18,2)"
+    values = truth.truth_values(spark.createDataFrame(held, names), securities(spark, [("S1", "C", "I", "T", "Equity")]))
+    found = {r["question_id"]: r["ground_truth"] for r in values.collect()}
+    assert found["Q07"] is None and found["Q09"] is None and found["Q03"] == 10 and found["Q10"] == 0

@@ -5,6 +5,7 @@ import pytest
 
 from compare import data_dir
 from positra import jobs
+from positra.plans.warehouse import Warehouse
 
 # Jobs that write or stream as part of running; their plans are checked through their parts.
 SIDE_EFFECTS = {
@@ -38,8 +39,16 @@ def test_account_filter_and_pruning_reach_the_scan(spark):
 
 
 def test_governed_facts_do_not_read_the_stub_master(spark):
-    for job in (jobs.gold_positions, jobs.gold_trade_lots, jobs.gold_positions_fund):
-        assert "security_master_id" not in plan_text(job(spark, data_dir("sf0.001")))
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    for fact in (wh.gold_positions, wh.gold_trade_lots, wh.gold_positions_fund):
+        assert "security_master_id" not in plan_text(fact)
+
+
+def test_tables_that_jobs_write_are_built_without_nested_loops(spark):
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    for table in (wh.custodian_load, wh.silver, wh.naive_gold_positions, wh.gold_positions, wh.gold_trade_lots):
+        plan = plan_text(table)
+        assert not any(bad in plan for bad in ("EvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"))
 
 
 def test_shares_read_each_feed_once(spark):

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from positra.llm import chat, html_text, line_dedup, mixing, ngram_join, pieces, quality, token_counts, toxicity, vector_groups
@@ -76,6 +77,17 @@ def test_quality_rejects_symbols_and_keeps_clean_texts(spark):
     assert quality.judged(docs, labels.limit(0)).filter("kept").count() == 180
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    """The bad documents come last when ids are ordered by their hash, after 20,000 good ones."""
+    ids = [r["id"] for r in spark.range(20_100).orderBy(F.xxhash64("id")).collect()]
+    bad = spark.createDataFrame([(k,) for k in ids[-100:]], "doc_id long").withColumn("gap", F.lit("### "))
+    words = "transform(sequence(1, 30), k -> translate(left(md5(concat(doc_id, ' ', k)), 3 + k % 4), '0123456789', 'ghijklmnop'))"
+    docs = spark.range(20_100).withColumnRenamed("id", "doc_id").join(bad, "doc_id", "left")
+    docs = docs.selectExpr("doc_id", f"array_join({words}, coalesce(gap, ' ')) text", "int(gap IS NULL) quality")
+    rejected = {r["doc_id"] for r in quality.judged(docs.select("doc_id", "text"), docs.select("doc_id", "quality")).filter("NOT kept").collect()}
+    assert rejected >= set(ids[-100:]) and len(rejected) <= 140
+
+
 def test_mix_meets_targets_and_repeats_texts(spark):
     rng = random.Random(2)
     rows = [(k, invented(rng, rng.randint(1, 40)), rng.choice(["a", "a", "b", None]), "x") for k in range(300)]

@@ -350,7 +350,7 @@ def scored_run_write(spark: SparkSession, root: str, runs_path: str | None = Non
     scored = answers.scored_run(wh.tables.read("tier_answers"), wh.questions, wh.ground_truth)
     path = runs_path or work_dir(spark, "scored_runs")
     results.write_scored_run(scored, path)
-    return results.read_runs(spark, path).select(*scored.columns)
+    return results.read_runs(spark, path, scored.schema).select(*scored.columns)
 
 
 def answer_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -81,25 +81,23 @@ def score_columns(value: Column, truth: Column, result_type: Column, error: Colu
     return status, F.when(graded, compared), F.when(graded, variance)
 
 
-def score_answers(answers: DataFrame, questions: DataFrame, truth: DataFrame) -> DataFrame:
-    """One row per answer: answer_id, run_id, tier, question_id, status, value, ground_truth,
-    variance. Truth and questions are small; the answers side is never collected."""
-    qs = questions.select("question_id", "result_type")
+def _graded(answers: DataFrame, questions: DataFrame, truth: DataFrame) -> DataFrame:
+    """``answers`` with the columns of ``questions``, ground_truth, status, value and variance. Truth and
+    questions are small and go to the answers, which stay where they are."""
     gt = truth.select("question_id", "ground_truth")
-    joined = answers.join(qs, "question_id", "left").join(gt, "question_id", "left")
+    joined = answers.join(F.broadcast(questions), "question_id", "left").join(F.broadcast(gt), "question_id", "left")
     value = F.when(F.col("answer_rows").isNotNull(), answer_value(F.col("answer_rows"), F.col("result_type")))
     status, graded_value, variance = score_columns(
         value, F.col("ground_truth"), F.col("result_type"), F.col("error"), F.col("answer_rows")
     )
-    return joined.select(
-        "answer_id",
-        "run_id",
-        "tier",
-        "question_id",
-        status.alias("status"),
-        graded_value.alias("value"),
-        "ground_truth",
-        variance.alias("variance"),
+    return joined.select("*", status.alias("status"), graded_value.alias("value"), variance.alias("variance"))
+
+
+def score_answers(answers: DataFrame, questions: DataFrame, truth: DataFrame) -> DataFrame:
+    """One row per answer: answer_id, run_id, tier, question_id, status, value, ground_truth,
+    variance."""
+    return _graded(answers, questions.select("question_id", "result_type"), truth).select(
+        "answer_id", "run_id", "tier", "question_id", "status", "value", "ground_truth", "variance"
     )
 
 
@@ -209,34 +207,28 @@ def failure_report(scored: DataFrame, questions: DataFrame) -> DataFrame:
 def scored_run(answers: DataFrame, questions: DataFrame, truth: DataFrame) -> DataFrame:
     """The long results table: one row per answer with the run, question, SQL, rows and
     error kept, plus status, variance and value."""
-    scored = score_answers(answers, questions, truth).select("answer_id", "status", "variance", "value")
     qs = questions.select(
         "question_id",
         F.col("question_text").alias("question"),
         F.col("defect_codes").alias("ambiguity_codes"),
         "result_type",
     )
-    return (
-        answers.join(qs, "question_id", "left")
-        .join(truth.select("question_id", "ground_truth"), "question_id", "left")
-        .join(scored, "answer_id")
-        .select(
-            "answer_id",
-            "run_id",
-            F.col("run_at").alias("run_timestamp"),
-            "tier",
-            "question_id",
-            "question",
-            "ambiguity_codes",
-            "result_type",
-            "ground_truth",
-            F.col("sql_text").alias("sql"),
-            F.col("answer_rows").alias("rows"),
-            "error",
-            "status",
-            "variance",
-            "value",
-        )
+    return _graded(answers, qs, truth).select(
+        "answer_id",
+        "run_id",
+        F.col("run_at").alias("run_timestamp"),
+        "tier",
+        "question_id",
+        "question",
+        "ambiguity_codes",
+        "result_type",
+        "ground_truth",
+        F.col("sql_text").alias("sql"),
+        F.col("answer_rows").alias("rows"),
+        "error",
+        "status",
+        "variance",
+        "value",
     )
 
 

@@ -12,17 +12,23 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_scored_run(scored: DataFrame, path: str) -> None:
+    """Replaces the runs in ``scored`` in the table at ``path``. The rows of one run come together first, or every
+    task would add a small file to each run; Spark splits a run that is too large for one task."""
     (
-        scored.write.mode("overwrite")
+        scored.hint("rebalance", "run_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        # Tasks move their own files to the staging folder, from which the finished runs are then taken.
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .partitionBy("run_id")
         .parquet(path)
     )
 
 
-def read_runs(spark: SparkSession, path: str) -> DataFrame:
-    """All stored runs. run_id stays text, also where the folder names look like numbers or dates."""
-    found = spark.read.parquet(path).schema
+def read_runs(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """All stored runs. run_id stays text, also where the folder names look like numbers or dates.
+    A known ``schema`` saves a look through all folders."""
+    found = schema or spark.read.parquet(path).schema
     schema = StructType([StructField("run_id", StringType()) if f.name == "run_id" else f for f in found])
     return spark.read.schema(schema).parquet(path)
 

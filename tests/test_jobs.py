@@ -43,6 +43,14 @@ def test_a_rerun_replaces_the_rows_of_its_own_run(spark, scratch):
     assert sorted((r["run_id"], r["answer_id"]) for r in results.read_runs(spark, path).collect()) == [("a", 4), ("b", 3)]
 
 
+def test_each_stored_run_has_one_file(spark, scratch):
+    """However many tasks score the answers. The rows are made up for the test."""
+    runs = spark.range(400, numPartitions=8).selectExpr("concat('run_', id % 20) run_id", "id answer_id")
+    results.write_scored_run(runs, scratch + "/runs")
+    stored = results.read_runs(spark, scratch + "/runs", runs.schema)
+    assert stored.count() == 400 and len(stored.inputFiles()) == 20
+
+
 def test_a_failed_build_leaves_the_last_good_tiers(spark, scratch):
     root, out = scratch + "/tables", scratch + "/out"
     copy_tables(data_dir("sf0.001"), root)

@@ -639,8 +639,9 @@ def rescore_stored_runs(spark: SparkSession, root: str) -> DataFrame:
     truth_path = f"{path}_truth"
     wh.ground_truth.write.parquet(truth_path)
     truth = spark.read.parquet(truth_path)
-    results.write_scored_run(answers.scored_run(wh.tables.read("tier_answers"), wh.questions, truth), path)
-    return results.rescore_stored(results.read_runs(spark, path), truth)
+    scored = answers.scored_run(wh.tables.read("tier_answers"), wh.questions, truth)
+    results.write_scored_run(scored, path)
+    return results.rescore_stored(results.read_runs(spark, path, scored.schema), truth)
 
 
 def check_landed_files(spark: SparkSession, root: str) -> DataFrame:

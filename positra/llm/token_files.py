@@ -93,13 +93,22 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [self.words(t) for t in texts]
         found = [list(map(self._known.get, some)) for some in words]
-        new = self._learned({w for some, ids in zip(words, found) if None in ids for w, i in zip(some, ids) if i is None})
-        for some, ids in zip(words, found):
-            if None in ids:
-                ids[:] = [new[w] if i is None else i for w, i in zip(some, ids)]
+        out = [_joined(ids) for ids in found]
+        missing = [k for k, ids in enumerate(out) if ids is None]
+        new = self._learned({w for k in missing for w, i in zip(words[k], found[k]) if i is None})
+        for k in missing:
+            out[k] = b"".join([new[w] if i is None else i for w, i in zip(words[k], found[k])])
         if len(self._known) < KNOWN_WORDS:
             self._known.update((w, ids) for w, ids in new.items() if len(w) < 50)
-        return [b"".join(ids) for ids in found]
+        return out
+
+
+def _joined(ids: list[bytes | None]) -> bytes | None:
+    """``ids`` in a row, or None if some are missing, which costs less to find out here than by a search."""
+    try:
+        return b"".join(ids)
+    except TypeError:
+        return None
 
 
 @cache

@@ -14,7 +14,7 @@ Row groups and pages have a set size, and Parquet's page index has the smallest
 So a reader of some columns, documents or positions fetches only the pages that have them:
 :func:`token_index` reads no ids, :func:`tokens_between` only those around the positions.
 
-Texts are cut at white space where the tokenizer cuts them too, so a word met before isn't encoded again.
+Texts are cut at white space and punctuation where the tokenizer cuts them too, so a word met before isn't encoded again.
 
 Defined results: null and empty texts have only the end id; a null document id comes first; rows that repeat an id
 are ordered by their texts; strings of special tokens are ordinary text; an empty table gives
@@ -31,6 +31,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,8 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 FILES = "part int, doc_id long, start long, n_tokens int, ids array<int>"
 KNOWN_WORDS = 1_200_000  # words that a worker remembers, about 200 MB
-JOINED_WORDS = 200
+JOINED_WORDS = 50
+PART_CHARS = 4_000_000  # of texts encoded at once; the more, the more of their words are the same
 
 # Unicode's white space, which Python's \s exceeds by some control characters.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -61,54 +63,63 @@ class WordEncoder:
         size = self._tokenizer.get_vocab_size()
         self._n_bytes = np.array([len(self._tokenizer.id_to_token(k) or "") for k in range(size)])
         self._known: dict[str, bytes] = {}
-        self._inner_space = re.compile(f"[{SPACE}][ \n](?![^{SPACE}])")
         self._words = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-        self._joinable = re.compile(f" [^{SPACE}]")
-
-    def words(self, text: str) -> list[str]:
-        """``text`` cut at places where the tokenizer always begins a new token: before a space or line break, unless it
-        lies inside a longer run of white space."""
-        if "\0" in text or self._inner_space.search(text):
-            return self._words.findall(text)
-        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<i4")
-
-    def _learned(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of new words. Those that begin with one space are encoded together, then told apart by their bytes."""
-        joined = [w for w in words if self._joinable.match(w)]
-        out = {w: self._ids(w).tobytes() for w in words.difference(joined)}
-        for first in range(0, len(joined), JOINED_WORDS):
-            some = joined[first : first + JOINED_WORDS]
-            ids = self._ids("".join(some))
-            ends = np.cumsum([len(w.encode()) for w in some], dtype=np.int64)
+        self._joinable = re.compile(f"[ \n]?[^{SPACE}]")
+
+    def words(self, texts: pa.Array) -> pa.ListArray:
+        """``texts`` cut at places where the tokenizer always begins a new token: before a space or line break, unless it
+        lies inside a longer run of white space, and between a letter or digit and a punctuation mark."""
+        if pc.any(pc.match_substring(texts, "\0")).as_py():
+            return pa.array([self._words.findall(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n")
+        long_space = pc.match_substring_regex(texts, f"[{SPACE}][ \n]([{SPACE}]|\\z)")
+        if pc.any(long_space).as_py():
+            # The last character of such a run belongs to what follows.
+            cut = pc.replace_substring_regex(texts.filter(long_space), f"([{SPACE}]*)([{SPACE}])([^{SPACE}])", "\0\\1\0\\2\\3")
+            marked = pc.replace_with_mask(marked, long_space, cut)
+        return pc.split_pattern(pc.replace_substring_regex(marked, r"([\pL\pN])([[:punct:]])", "\\1\0\\2"), "\0")
+
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array([k for e in encoded for k in e.ids], "<i4")
+
+    def _learned(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of new words. Most are encoded together, then told apart by their bytes."""
+        out = {w: self._ids([w]).tobytes() for w in words if not self._joinable.match(w)}
+        words = [w for w in words if w not in out]
+        for first in range(0, len(words), 20 * JOINED_WORDS):
+            some = words[first : first + 20 * JOINED_WORDS]
+            # A line break keeps a word apart from the one before, and is a token of its own.
+            apart = [w if w[0] in " \n" else "\n" + w for w in some]
+            ids = self._ids(["".join(apart[k : k + JOINED_WORDS]) for k in range(0, len(apart), JOINED_WORDS)])
+            ends = np.cumsum([len(w.encode()) for w in apart], dtype=np.int64)
             cuts = 4 * (np.searchsorted(np.cumsum(self._n_bytes[ids]), ends) + 1)
             packed, start = ids.tobytes(), 0
-            for word, cut in zip(some, cuts.tolist()):
-                out[word] = packed[start:cut]
+            for word, whole, cut in zip(some, apart, cuts.tolist()):
+                out[word] = packed[start + 4 * (len(whole) - len(word)) : cut]
                 start = cut
         return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [self.words(t) for t in texts]
-        found = [list(map(self._known.get, some)) for some in words]
-        out = [_joined(ids) for ids in found]
-        missing = [k for k, ids in enumerate(out) if ids is None]
-        new = self._learned({w for k in missing for w, i in zip(words[k], found[k]) if i is None})
-        for k in missing:
-            out[k] = b"".join([new[w] if i is None else i for w, i in zip(words[k], found[k])])
-        if len(self._known) < KNOWN_WORDS:
-            self._known.update((w, ids) for w, ids in new.items() if len(w) < 50)
-        return out
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
+        """Ids of each text. Every different word is looked up once, however often ``texts`` have it."""
+        words = self.words(pa.array(texts, pa.string()))
+        places = words.values.dictionary_encode()
+        different = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._known.get, different))
+        new = self._learned([w for w, ids in zip(different, found) if ids is None])
+        if new:
+            found = [new[w] if ids is None else ids for w, ids in zip(different, found)]
+            if len(self._known) < KNOWN_WORDS:
+                self._known.update((w, ids) for w, ids in new.items() if len(w) < 50)
+        ids = _lists(found).take(places.indices)
+        ends = ids.offsets.to_numpy()[words.offsets.to_numpy()].tolist()
+        return [ids.values.to_numpy()[a:b].tobytes() for a, b in zip(ends, ends[1:])]
 
 
-def _joined(ids: list[bytes | None]) -> bytes | None:
-    """``ids`` in a row, or None if some are missing, which costs less to find out here than by a search."""
-    try:
-        return b"".join(ids)
-    except TypeError:
-        return None
+def _lists(packed: list[bytes]) -> pa.ListArray:
+    """Packed 32-bit ids as lists."""
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
 
 @cache
@@ -120,7 +131,7 @@ def word_encoder(definition: bytes) -> WordEncoder:
 def _ids_batch(part: int, doc_ids: pa.Array, texts: list[bytes], start: int) -> pa.RecordBatch:
     sizes = np.array([len(t) // 4 for t in texts], np.int64)
     ends = np.cumsum(sizes)
-    ids = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(np.frombuffer(b"".join(texts), "<i4")))
+    ids = _lists(texts)
     numbers = [np.full(len(texts), part, np.int32), start + ends - sizes, sizes.astype(np.int32)]
     part, start, sizes = map(pa.array, numbers)
     return pa.RecordBatch.from_arrays([part, doc_ids, start, sizes, ids], ["part", "doc_id", "start", "n_tokens", "ids"])
@@ -137,9 +148,8 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = word_encoder(definition.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for some in parts(batch["text"]):
-                texts = [t or "" for t in batch["text"][some].to_pylist()]
-                ids = [packed + end for packed in encoder.encode(texts)]
+            for some in parts(batch["text"], PART_CHARS):
+                ids = [packed + end for packed in encoder.encode(batch["text"][some].fill_null(""))]
                 yield _ids_batch(part, batch["doc_id"][some], ids, start)
                 start += sum(map(len, ids)) // 4
 

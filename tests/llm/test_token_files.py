@@ -34,6 +34,19 @@ def test_words_give_the_ids_of_whole_texts(tokenizer):
     assert encoder.encode(texts[::-1]) == expected[::-1]
 
 
+def test_words_are_remembered_apart_from_punctuation(tokenizer):
+    with open(FILE, "rb") as file:
+        encoder = token_files.WordEncoder(file.read())
+    texts = [f"the word{mark} and" for mark in ["", ".", ",", "!?", "'s", "...", "-word"]] + ["word", "a\nword)", "end  ", "a   word."]
+    expected = [np.array(e.ids, "<i4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    asked = []
+    learned = encoder._learned
+    encoder._learned = lambda words: asked.extend(words) or learned(words)
+    assert [encoder.encode([t])[0] for t in texts] == expected
+    assert encoder.encode(texts) == expected
+    assert asked.count(" word") == 1 and " word." not in asked
+
+
 def documents(spark):
     rng = random.Random(2)
     rows = [(k, " ".join(rng.choices(["one", "two", "three\n"], k=k % 40)), "extra") for k in range(200)]
